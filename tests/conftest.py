@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.hostile_tables import write_hostile_tables
 from tillbook.session import create_session
 
 
@@ -27,3 +28,8 @@ def spark():
 def data_dir() -> Path:
     """The folder that holds the sample tables at their several sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory) -> Path:
+    return write_hostile_tables(tmp_path_factory.mktemp("hostile"), seed=1)

@@ -1,4 +1,6 @@
-"""Every query that SQL can state exactly returns what DuckDB does on the sample tables."""
+"""Every query that SQL can state exactly returns what DuckDB does, on sample and hostile tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,13 +16,31 @@ WITHOUT_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, hostile_dir):
+    """The selected comparisons, run a few at a time because each leaves most cores idle."""
+    folders = {"sample": data_dir / "sf0.01", "hostile": hostile_dir}
+
+    def compare(name: str, tables: str) -> None:
+        expected = run_sql(SQL[name], folders[tables])
+        assert expected.num_rows > 0
+        assert_same_rows(QUERIES[name](spark.newSession(), folders[tables]), expected)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if getattr(item, "function", None) is test_query_matches_sql
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_no_query_goes_unchecked():
     assert QUERIES.keys() - SQL.keys() == WITHOUT_SQL
 
 
+@pytest.mark.parametrize("tables", ["sample", "hostile"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in SQL])
-def test_query_matches_sql(spark, data_dir, name):
-    folder = data_dir / "sf0.01"
-    expected = run_sql(SQL[name], folder)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, folder), expected)
+def test_query_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

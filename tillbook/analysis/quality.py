@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.sql_text import first_match, literal, named
 from tillbook.functions.times import utc_month
 from tillbook.models.event_rules import current_rules, legacy_rules
-from tillbook.models.events import EVENT_KEY, nested_field, transitions
+from tillbook.models.events import EVENT_KEY, apply_rules, nested_field
 from tillbook.models.terms import IS_LIVE
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import drop_copies
-from tillbook.operators.reshape import project, union_all
+from tillbook.operators.reshape import union_all
 
 # The event columns on which the two rule sets are compared, by the name of their count.
 COMPARED_COLUMNS = {
@@ -32,7 +32,7 @@ def event_rule_differences(raw_transactions: DataFrame) -> DataFrame:
         for name, column in COMPARED_COLUMNS.items()
     }
     columns = ("created", *EVENT_KEY, "region", "event_type", *differs)
-    compared = project(transitions(raw_transactions), columns, **current, **differs)
+    compared = apply_rules(raw_transactions, current | differs, columns)
     return (
         drop_copies(compared, ("created", *EVENT_KEY))
         .groupBy("region", "event_type")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.parsing import parsed_sql
 from tillbook.functions.sql_text import first_match, literal, named
 from tillbook.sources.schemas import DAY, DOUBLE, TEXT, struct
 
@@ -27,10 +28,9 @@ def read_responses(payloads: DataFrame) -> DataFrame:
     # The parser stops after the first value. A sentinel behind the body shows that nothing follows.
     framed = """try_parse_json('[' || body || ',"end"]')"""
     document = "if(try_variant_get(framed, '$[1]', 'string') = 'end', variant_get(framed, '$[0]'), NULL)"
-    day = "try_variant_get(document, '$.date', 'string')"
     members = named(
         base_currency="try_variant_get(document, '$.base', 'string')",
-        rate_date=f"if({day} LIKE '____-__-__', try_cast({day} AS DATE), NULL)",
+        rate_date=parsed_sql("try_variant_get(document, '$.date', 'string')", DAY),
         rates="try_variant_get(document, '$.rates', 'map<string,variant>')",
     )
     problem = first_match((holds, literal(name)) for name, holds in PROBLEMS.items())

@@ -7,10 +7,13 @@ times quicker to build. Values enter that text only through :func:`literal`.
 
 from collections.abc import Iterable
 
+# Spark would otherwise expand ${name} to a setting, even inside quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(text: str) -> str:
     """A string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"'{text.translate(_ESCAPES)}'"
 
 
 def quoted(name: str) -> str:

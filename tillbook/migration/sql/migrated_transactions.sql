@@ -6,4 +6,4 @@ SELECT transaction_id: t.id, realm: t.realm, user_id: t.userId, created: t.creat
 FROM transaction_messages
 JOIN subscriptions_flat ON global_subscription_id = t.source.reference
 JOIN migration_plans USING (price_plan_id)
-WHERE side = 'TARGET' AND t.realm = 'main'
+WHERE side = 'TARGET' AND t.realm = 'main' AND t.id IS NOT NULL

@@ -16,8 +16,10 @@ from tillbook.models.payment_methods import payment_methods
 from tillbook.models.status import latest_charge, subscription_status
 from tillbook.models.subscriptions import subscription_records, subscriptions
 from tillbook.models.users import flag_test_users, users
+from tillbook.session import tune
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.raw import RawTables
+from tillbook.sources.schemas import LEAN_TRANSACTIONS
 from tillbook.sources.storage import read_table, store_table
 
 CATALOG_TABLES = ("raw_price_plans", "raw_products", "raw_campaigns")
@@ -114,7 +116,7 @@ class Books:
         """The events, possibly with redelivered copies: a shuffle less where copies are harmless."""
         if "ledger" in self.stored:
             return self.events
-        return delivered_events(self.raw.read("raw_transactions"))
+        return delivered_events(self.raw.read("raw_transactions", LEAN_TRANSACTIONS))
 
     @cached_property
     def events(self) -> DataFrame:
@@ -154,5 +156,5 @@ Source = str | PathLike | Books
 
 
 def open_books(spark: SparkSession, source: Source) -> Books:
-    """The books of a query's source."""
-    return source if isinstance(source, Books) else Books(RawTables(spark, str(source)))
+    """The books of a query's source. Opening a folder also tunes the session."""
+    return source if isinstance(source, Books) else Books(RawTables(tune(spark), str(source)))

@@ -1,13 +1,14 @@
 """Payment events: one typed row for each state that a payment went through."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType
 
 from tillbook.functions.sql_text import first_set, named
 from tillbook.functions.text import names
-from tillbook.models.event_rules import audit_rules, current_rules, legacy_rules
+from tillbook.models.event_rules import Rules, audit_rules, current_rules, legacy_rules
 from tillbook.operators.ranking import drop_copies
-from tillbook.operators.reshape import project
+from tillbook.operators.reshape import first_values, project
 from tillbook.sources.regional import lift_entity
 from tillbook.sources.schemas import TRANSACTION
 
@@ -37,22 +38,11 @@ FLAT_EVENT_COLUMNS = names("""
     merchant_account service_start service_end next_retry
 """)
 
-
-def nested_field(path: str) -> str:
-    """A transaction's field on a row of :func:`transitions`; other lists give their first element.
-
-    The field is taken from the whole list before the element is picked. That way Spark reads only
-    the Parquet columns in use, whereas exploding the list of structs would read them all.
-    """
-    expression, kind, picks = "", TRANSACTION, []
-    for name in path.split("."):
-        expression, kind = f"{expression}.{name}".lstrip("."), kind[name].dataType
-        if isinstance(kind, ArrayType):
-            if picks:
-                expression = f"get({expression}, {picks.pop()})"
-            picks.append("transition_index" if name == "stateTransitions" else "0")
-            kind = kind.elementType
-    return f"get({expression}, {picks.pop()})" if picks else expression
+_FIELDS = dict(first_values(TRANSACTION))
+_TRANSITION_FIELDS = dict(
+    first_values(TRANSACTION["stateTransitions"].dataType.elementType, "stateTransitions", "transition")
+)
+_PAYMENT_FIELDS = {path: value for path, value in _FIELDS.items() if path not in _TRANSITION_FIELDS}
 
 
 def flat_field(path: str) -> str:
@@ -60,13 +50,30 @@ def flat_field(path: str) -> str:
     return path.replace(".", "_")
 
 
+def nested_field(path: str) -> str:
+    """A transaction's field on a row of :func:`transitions`."""
+    return _TRANSITION_FIELDS.get(path) or flat_field(path)
+
+
 def transitions(raw_transactions: DataFrame) -> DataFrame:
-    """A transaction's fields once per transition, or once if it has none, numbered from 0."""
-    envelope = ("source_region AS region", "kafka_headers.*")
-    positions = "sequence(0, greatest(array_size(stateTransitions.occurred), 1) - 1)"
-    return lift_entity(raw_transactions, "transaction", *envelope, key="id").selectExpr(
-        "*", f"explode_outer({positions}) AS transition_index"
+    """A payment's own fields, flat, beside each ``transition``; one empty one if it has none.
+
+    Items and tax components give their first element, so they never multiply a payment.
+    """
+    envelope = ("region", "x_tenant", "x_user_home_market")
+    own_fields = (f"{value} AS {flat_field(path)}" for path, value in _PAYMENT_FIELDS.items())
+    messages = lift_entity(
+        raw_transactions, "transaction", "source_region AS region", "kafka_headers.*", key="id"
     )
+    return messages.selectExpr(*envelope, *own_fields, "stateTransitions").selectExpr(
+        "*", "posexplode_outer(stateTransitions) AS (position, transition)"
+    )
+
+
+def apply_rules(raw_transactions: DataFrame, rules: Rules, columns: Sequence[str]) -> DataFrame:
+    """The given columns for every transition of every message, computed by the rules."""
+    index = "coalesce(position, 0)"
+    return project(transitions(raw_transactions), columns, transition_index=index, **rules)
 
 
 def delivered_events(raw_transactions: DataFrame) -> DataFrame:
@@ -75,7 +82,7 @@ def delivered_events(raw_transactions: DataFrame) -> DataFrame:
     This needs no shuffle and works on streams. It is the right input wherever copies cannot change
     the result: distinct rows, distinct counts, minima and maxima.
     """
-    return project(transitions(raw_transactions), EVENT_COLUMNS, **current_rules(nested_field))
+    return apply_rules(raw_transactions, current_rules(nested_field), EVENT_COLUMNS)
 
 
 def drop_redelivered(events: DataFrame) -> DataFrame:
@@ -95,7 +102,7 @@ def payment_events(raw_transactions: DataFrame) -> DataFrame:
 
 def delivered_legacy_events(raw_transactions: DataFrame) -> DataFrame:
     """Like :func:`delivered_events`, under the rules of earlier reports."""
-    return project(transitions(raw_transactions), EVENT_COLUMNS, **legacy_rules(nested_field))
+    return apply_rules(raw_transactions, legacy_rules(nested_field), EVENT_COLUMNS)
 
 
 def payment_events_legacy(raw_transactions: DataFrame) -> DataFrame:
@@ -110,8 +117,7 @@ def payment_events_wide(raw_transactions: DataFrame) -> DataFrame:
     as_sent = audit_rules(nested_field)
     taxes = ("currency_code", "tax_rate", "tax_description")
     columns = (*_LEADING_COLUMNS, *taxes, *as_sent, *_TRAILING_COLUMNS)
-    rules = current_rules(nested_field) | as_sent
-    return project(transitions(raw_transactions), columns, **rules).distinct()
+    return apply_rules(raw_transactions, current_rules(nested_field) | as_sent, columns).distinct()
 
 
 def payment_events_flat(flat: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 -- Each transaction's nested record once, as t.
-SELECT DISTINCT ON (message_key) region: source_region, headers: kafka_headers, t: record.transaction
+SELECT DISTINCT ON (message_key)
+    message_key, region: source_region, headers: kafka_headers, t: record.transaction
 FROM raw_transactions
-WHERE record.transaction.id IS NOT NULL
+WHERE record.transaction IS NOT NULL

@@ -63,6 +63,6 @@ def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[str], name:
     return (
         sliced.withColumn(name, in_slice)
         .join(F.broadcast(head_starts), ["_group", "_slice"], "left")
-        .withColumn(name, F.expr(f"{name} + coalesce(_earlier, 0)"))
+        .withColumn(name, F.expr(f"CAST({name} + coalesce(_earlier, 0) AS INT)"))
         .drop("_group", "_slice", "_earlier")
     )

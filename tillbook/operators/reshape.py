@@ -25,6 +25,19 @@ def leaf_fields(kind: DataType, path: FieldPath = ()) -> Iterator[tuple[FieldPat
         yield path, kind
 
 
+def first_values(kind: DataType, path: str = "", value: str = "") -> Iterator[tuple[str, str]]:
+    """Dotted path and SQL expression of every plain field below ``value``, taking the first element
+    of each list on the way."""
+    if isinstance(kind, ArrayType):
+        yield from first_values(kind.elementType, path, f"get({value}, 0)")
+    elif isinstance(kind, StructType):
+        for field in kind:
+            inner_path, inner_value = (f"{outer}.{field.name}".lstrip(".") for outer in (path, value))
+            yield from first_values(field.dataType, inner_path, inner_value)
+    else:
+        yield path, value
+
+
 def snake_case_fields(schema: StructType, **renamed: str) -> dict[str, str]:
     """Column name to field path for every leaf: the path in snake case, unless it is renamed."""
     name_of = {path: name for name, path in renamed.items()}

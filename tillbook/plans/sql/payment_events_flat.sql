@@ -1,5 +1,5 @@
 -- The events of fully flattened transactions.
--- uses: flat_transaction_rows, payment_events
+-- uses: flat_transaction_rows, valued_steps
 SELECT event_id, original_transaction_id, tenant: coalesce(x_tenant, 'core'),
     home_region: coalesce(x_user_home_market, market, lower(region)), user_id, created, occurred,
     source_type, source_reference, billed_minor, tax_minor, currency_code, tax_rate,
@@ -8,4 +8,5 @@ SELECT event_id, original_transaction_id, tenant: coalesce(x_tenant, 'core'),
     number_of_installments, merchant_account,
     service_start: t.items[item].subscriptionDetails.servicePeriod.startDate,
     service_end: t.items[item].subscriptionDetails.servicePeriod.endDate, next_retry
-FROM flat_transaction_rows JOIN payment_events ON transaction_id = t.id AND transition_index = step
+FROM flat_transaction_rows JOIN valued_steps USING (message_key)
+WHERE transition_index = step

@@ -1,38 +1,64 @@
-"""Spark sessions for the jobs.
-
-Results do not depend on these settings, so the library also runs in a session of your own.
-"""
+"""Spark settings for the jobs. They change how fast a result comes, never the result."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Hot keys in joins are split at run time, even where that costs a further shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Above 2,000 partitions Spark averages block sizes, which would hide the hot partition.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # The default timestamp encoding carries no statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+# Settings that can only be given when a session is created.
+STARTUP_SETTINGS = {
+    # Above 2,000 partitions Spark averages block sizes, which would hide a hot partition.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+QUERY_SETTINGS = {
+    # Skew is judged by compressed size, and the rows of one account compress very well. With the
+    # defaults, a partition with a third of all rows can pass for an ordinary one.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash, without sorting the payments, where each partition of one side proves small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a longer method, and the event rules come close to this length.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The default timestamp encoding carries no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# A side's measured size can be trusted further than the estimate that Spark's default allows for.
+MEASURED_BROADCAST_LIMIT = "64m"
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings; ``settings`` add to them or override them."""
-    builder = SparkSession.builder.appName("tillbook")
+    """A tuned session in UTC; ``settings`` add to the tuning or override it."""
+    builder = SparkSession.builder.appName("tillbook").config("spark.sql.session.timeZone", "UTC")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return tune(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session those of the query settings that it has not chosen itself."""
+    # A folder of many small files is listed by one task per core, not one per file.
+    cores = spark.sparkContext.defaultParallelism
+    settings = QUERY_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        settings["spark.sql.adaptive.autoBroadcastJoinThreshold"] = MEASURED_BROADCAST_LIMIT
+    for key, value in not_chosen(spark, settings).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager

@@ -4,11 +4,9 @@ Operators take their parameters as arguments. This module holds the values that
 runs them with; a TOML file can override any of them.
 """
 
-import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
-from pathlib import Path
 
 from tillbook.functions.times import Cutoff, WaveCutoff
 
@@ -100,10 +98,5 @@ class Settings:
             values["grace_rules"] = {region: GraceRule(**rule) for region, rule in rules}
         return replace(self, **values)
 
-    @classmethod
-    def from_toml(cls, path: str | Path) -> "Settings":
-        """The default settings, overridden by the ``[settings]`` table of a TOML file."""
-        return cls().updated(tomllib.loads(Path(path).read_text("utf-8")).get("settings", {}))
-
 
 DEFAULTS = Settings()

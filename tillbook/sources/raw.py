@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions.text import one_of
 from tillbook.sources.regional import MarketTable, union_regions
@@ -34,24 +35,24 @@ class RawTables:
     folder: str | None = None
     locations: Mapping[str, Location] = field(default_factory=dict)
 
-    def read(self, name: str) -> DataFrame:
-        """The whole table, over all regions."""
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The whole table, over all regions. ``schema`` narrows what is read from Parquet files."""
 
         def open_table(location: str) -> DataFrame:
             if location.startswith(CATALOG_PREFIX):
                 return self.spark.read.table(location.removeprefix(CATALOG_PREFIX))
-            return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(location)
+            return self.spark.read.schema(schema or RAW_SCHEMAS[name]).parquet(location)
 
         return self._combine(name, open_table)
 
-    def read_stream(self, name: str) -> DataFrame:
+    def read_stream(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table's rows as they arrive, over all regions. A Parquet table must be a folder."""
 
         def open_stream(location: str) -> DataFrame:
             reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS)
             if location.startswith(CATALOG_PREFIX):
                 return reader.table(location.removeprefix(CATALOG_PREFIX))
-            return reader.schema(RAW_SCHEMAS[name]).parquet(location)
+            return reader.schema(schema or RAW_SCHEMAS[name]).parquet(location)
 
         return self._combine(name, open_stream)
 

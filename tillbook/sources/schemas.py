@@ -49,32 +49,36 @@ AMOUNT = struct(
 
 ITEMS = list_of(subscriptionDetails=struct(servicePeriod=struct(startDate=TIME, endDate=TIME)))
 
-TRANSITION = struct(
-    occurred=TIME,
-    pending=struct(providerPaymentReference=TEXT),
-    successful=struct(providerPaymentReference=TEXT),
-    canceled=struct(reason=TEXT),
-    failed=struct(providerPaymentReference=TEXT, reason=TEXT),
-    retrying=struct(nextRetry=TIME, reason=TEXT),
-    refunding=struct(providerRefundReference=TEXT, source=TEXT, amountDetails=AMOUNT),
-    refunded=struct(
-        providerRefundReference=TEXT, refundReference=TEXT, source=TEXT, amountDetails=AMOUNT
-    ),
-    refundFailed=struct(reason=TEXT),
-    chargeback=struct(providerChargebackReference=TEXT, amountDetails=AMOUNT),
-    timedOut=struct(emptyObject=TEXT),
-    revoked=struct(reason=TEXT),
-    chargebackRejected=struct(providerChargebackReference=TEXT, reason=TEXT),
-    corrected=struct(providerPaymentReference=TEXT, providerRefundReference=TEXT),
-)
 
-TRANSACTION = struct(
-    id=TEXT, realm=TEXT, userId=TEXT, created=TIME, provider=TEXT, type=TEXT,
-    source=struct(type=TEXT, reference=TEXT),
-    paymentMethodId=TEXT, merchantAccount=TEXT, legacyExportingSource=TEXT,
-    installmentDetails=struct(numberOfInstallments=INT),
-    amountDetails=AMOUNT, items=ITEMS, stateTransitions=ArrayType(TRANSITION),
-)
+def _transaction(returned: StructType) -> StructType:
+    transitions = list_of(
+        occurred=TIME,
+        pending=struct(providerPaymentReference=TEXT),
+        successful=struct(providerPaymentReference=TEXT),
+        canceled=struct(reason=TEXT),
+        failed=struct(providerPaymentReference=TEXT, reason=TEXT),
+        retrying=struct(nextRetry=TIME, reason=TEXT),
+        refunding=struct(providerRefundReference=TEXT, source=TEXT, amountDetails=returned),
+        refunded=struct(
+            providerRefundReference=TEXT, refundReference=TEXT, source=TEXT, amountDetails=returned
+        ),
+        refundFailed=struct(reason=TEXT),
+        chargeback=struct(providerChargebackReference=TEXT, amountDetails=returned),
+        timedOut=struct(emptyObject=TEXT),
+        revoked=struct(reason=TEXT),
+        chargebackRejected=struct(providerChargebackReference=TEXT, reason=TEXT),
+        corrected=struct(providerPaymentReference=TEXT, providerRefundReference=TEXT),
+    )
+    return struct(
+        id=TEXT, realm=TEXT, userId=TEXT, created=TIME, provider=TEXT, type=TEXT,
+        source=struct(type=TEXT, reference=TEXT),
+        paymentMethodId=TEXT, merchantAccount=TEXT, legacyExportingSource=TEXT,
+        installmentDetails=struct(numberOfInstallments=INT),
+        amountDetails=AMOUNT, items=ITEMS, stateTransitions=transitions,
+    )
+
+
+TRANSACTION = _transaction(returned=AMOUNT)
 
 TERRITORY = struct(code=TEXT, expirationDate=TIME)
 
@@ -192,3 +196,10 @@ RAW_SCHEMAS = {
     "fx_payloads": struct(fetched_at=TIME, status_code=INT, body=TEXT),
     "lookup_keys": struct(list_name=TEXT, key_value=TEXT),
 }
+
+# Spark cannot prune the fields of an exploded list. Today's event rules use only two numbers of a
+# reversal's amount, and reading with this schema skips two fifths of a transition's columns.
+_GROSS_AND_TAX = struct(amountWithTax=struct(minorAmountInclTax=LONG, taxMinorAmount=LONG))
+LEAN_TRANSACTIONS = struct(
+    REGIONAL_MESSAGE, record=struct(transaction=_transaction(returned=_GROSS_AND_TAX))
+)

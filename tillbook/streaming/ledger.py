@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.models.books import Books
 from tillbook.models.events import delivered_events
 from tillbook.models.schemas import LEDGER
+from tillbook.sources.schemas import LEAN_TRANSACTIONS
 from tillbook.streaming.runner import run_batches
 from tillbook.streaming.sinks import append_batch, batch_table
 
@@ -15,7 +16,7 @@ def event_stream(books: Books) -> DataFrame:
 
     A message can be delivered again at any later time, so the stream remembers every key.
     """
-    transactions = books.raw.read_stream("raw_transactions")
+    transactions = books.raw.read_stream("raw_transactions", LEAN_TRANSACTIONS)
     return delivered_events(transactions.dropDuplicates(["message_key"]))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.models.payment_methods import payment_method_versions
 from tillbook.models.schemas import PAYMENT_METHODS
-from tillbook.sources.raw import Location, RawTables
+from tillbook.sources.raw import RawTables
 from tillbook.sources.schemas import LONG, struct
 from tillbook.streaming.runner import run_batches
 from tillbook.streaming.sinks import UpsertTable
@@ -16,19 +16,17 @@ MERGE_KEY = ("payment_method_id",)
 
 
 def upsert_payment_methods(
-    spark: SparkSession,
-    sources: Location,
+    raw: RawTables,
     target: str,
     checkpoint: str,
     merge_key: Sequence[str] = MERGE_KEY,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Merge new messages into the target; ``sources`` maps each region to its raw table.
+    """Merge the new messages of the regional ``raw_payment_methods`` tables into the target.
 
     A message replaces its key's whole row unless a later one has already arrived, so redelivery
     changes nothing. Tombstones delete nothing.
     """
-    raw = RawTables(spark, locations={"raw_payment_methods": sources})
     versions = payment_method_versions(raw.read_stream("raw_payment_methods"))
     return run_batches(versions, _table(target, merge_key).upsert, checkpoint, every)
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillbook.session import session_settings
+from tillbook.session import not_chosen, session_settings
 
 STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -29,8 +29,7 @@ def run(
     With an interval such as ``"1 minute"`` in ``every``, return at once and keep running instead.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    with session_settings(spark, unset):
+    with session_settings(spark, not_chosen(spark, STATE_SETTINGS)):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     if not every:
         try:
