@@ -1,6 +1,7 @@
 """Each control with a hit and its near misses, under the variants that regions use."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from tests.records import (
     amount, at, books_of, frame, method, paid, payment, pending, plan, product, refund, retried,
@@ -26,16 +27,16 @@ def test_duplicate_charges_need_two_payments_and_no_refund(spark, tmp_path):
 
 
 def test_duplicate_charges_take_a_cutoff_per_wave_and_other_keys(spark, tmp_path):
-    ledger = books_of(
+    books = books_of(
         spark, tmp_path,
         raw_price_plans=PLANS,
         raw_subscriptions=[subscription("s1", 1), subscription("s2", 2)],
         raw_transactions=[payment(of + n, paid(), of=of) for of in ("s1", "s2") for n in "ab"],
-    ).ledger
+    )
     before, after = date(2024, 8, 10), date(2024, 8, 11)
     for cutoffs, market in [((before, after), "SPAIN"), ((after, before), "FRANCE")]:
         since = dict(zip(["default", "WAVE 2"], cutoffs))
-        found = duplicates.duplicate_charges(ledger, since, ["user_id", "plan_market"])
+        found = duplicates.duplicate_charges(books.ledger, books.refunds, since, ["user_id", "plan_market"])
         assert values(found) == [("u1", market, 2, 1998, 0, 0)]
 
 
@@ -45,13 +46,15 @@ def test_evidence_lists_each_charge_and_leaves_out_testers(spark, tmp_path):
         payment("a", paid(reference="first")),
         payment("x", paid(), userId="tester"), payment("y", paid(), userId="tester"),
     ]
-    ledger = books_of(spark, tmp_path, raw_transactions=payments).ledger
+    books = books_of(spark, tmp_path, raw_transactions=payments)
+    lines = partial(duplicates.duplicate_charge_lines, books.ledger, books.refunds, None)
     testers = frame(spark, "user_id string", [("tester",), (None,)])
-    (finding,) = duplicates.duplicate_charge_evidence(ledger, None, testers).collect()
+    (finding,) = duplicates.duplicate_charge_evidence(lines(testers)).collect()
     assert finding.charged_amount == 14.99
     assert finding.transactions_detail == [("a", "first", "SPAIN", 9.99), ("b", "second", "SPAIN", 5.0)]
 
-    same_amount = duplicates.duplicate_charge_evidence(ledger, None, keys=["user_id", "billed_amount"])
+    keys = ["user_id", "billed_amount"]
+    same_amount = duplicates.duplicate_charge_evidence(lines(keys=keys), keys)
     assert values(same_amount, "user_id") == ["tester"]
 
 
@@ -128,10 +131,11 @@ def test_overbilling_is_one_cent_too_much_net_or_gross_by_region(spark, tmp_path
         payment("tax on top", paid(), amountDetails=taxed, region="AMER"),
         payment("unknown plan", paid(), of="unknown"),
     ]
-    ledger = books_of(spark, tmp_path, raw_transactions=payments).ledger
-    by_creation = charges.overbilled_charges(ledger, date(2024, 1, 1), ["AMER"])
+    books = books_of(spark, tmp_path, raw_transactions=payments)
+    overbilled = partial(charges.overbilled_charges, books.ledger, books.refunds, date(2024, 1, 1))
+    by_creation = overbilled(["AMER"])
     assert values(by_creation, "transaction_id") == ["over", "tax included"]
-    by_occurrence = charges.overbilled_charges(ledger, date(2024, 1, 1), ["AMER", "EMEA"], "occurred")
+    by_occurrence = overbilled(["AMER", "EMEA"], "occurred")
     assert values(by_occurrence, "transaction_id") == ["over", "over, begun earlier"]
 
 
@@ -217,7 +221,7 @@ def test_what_testers_leave_behind(spark, tmp_path):
 
 def test_listed_references_match_exactly_and_once(spark, tmp_path):
     payments = [payment(name, paid(reference=name)) for name in ("a", "b", "c")]
-    ledger = books_of(spark, tmp_path, raw_transactions=payments).ledger
+    books = books_of(spark, tmp_path, raw_transactions=payments)
     references = frame(spark, "value string", [("a",), ("a",), ("B",), ("c ",), (None,)])
-    due = refunds_due.refunds_due_by_reference(ledger, references)
+    due = refunds_due.refunds_due_by_reference(books.ledger, books.refunds, references)
     assert values(due, "transaction_id", "refund_amount") == [("a", -9.99)]

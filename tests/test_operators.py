@@ -18,7 +18,7 @@ from tests.records import at, frame, values
 from tillbook.functions.sql_text import literal
 from tillbook.functions.text import clean_names, one_of
 from tillbook.functions.times import on_or_after, on_or_before, utc_day
-from tillbook.operators.listing import list_members
+from tillbook.operators.listing import list_members, members_of
 from tillbook.operators.ranking import latest_per_key, number_rows
 from tillbook.operators.reshape import flatten_nested, sanitize_columns, union_all
 from tillbook.sources.schemas import RAW_SCHEMAS
@@ -95,7 +95,8 @@ def test_the_latest_row_is_taken_whole_with_nulls_lowest(spark):
 
 def test_an_oversized_group_is_listed_whole_over_several_rows(spark):
     rows = spark.range(1003).selectExpr("if(id < 1000, NULL, 'small') AS key", "id")
-    listed = list_members(rows.groupBy("key").count(), rows, ["key"], "count", "ids", ["id"], 100)
+    members = members_of(rows.groupBy("key").count(), rows, ["key"])
+    listed = list_members(members, ["key", "count"], "count", "ids", ["id"], items_per_row=100)
     parts = values(listed.where("key IS NULL AND count = 1000"), "ids.id")
     assert len(parts) == 10 and max(map(len, parts)) < 150
     assert sorted(sum(parts, [])) == list(range(1000))

@@ -1,6 +1,7 @@
 """Properties of the query plans that decide whether a job holds up on large, skewed tables."""
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import DataFrame
@@ -30,13 +31,32 @@ def scanned_tables(df: DataFrame) -> list[str]:
     return sorted(re.findall(r"raw_(\w+)\.parquet", plan_of(df)))
 
 
+def unsplittable_join_keys(plan: str) -> set[str]:
+    """The left keys of the shuffle joins in which a side does not come straight from a shuffle."""
+    nodes = [(len(line) - len(line.lstrip(" :+-")), line.lstrip(" :+-")) for line in plan.splitlines()]
+    keys = set()
+    for position, (depth, node) in enumerate(nodes):
+        if join := re.match(r"SortMergeJoin \[(\w+)", node):
+            below = list(takewhile(lambda other: other[0] > depth, nodes[position + 1 :]))
+            sides = [
+                below[n + 1][1] if side.startswith("Sort [") else side
+                for n, (level, side) in enumerate(below)
+                if level == below[0][0]
+            ]
+            if not all(side.startswith("Exchange") for side in sides):
+                keys.add(join.group(1))
+    return keys
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STORING_QUERIES))
-def test_no_python_no_cross_join_and_no_window_over_everything(large, data_dir, name):
+def test_nothing_in_the_plan_depends_on_small_or_even_data(large, data_dir, name):
     plan = plan_of(QUERIES[name](large, data_dir / "sf0.001"))
     assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoop", plan)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
     # The one broadcast that is forced has at most a row per partition.
     assert all("_slice" in join for join in re.findall("BroadcastHashJoin.*", plan))
+    # A subscription's own id is unique, so a join on it cannot be skewed.
+    assert unsplittable_join_keys(plan) <= {"global_subscription_id"}
 
 
 def test_lookups_that_add_no_used_column_are_not_read(large, data_dir):
@@ -72,3 +92,9 @@ def test_the_hot_account_is_split_in_both_joins_of_the_ledger(spark, data_dir):
     final_plan = plan_of(totals).split("Initial Plan")[0]
     split_keys = re.findall(r"Join\(skew=true\) \[(\w+)#", final_plan)
     assert split_keys == ["source_reference", "payment_method_id"]
+
+
+def test_the_evidence_derives_its_charges_once(spark, data_dir):
+    evidence = QUERIES["duplicate_charge_evidence"](spark, data_dir / "sf0.01")
+    evidence.collect()
+    assert re.search(r"ReusedExchange \[[^]]*provider_reference#", plan_of(evidence))

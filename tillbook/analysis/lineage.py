@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.sql_text import named
 from tillbook.operators.joins import lookup
-from tillbook.operators.reshape import union_all
+from tillbook.operators.reshape import project, union_all
 from tillbook.sources.storage import pin
 
 _ID = "global_subscription_id"
@@ -21,8 +21,9 @@ def subscription_lineage(records: DataFrame) -> DataFrame:
     log2(n) joins. A pass finishes at least one chain as long as any can be finished; once it
     finishes none, the rest are loops.
     """
+    predecessors = records.selectExpr("previous_subscription_global_id AS named_id").distinct()
     walks = pin(
-        records.selectExpr(
+        lookup(records, predecessors, _ID, "named_id").selectExpr(
             _ID,
             *named(
                 chain_end="if(previous_subscription_global_id IS NULL, 'FIRST', NULL)",
@@ -30,6 +31,7 @@ def subscription_lineage(records: DataFrame) -> DataFrame:
                 root_start_date="start_date",
                 switch_count="0L",
                 next_id="previous_subscription_global_id",
+                is_predecessor="named_id IS NOT NULL",
             ),
         )
     )
@@ -42,25 +44,25 @@ def subscription_lineage(records: DataFrame) -> DataFrame:
         if open_now in (0, open_before):
             break
         open_before = open_now
-        walks = pin(_extended(unfinished, union_all([*finished, unfinished])))
+        # Most subscriptions were never switched away from, and need not be joined again.
+        walks = pin(_extended(unfinished, union_all([*finished, unfinished]).where("is_predecessor")))
 
     loops = unfinished.selectExpr(_ID, "'LOOP' AS chain_end")
-    return union_all([*finished, loops]).drop("next_id")
+    return union_all([*finished, loops]).drop("next_id", "is_predecessor")
 
 
-def _extended(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
-    onward = all_walks.selectExpr(f"{_ID} AS onward_id", "struct(*) AS onward")
+def _extended(walks: DataFrame, onward_walks: DataFrame) -> DataFrame:
+    onward = onward_walks.selectExpr(f"{_ID} AS onward_id", "struct(*) AS onward")
 
     def if_found(found: str, otherwise: str) -> str:
         return f"if(onward_id IS NOT NULL, {found}, {otherwise})"
 
-    return lookup(walks, onward, "next_id", "onward_id").selectExpr(
-        _ID,
-        *named(
-            chain_end=if_found("onward.chain_end", "'BROKEN'"),
-            root_subscription_id=if_found("onward.root_subscription_id", "root_subscription_id"),
-            root_start_date=if_found("onward.root_start_date", "root_start_date"),
-            switch_count=if_found("switch_count + 1 + onward.switch_count", "switch_count"),
-            next_id="onward.next_id",
-        ),
+    return project(
+        lookup(walks, onward, "next_id", "onward_id"),
+        walks.columns,
+        chain_end=if_found("onward.chain_end", "'BROKEN'"),
+        root_subscription_id=if_found("onward.root_subscription_id", "root_subscription_id"),
+        root_start_date=if_found("onward.root_start_date", "root_start_date"),
+        switch_count=if_found("switch_count + 1 + onward.switch_count", "switch_count"),
+        next_id="onward.next_id",
     )

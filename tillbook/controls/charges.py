@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import one_of
 from tillbook.functions.times import WaveCutoff, epoch_hour, on_or_after, utc_day
 from tillbook.models.events import EVENT_KEY
-from tillbook.models.ledger import refund_totals, with_refunds
+from tillbook.models.ledger import with_refunds
 from tillbook.models.terms import ATTEMPT_TYPES
 
 REFUND_COLUMNS = ("refunded_transaction_id", "total_refunded")
@@ -16,6 +16,7 @@ REFUND_COLUMNS = ("refunded_transaction_id", "total_refunded")
 
 def overbilled_charges(
     ledger: DataFrame,
+    refunds: DataFrame,
     since: WaveCutoff | None,
     tax_on_top_regions: Sequence[str],
     cutoff_on: str = "created",
@@ -33,11 +34,7 @@ def overbilled_charges(
         .where(on_or_after(cutoff_on, since))
         .where(amount > F.col("plan_price"))
     )
-    return (
-        with_refunds(too_high, refund_totals(ledger))
-        .where("total_refunded = 0")
-        .drop("refunded_minor")
-    )
+    return with_refunds(too_high, refunds).where("total_refunded = 0").drop("refunded_minor")
 
 
 def instant_debit_settlements(ledger: DataFrame, funding_source: str) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import exact_sum
 from tillbook.functions.text import names
 from tillbook.functions.times import WaveCutoff, on_or_after, utc_day
-from tillbook.models.ledger import refund_totals, with_refunds
+from tillbook.models.events import EVENT_KEY
+from tillbook.models.ledger import with_refunds
 from tillbook.models.status import STATUS_COLUMNS, in_scope
 from tillbook.models.terms import IS_DIRECT, IS_LIVE, IS_MAIN
-from tillbook.operators.joins import drop_listed, keep_listed
+from tillbook.operators.joins import keep_listed, lookup
 from tillbook.operators.listing import list_members, members_of
-from tillbook.operators.reshape import at_day_grain
+from tillbook.operators.reshape import at_day_grain, project
 
 # Charges that agree in these columns are taken to be for the same thing.
 SAME_CHARGE = names("""
@@ -27,6 +28,7 @@ IS_UNREFUNDED_DUPLICATE = "charge_count > 1 AND refunded_minor = 0"
 
 # What support needs to know about a charge to refund it.
 EVIDENCE = ("event_id", "provider_reference", "plan_market", "billed_amount")
+EVIDENCE_TOTALS = ("charge_count", "charged_amount", "refunds_count", "total_refunded")
 
 ACCOUNT = ("region", "user_id")
 
@@ -57,46 +59,49 @@ def charge_groups(charges: DataFrame, refunds: DataFrame, keys: Sequence[str]) -
 
 
 def duplicate_charges(
-    ledger: DataFrame, since: WaveCutoff | None, keys: Sequence[str] = SAME_CHARGE
+    ledger: DataFrame, refunds: DataFrame, since: WaveCutoff | None, keys: Sequence[str] = SAME_CHARGE
 ) -> DataFrame:
-    """Groups of several charges for the same thing on which nothing was returned.
+    """Groups of several charges for the same thing on which nothing was returned, in minor units.
 
     ``keys`` are ledger columns, or ``<time>_day`` for the day of a time. Any refund in a group
     clears it, since somebody has evidently dealt with the customer.
     """
-    groups = charge_groups(ledger.where(is_checked_charge(since)), refund_totals(ledger), keys)
+    groups = charge_groups(ledger.where(is_checked_charge(since)), refunds, keys)
     return groups.where(IS_UNREFUNDED_DUPLICATE).selectExpr(*keys, *CHARGE_TOTALS)
 
 
-def duplicate_charge_evidence(
-    ledger: DataFrame,
-    since: WaveCutoff | None,
-    exclude_users: DataFrame | None = None,
-    keys: Sequence[str] = SAME_INVOICE,
-) -> DataFrame:
-    """Unrefunded duplicate charges in major units, each group with the list of its charges."""
-    findings, charges = _findings_and_charges(ledger, since, exclude_users, keys)
-    listed = list_members(findings, charges, keys, "charge_count", "transactions_detail", EVIDENCE)
-    return listed.selectExpr(
-        *keys,
-        "transactions_detail",
-        "CAST(charge_count AS INT) AS charge_count",
-        "charged_amount",
-        "CAST(refunds_count AS INT) AS refunds_count",
-        "total_refunded",
-    )
-
-
 def duplicate_charge_lines(
     ledger: DataFrame,
+    refunds: DataFrame,
     since: WaveCutoff | None,
     exclude_users: DataFrame | None = None,
     keys: Sequence[str] = SAME_INVOICE,
 ) -> DataFrame:
-    """The same evidence as a flat work list: one row per charge, with the size of its group."""
-    findings, charges = _findings_and_charges(ledger, since, exclude_users, keys)
-    columns = dict.fromkeys((*keys, "charge_count", *EVIDENCE))
-    return members_of(findings, charges, keys).selectExpr(*columns).distinct()
+    """A work list for refunds: each unrefunded duplicate charge, with its group's major-unit totals.
+
+    The ledger may hold redelivered copies. Dropping them here gives one shuffle that serves twice,
+    for judging the groups and for listing their members.
+    """
+    columns = dict.fromkeys((*keys, *EVIDENCE))
+    charges = at_day_grain(ledger.where(is_checked_charge(since)), (*EVENT_KEY, *columns, *CHARGE_FACTS))
+    charges = charges.distinct()
+    findings = charge_groups(charges, refunds, keys).where("charge_count > 1 AND total_refunded = 0")
+    if exclude_users is not None:
+        # An anti join would be pushed below that shuffle, in one of its two uses only.
+        excluded = exclude_users.selectExpr("user_id AS excluded").distinct()
+        findings = lookup(findings, excluded, "user_id", "excluded").where("excluded IS NULL")
+    return members_of(findings, charges, keys).selectExpr(*columns, *EVIDENCE_TOTALS).distinct()
+
+
+def duplicate_charge_evidence(lines: DataFrame, keys: Sequence[str] = SAME_INVOICE) -> DataFrame:
+    """The :func:`duplicate_charge_lines` with one row per group, which lists its charges."""
+    group = (*keys, *EVIDENCE_TOTALS)
+    return project(
+        list_members(lines, group, "charge_count", "transactions_detail", EVIDENCE),
+        (*keys, "transactions_detail", *EVIDENCE_TOTALS),
+        charge_count="int(charge_count)",
+        refunds_count="int(refunds_count)",
+    )
 
 
 def multiple_subscribers(subscriptions: DataFrame) -> DataFrame:
@@ -111,15 +116,13 @@ def multiple_subscribers(subscriptions: DataFrame) -> DataFrame:
 
 def duplicate_subscriptions(subscriptions: DataFrame) -> DataFrame:
     """The :func:`multiple_subscribers`, each with the list of those subscriptions."""
-    held = _billed_main_subscriptions(subscriptions).withColumn(
-        "start_date", utc_day("start_date").cast("string")
-    )
+    held = members_of(
+        multiple_subscribers(subscriptions), _billed_main_subscriptions(subscriptions), ACCOUNT
+    ).withColumn("start_date", utc_day("start_date").cast("string"))
     details = ("product_name", "status", "start_date", "global_subscription_id")
-    holders = multiple_subscribers(subscriptions)
-    listed = list_members(holders, held, ACCOUNT, "subscription_count", "subscription_details", details)
-    return listed.selectExpr(
-        *ACCOUNT, "subscription_details", "CAST(subscription_count AS INT) AS subscription_count"
-    )
+    count = "subscription_count"
+    listed = list_members(held, (*ACCOUNT, count), count, "subscription_details", details)
+    return listed.selectExpr(*ACCOUNT, "subscription_details", f"int({count}) AS {count}")
 
 
 def duplicate_subscription_detail(status: DataFrame) -> DataFrame:
@@ -130,18 +133,3 @@ def duplicate_subscription_detail(status: DataFrame) -> DataFrame:
 
 def _billed_main_subscriptions(subscriptions: DataFrame) -> DataFrame:
     return subscriptions.where(f"{IS_LIVE} AND {IS_DIRECT} AND {IS_MAIN} AND user_id IS NOT NULL")
-
-
-def _findings_and_charges(
-    ledger: DataFrame,
-    since: WaveCutoff | None,
-    exclude_users: DataFrame | None,
-    keys: Sequence[str],
-) -> tuple[DataFrame, DataFrame]:
-    charges = ledger.where(is_checked_charge(since))
-    findings = charge_groups(charges, refund_totals(ledger), keys).where(
-        "charge_count > 1 AND total_refunded = 0"
-    )
-    if exclude_users is not None:
-        findings = drop_listed(findings, exclude_users.select("user_id"), "user_id")
-    return findings.drop("charged_minor", "refunded_minor"), at_day_grain(charges, (*keys, *EVIDENCE))

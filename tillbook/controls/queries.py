@@ -1,6 +1,7 @@
 """The controls as queries on a folder of raw tables, or on books with settings of your own."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillbook.controls import addons, charges, duplicates, refunds_due, renewals, testers, volumes
 from tillbook.models.books import Source, open_books
@@ -10,21 +11,20 @@ from tillbook.models.schemas import LEDGER_CORE, SUBSCRIPTION_CORE
 def duplicate_charges(spark: SparkSession, source: Source) -> DataFrame:
     """Customers charged several times for one product and service day, with nothing returned."""
     books = open_books(spark, source)
-    return duplicates.duplicate_charges(books.ledger, books.settings.charges_checked_since)
+    return duplicates.duplicate_charges(books.ledger, books.refunds, books.settings.charges_checked_since)
 
 
-def duplicate_charge_evidence(spark: SparkSession, source: Source) -> DataFrame:
-    """Real customers' unrefunded duplicate charges, with the references needed to refund them."""
+def duplicate_charge_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """Real customers' unrefunded duplicate charges, one per row, with the references to refund."""
     books = open_books(spark, source)
-    since = books.settings.charges_checked_since
-    return duplicates.duplicate_charge_evidence(books.ledger, since, exclude_users=books.testers)
+    return duplicates.duplicate_charge_lines(
+        books.ledger_with_copies, books.refunds, books.settings.charges_checked_since, books.testers
+    )
 
 
-def duplicate_charge_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """The same evidence with one row per charge, for tools that cannot read lists."""
-    books = open_books(spark, source)
-    since = books.settings.charges_checked_since
-    return duplicates.duplicate_charge_lines(books.ledger, since, exclude_users=books.testers)
+def duplicate_charge_evidence(spark: SparkSession, source: Source) -> DataFrame:
+    """Real customers' unrefunded duplicate charges, each group with the list of its charges."""
+    return duplicates.duplicate_charge_evidence(duplicate_charge_lines(spark, source))
 
 
 def duplicate_subscriptions(spark: SparkSession, source: Source) -> DataFrame:
@@ -33,7 +33,7 @@ def duplicate_subscriptions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def duplicate_subscription_detail(spark: SparkSession, source: Source) -> DataFrame:
-    """Everything live that those users hold, with the last charge of each."""
+    """Everything live that users with duplicate subscriptions hold, with the last charge of each."""
     return duplicates.duplicate_subscription_detail(open_books(spark, source).status)
 
 
@@ -57,13 +57,14 @@ def subscriptions_in_grace(spark: SparkSession, source: Source) -> DataFrame:
     return renewals.subscriptions_in_grace(books.subscriptions, books.settings.as_of)
 
 
-def overbilled_charges(spark: SparkSession, source: Source) -> DataFrame:
+def overbilled_charges(spark: SparkSession, source: Source, shown: StructType = LEDGER_CORE) -> DataFrame:
     """Unrefunded payment attempts above the plan price."""
     books = open_books(spark, source)
+    settings = books.settings
     overbilled = charges.overbilled_charges(
-        books.ledger, books.settings.charges_checked_since, books.settings.tax_on_top_regions
+        books.ledger_with_copies, books.refunds, settings.charges_checked_since, settings.tax_on_top_regions
     )
-    return overbilled.selectExpr(*LEDGER_CORE.names, *charges.REFUND_COLUMNS)
+    return overbilled.selectExpr(*shown.names, *charges.REFUND_COLUMNS).distinct()
 
 
 def instant_debit_settlements(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,10 +79,11 @@ def live_addons(spark: SparkSession, source: Source) -> DataFrame:
     return addons.live_addons(open_books(spark, source).status)
 
 
-def addons_without_base(spark: SparkSession, source: Source) -> DataFrame:
+def addons_without_base(
+    spark: SparkSession, source: Source, shown: StructType = SUBSCRIPTION_CORE
+) -> DataFrame:
     """Live add-ons that name no base subscription."""
-    orphans = addons.addons_without_base(open_books(spark, source).subscriptions)
-    return orphans.selectExpr(*SUBSCRIPTION_CORE.names)
+    return addons.addons_without_base(open_books(spark, source).subscriptions).selectExpr(*shown.names)
 
 
 def addons_on_terminated_base(spark: SparkSession, source: Source) -> DataFrame:
@@ -89,11 +91,12 @@ def addons_on_terminated_base(spark: SparkSession, source: Source) -> DataFrame:
     return addons.addons_on_terminated_base(open_books(spark, source).subscriptions)
 
 
-def partner_addon_partial_refunds(spark: SparkSession, source: Source) -> DataFrame:
+def partner_addon_partial_refunds(
+    spark: SparkSession, source: Source, shown: StructType = LEDGER_CORE
+) -> DataFrame:
     """Partial refunds of add-ons whose base was sold by a partner."""
     books = open_books(spark, source)
-    refunds = addons.partner_addon_partial_refunds(books.ledger, books.subscriptions)
-    return refunds.selectExpr(*LEDGER_CORE.names)
+    return addons.partner_addon_partial_refunds(books.ledger, books.subscriptions).selectExpr(*shown.names)
 
 
 def daily_payment_volume(spark: SparkSession, source: Source) -> DataFrame:
@@ -134,8 +137,9 @@ def unflagged_test_users(spark: SparkSession, source: Source) -> DataFrame:
 def refunds_due_test_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """What is still to be refunded to testers."""
     books = open_books(spark, source)
+    markers = (books.settings.test_marker, books.settings.legacy_product_marker)
     return refunds_due.refunds_due_test_accounts(
-        books.ledger, books.users, books.settings.test_marker, books.settings.legacy_product_marker
+        books.ledger_with_copies, books.refunds, books.users, *markers
     )
 
 
@@ -143,4 +147,5 @@ def refunds_due_by_reference(spark: SparkSession, source: Source) -> DataFrame:
     """What is still to be refunded on the charges of the list ``refund_references``."""
     books = open_books(spark, source)
     references = books.raw.key_list("refund_references")
-    return refunds_due.refunds_due_by_reference(books.ledger, references)
+    due = refunds_due.refunds_due_by_reference(books.ledger_with_copies, books.refunds, references)
+    return due.distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents
 from tillbook.functions.text import mentions, names
-from tillbook.models.ledger import refund_totals, with_refunds
+from tillbook.models.ledger import with_refunds
 from tillbook.operators.joins import keep_listed, splittable
 
 TEST_REFUND_COLUMNS = names("""
@@ -34,7 +34,7 @@ def open_balances(lines: DataFrame, refunds: DataFrame) -> DataFrame:
 
 
 def refunds_due_test_accounts(
-    ledger: DataFrame, users: DataFrame, marker: str, legacy_marker: str
+    ledger: DataFrame, refunds: DataFrame, users: DataFrame, marker: str, legacy_marker: str
 ) -> DataFrame:
     """What is still owed to testers, known by the marker in the payer's e-mail address.
 
@@ -42,11 +42,11 @@ def refunds_due_test_accounts(
     """
     testers = users.where(mentions("email", marker)).select("user_id", F.lower("email").alias("email"))
     tested = ledger.where(~mentions("product_name", legacy_marker)).drop("email")
-    balances = open_balances(tested.join(splittable(testers), "user_id"), refund_totals(ledger))
+    balances = open_balances(tested.join(splittable(testers), "user_id"), refunds)
     return balances.selectExpr(*TEST_REFUND_COLUMNS).distinct()
 
 
-def refunds_due_by_reference(ledger: DataFrame, references: DataFrame) -> DataFrame:
+def refunds_due_by_reference(ledger: DataFrame, refunds: DataFrame, references: DataFrame) -> DataFrame:
     """What is still owed on the charges with the listed provider references."""
     listed = keep_listed(ledger, references, "provider_reference")
-    return open_balances(listed, refund_totals(ledger)).selectExpr(*LISTED_REFUND_COLUMNS)
+    return open_balances(listed, refunds).selectExpr(*LISTED_REFUND_COLUMNS)

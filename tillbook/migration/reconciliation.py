@@ -165,9 +165,8 @@ def migration_exceptions(migration: Migration) -> DataFrame:
     traced = keep_listed(
         migration.id_pairs(), of_known_users.select("subscription_id"), "subscription_id"
     ).select("global_subscription_id")
-    untraced = drop_listed(
-        splittable(migration.targets().where("looks_moved")), traced, "global_subscription_id"
-    ).selectExpr(
+    moved = migration.targets().where("looks_moved")
+    untraced = drop_listed(moved, traced, "global_subscription_id").selectExpr(
         f"{literal(UNTRACED_TARGET)} AS cause",
         "global_subscription_id AS subscription_id",
         "status",

@@ -50,6 +50,9 @@ class Books:
     A model is derived from the raw tables when it is first asked for, unless it has been stored:
     then it is read back, and whatever builds on it uses the stored table. A single query is best
     run on derived models, which read only what it needs. Many queries are best run on stored ones.
+
+    Removing redelivered messages takes a shuffle of all events. A query that copies cannot affect,
+    or that keeps few lines and can drop their copies at the end, uses the ``_with_copies`` models.
     """
 
     def __init__(
@@ -113,7 +116,7 @@ class Books:
 
     @cached_property
     def events_with_copies(self) -> DataFrame:
-        """The events, possibly with redelivered copies: a shuffle less where copies are harmless."""
+        """The events, possibly with redelivered copies."""
         if "ledger" in self.stored:
             return self.events
         return delivered_events(self.raw.read("raw_transactions", LEAN_TRANSACTIONS))
@@ -126,7 +129,7 @@ class Books:
 
     @cached_property
     def ledger_with_copies(self) -> DataFrame:
-        """The ledger, possibly with redelivered copies: a shuffle less where copies are harmless."""
+        """The ledger, possibly with redelivered copies."""
         return self.ledger if "ledger" in self.stored else self.ledger_of(self.events_with_copies)
 
     @cached_property

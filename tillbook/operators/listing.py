@@ -19,26 +19,23 @@ def members_of(groups: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def list_members(
-    groups: DataFrame,
-    rows: DataFrame,
-    keys: Sequence[str],
+    members: DataFrame,
+    group: Sequence[str],
     size: str,
     name: str,
     fields: Sequence[str],
     items_per_row: int = ITEMS_PER_ROW,
 ) -> DataFrame:
-    """Give each group the sorted list ``name`` of the distinct ``fields`` of its rows.
+    """One row per group, with the sorted list ``name`` of its members' ``fields``.
 
-    Groups are counted and filtered first, so nothing is gathered for those that are not reported.
-    A group whose ``size`` column exceeds ``items_per_row`` is dealt over as many rows as it needs.
-    These repeat the group's columns and together list every member once.
+    Count and filter the groups first, so that nothing is gathered for those not reported; ``size``
+    is the column with that count. A group of more than ``items_per_row`` is dealt over as many rows
+    as it needs. These repeat the group's columns and together list every member once.
     """
     item = F.struct(*fields)
     part = F.pmod(F.xxhash64(item), F.ceil(F.col(size) / items_per_row))
     return (
-        members_of(groups, rows, keys)
-        .withColumn("_part", part)
-        .groupBy(*groups.columns, "_part")
-        .agg(F.sort_array(F.collect_set(item)).alias(name))
+        members.groupBy(*group, part.alias("_part"))
+        .agg(F.sort_array(F.collect_list(item)).alias(name))
         .drop("_part")
     )

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.controls import addons, charges, queries
+from tillbook.controls import queries
 from tillbook.functions.sql_text import literal
 from tillbook.functions.times import instant, instant_sql
 from tillbook.models.books import Books
@@ -79,14 +80,10 @@ CONTROLS = {
         ),
     ),
     "overbilled_charges": Control(
-        lambda _, books: charges.overbilled_charges(
-            books.ledger, books.settings.charges_checked_since, books.settings.tax_on_top_regions
-        ),
+        partial(queries.overbilled_charges, shown=LEDGER),
         struct(LEDGER, refunded_transaction_id=TEXT, total_refunded=DOUBLE),
     ),
-    "addons_without_base": Control(
-        lambda _, books: addons.addons_without_base(books.subscriptions), SUBSCRIPTIONS
-    ),
+    "addons_without_base": Control(partial(queries.addons_without_base, shown=SUBSCRIPTIONS), SUBSCRIPTIONS),
     "addons_on_terminated_base": Control(
         queries.addons_on_terminated_base,
         struct(
@@ -97,8 +94,7 @@ CONTROLS = {
         ),
     ),
     "partner_addon_partial_refunds": Control(
-        lambda _, books: addons.partner_addon_partial_refunds(books.ledger, books.subscriptions),
-        LEDGER,
+        partial(queries.partner_addon_partial_refunds, shown=LEDGER), LEDGER
     ),
 }
 

@@ -128,22 +128,22 @@ def product_family_activity(spark: SparkSession, source: Source) -> DataFrame:
     """All subscriptions and payments of one product family in one sales region."""
     books = open_books(spark, source)
     return activity.product_family_rows(
-        activity.activity(books.subscriptions, books.ledger),
+        activity.activity(books.subscriptions, books.ledger_with_copies),
         plan_catalog_regional(books.plans),
         books.settings.product_family,
         books.settings.product_family_region,
-    )
+    ).distinct()
 
 
 def product_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The newest product's subscriptions and payments, with each customer's e-mail address."""
     books = open_books(spark, source)
     return activity.product_customers(
-        activity.activity(books.subscriptions, books.ledger),
+        activity.activity(books.subscriptions, books.ledger_with_copies),
         books.users,
         books.settings.new_product,
         books.settings.new_product_launch,
-    )
+    ).distinct()
 
 
 def account_activity(spark: SparkSession, source: Source) -> DataFrame:
@@ -156,15 +156,16 @@ def account_activity(spark: SparkSession, source: Source) -> DataFrame:
             books.testers, books.settings.new_product, (*ATTEMPT_TYPES, *REVERSAL_TYPES)
         ),
     }
-    return activity.account_activity(activity.activity(books.subscriptions, books.ledger), selections)
+    rows = activity.activity(books.subscriptions, books.ledger_with_copies)
+    return activity.account_activity(rows, selections).distinct()
 
 
 def transaction_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger lines on each of the audit lists."""
     books = open_books(spark, source)
-    return union_all(
-        activity.lookup_transactions(books.ledger, books.raw.key_list(name), column).selectExpr(
-            f"{literal(name)} AS list_name", "*"
-        )
-        for name, column in AUDIT_LISTS.items()
-    )
+
+    def listed(name: str, column: str) -> DataFrame:
+        lines = activity.lookup_transactions(books.ledger_with_copies, books.raw.key_list(name), column)
+        return lines.selectExpr(f"{literal(name)} AS list_name", "*")
+
+    return union_all(listed(name, column) for name, column in AUDIT_LISTS.items()).distinct()

@@ -56,6 +56,11 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of the settings for which the session has no value of its own."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

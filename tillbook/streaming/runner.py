@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillbook.session import not_chosen, session_settings
+from tillbook.session import is_local, not_chosen, session_settings
 
 STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -29,7 +29,11 @@ def run(
     With an interval such as ``"1 minute"`` in ``every``, return at once and keep running instead.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with session_settings(spark, not_chosen(spark, STATE_SETTINGS)):
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition has a state store of its own, and one machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, not_chosen(spark, settings)):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     if not every:
         try:
