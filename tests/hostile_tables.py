@@ -21,8 +21,8 @@ def _ids(prefix: str, count: int) -> list[str]:
     return [f"{prefix}{number}" for number in range(count)]
 
 
-PAYMENTS, SUBSCRIPTIONS = _ids("t", 2500), _ids("s", 500)
-USERS, METHODS, PRODUCTS, PLANS = _ids("u", 24), _ids("m", 14), _ids("p", 8), range(40)
+PAYMENTS, SUBSCRIPTIONS = _ids("t", 4000), _ids("s", 900)
+USERS, METHODS, PRODUCTS, PLANS = _ids("u", 80), _ids("m", 20), _ids("p", 40), range(200)
 REFERENCES = ["", *_ids("ref", 6)]
 ACCOUNTS, LEGACY_IDS = _ids("a", 30), [*_ids("LEGACYWEB_", 40), "STORE_1"]
 EMAILS = ["QA7PROBE.a@example.test", " b.qa7probe@example.test", "c@example.test", "Ç@example.test"]
@@ -31,7 +31,8 @@ MOMENTS = [
     at(moment) + offset
     for moment in (
         "2023-12-31 23:30", "2024-01-31 10:00", "2024-04-01", "2024-05-20 23:00", "2024-06-11",
-        "2024-06-25", "2024-07-25 05:00", "2024-12-01", "2024-12-28", "2024-12-31", "2025-02-16",
+        "2024-06-25", "2024-07-25 05:00", "2024-12-01", "2024-12-28", "2024-12-31", "2025-01-15",
+        "2025-02-16",
     )
     for offset in (timedelta(0), timedelta(microseconds=-1), timedelta(minutes=59), timedelta(hours=1))
 ]
@@ -39,15 +40,15 @@ MOMENTS = [
 # Values by field name, or by the name of a field's parent and its own.
 POOLS = {
     "userId": USERS, "user_id": USERS[:3], "paymentMethodId": METHODS, "pricePlanId": PLANS,
-    "productId": PRODUCTS, "reference": SUBSCRIPTIONS[:3] * 40 + SUBSCRIPTIONS[:150],
+    "productId": PRODUCTS, "reference": SUBSCRIPTIONS[:3] * 100 + SUBSCRIPTIONS,
     "baseSubscriptionId": SUBSCRIPTIONS, "previousSubscriptionGlobalId": SUBSCRIPTIONS,
     "providerPaymentReference": REFERENCES, "providerRefundReference": REFERENCES,
     "refundReference": PAYMENTS, "providerChargebackReference": PAYMENTS,
-    "transaction.userId": USERS[:2] * 20 + USERS, "source.type": ["SUBSCRIPTION"],
+    "transaction.userId": USERS[:2] * 60 + USERS, "source.type": ["SUBSCRIPTION"],
     "transaction.provider": ["PAYMENT_PROVIDER_ALDER", "PAYMENT_PROVIDER_PAYMENT_PROVIDER_ELM"],
     "transaction.type": ["PAYMENT_TRANSACTION_TYPE_AUTOMATED", "INTERACTIVE"],
     "minorAmount": [0, 5, 999], "minorAmountInclTax": [-15, 0, 995, 999, 1000, 1005, 10**11],
-    "taxMinorAmount": [0, 5, 173], "taxRateMinorUnits": [0, 825, 2100], "price": [0, 999, 1005],
+    "taxMinorAmount": [0, 5, 173], "taxRateMinorUnits": [0, 825, 2100], "price": [0, 999, 1005, 2500],
     "currencyCode": ["EUR", "eur", "USD", "clp", "PYG"], "currencyDecimalPoints": [0, 2, 2, 3],
     "subscription.status": [f"STATUS_{s}" for s in ("ACTIVE", "ACTIVE", "CANCELED", "TERMINATED")],
     "subscribedInSite": ["OLD_PORTAL", "NEW_PORTAL"], "realm": ["main", "main", "MAIN", "Harbor"],
@@ -59,7 +60,7 @@ POOLS = {
     "pricePlan.provider": ["WEB", "web", "PARTNER"],
     "internalName": ["LEGHB.monthly", "leghb-monthly", "Harbor Classic"],
     "product.name": ["Arena Trio", "ARENA", "trio (Legacy)"],
-    "productType": ["PRODUCT_TYPE_MAIN", "PRODUCT_TYPE_MAIN", "PRODUCT_TYPE_ADD_ON"],
+    "productType": ["PRODUCT_TYPE_MAIN", "PRODUCT_TYPE_ADD_ON"],
     "legacyUserAccountId": ACCOUNTS, "legacyEntityId": ACCOUNTS, "legacyUserId": ACCOUNTS,
     "legacyId": LEGACY_IDS, "targetId": SUBSCRIPTIONS,
     "entityType": ["ENTITY_TYPE_COMMERCE", "ENTITY_TYPE_PROFILE"],
@@ -69,9 +70,9 @@ EXPORT_POOLS = {"subscription.id": LEGACY_IDS, "subscription.userId": ACCOUNTS}
 
 # How often a field is set, by its own name or its parent's.
 PRESENCE = {
-    "occurred": 0.9, "successful": 0.4, "retrying": 0.2, "pending": 0.2, "refunded": 0.2,
+    "occurred": 0.9, "successful": 0.35, "retrying": 0.15, "pending": 0.15, "refunded": 0.3,
     "transaction": 0.97,
-    "direct": 0.6, "iap": 0.3, "partner": 0.8, "record": 0.97, "pricePlan": 1, "product": 1,
+    "direct": 0.55, "iap": 0.2, "partner": 0.9, "record": 0.97, "pricePlan": 1, "product": 1,
     "legacyExport": 0.3, "importState": 0.3, "userMapping": 0.2, "subscriptionMapping": 0.3,
 }
 PRESENCE_OF_CHILDREN = {"stateTransitions": 0.06, "currentState": 0.2, "unpacked_value": 0.4}
@@ -155,12 +156,12 @@ def hostile_rows(seed: int) -> dict[str, list[dict]]:
         "lookup_keys": [
             {"list_name": name, "key_value": make.choice([*pool, None])}
             for name, pool in lists.items()
-            for _ in range(5)
+            for _ in range(7)
         ],
     }
     return {table: make.redelivered(rows) for table, rows in repeating.items()} | {
         "raw_price_plans": make.messages("raw_price_plans", PLANS[:-2], "id"),
         "raw_products": make.messages("raw_products", PRODUCTS[:-1], "id"),
-        "raw_campaigns": make.messages("raw_campaigns", range(80), None),
+        "raw_campaigns": make.messages("raw_campaigns", range(400), None),
         "store_report_files": [make.report(number) for number in range(30)],
     }

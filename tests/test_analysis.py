@@ -6,7 +6,7 @@ from statistics import mean
 import pytest
 
 from tests.comparison import run_sql
-from tests.records import amount, at, books_of, paid, payment, refund, retried, subscription, values
+from tests.records import amount, at, books_of, paid, payment, period, refund, retried, subscription, values
 from tillbook.analysis import queries
 from tillbook.analysis.collection import QUANTILES
 from tillbook.sql_equivalents import sql_equivalents
@@ -112,3 +112,16 @@ def test_revenue_takes_the_latest_usable_rate_of_each_lines_own_day(spark, tmp_p
     assert values(queries.settled_revenue_usd(spark, books)) == [
         ("EMEA", "2024-08", "EUR", 3, 1, 10.0, 16.67)
     ]
+
+
+def test_revenue_is_earned_by_days_and_no_cent_is_lost(spark, tmp_path):
+    ten = amount(1000, currency="EUR")
+    payments = [
+        payment("1, 29 and 1 days", paid(), amountDetails=ten, items=[period("2024-01-31", "2024-03-02")]),
+        payment("ends too early", paid(), amountDetails=ten, items=[period("2024-05-31", "2024-04-01")]),
+        payment("undated", paid(), amountDetails=ten, created=None),
+    ]
+    earned = queries.revenue_recognition(spark, books_of(spark, tmp_path, raw_transactions=payments))
+    assert values(earned, "service_month", "recognized_amount") == [
+        (None, 10.0), ("2024-01", 0.32), ("2024-02", 9.35), ("2024-03", 0.33), ("2024-05", 10.0),
+    ]

@@ -5,7 +5,7 @@ from functools import partial
 
 from tests.records import (
     amount, at, books_of, frame, method, paid, payment, pending, plan, product, refund, retried,
-    subscription, user, values,
+    step, subscription, user, values,
 )
 from tillbook.controls import addons, charges, duplicates, queries, refunds_due, renewals, volumes
 
@@ -225,3 +225,34 @@ def test_listed_references_match_exactly_and_once(spark, tmp_path):
     references = frame(spark, "value string", [("a",), ("a",), ("B",), ("c ",), (None,)])
     due = refunds_due.refunds_due_by_reference(books.ledger, books.refunds, references)
     assert values(due, "transaction_id", "refund_amount") == [("a", -9.99)]
+
+
+def test_more_may_not_go_back_than_was_collected(spark, tmp_path):
+    disputed = step(chargeback={"providerChargebackReference": "cb"})
+    payments = [
+        payment("in full", paid(), refund()),
+        payment("both ways", paid(), paid(), refund(amount(500)), disputed),
+        payment("never paid", retried(), refund()),
+    ]
+    found = queries.over_refunded_payments(spark, books_of(spark, tmp_path, raw_transactions=payments * 2))
+    assert values(found, "transaction_id", "excess_minor") == [("both ways", 500), ("never paid", 999)]
+
+
+def test_a_renewal_needs_a_valid_card_in_its_month(spark, tmp_path):
+    def renewing(key: str, renews: str, card: str) -> dict:
+        return subscription(key, renews=renews, direct={"paymentProvider": "ALDER", "paymentMethodId": card})
+
+    expiry = int(at("2025-01-01").timestamp())
+    january = method("january", cardDetails={"cardExpiry": expiry}, currentState={"valid": {}})
+    books = books_of(
+        spark, tmp_path,
+        raw_payment_methods=[january, method("new")],
+        raw_subscriptions=[
+            renewing("a", "2025-01-31", "january"), renewing("b", "2025-02-01", "january"),
+            renewing("c", "2025-01-15", "new"), renewing("d", "2025-02-15", "unknown"),
+            renewing("e", "2025-02-16", "unknown"),
+        ],
+    )
+    assert values(queries.renewals_at_risk(spark, books), ID, "risk") == [
+        ("b", "CARD_EXPIRED"), ("c", "METHOD_NOT_VALID"), ("d", "NO_PAYMENT_METHOD"),
+    ]

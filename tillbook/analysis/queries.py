@@ -14,6 +14,11 @@ def settled_revenue_usd(spark: SparkSession, source: Source) -> DataFrame:
     return revenue.settled_revenue_usd(books.ledger, fx_rates(spark, books))
 
 
+def revenue_recognition(spark: SparkSession, source: Source) -> DataFrame:
+    """Settled revenue by the month in which it is earned, per region, currency and product."""
+    return revenue.revenue_recognition(open_books(spark, source).ledger)
+
+
 def paying_users_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct paying users per region and month, with totals."""
     return revenue.paying_users_approx(open_books(spark, source).events)

@@ -1,4 +1,4 @@
-"""Revenue in one currency, and the number of users it comes from."""
+"""Revenue in one currency and by month of service, and the number of users it comes from."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,14 +16,12 @@ SKETCH_BITS = 14
 def settled_revenue_usd(ledger: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Settled revenue per region, month and currency, converted at the rate of each line's day.
 
-    A day without a rate takes the latest earlier one. Lines without a plan are left out, as their
-    amounts are still in minor units. The ledger is summed per day before it meets the rates, so the
-    search for the latest rate runs over a calendar and not over payments.
+    A day without a rate takes the latest earlier one. The ledger is summed per day before it meets
+    the rates, so the search for the latest rate runs over a calendar and not over payments.
     """
     days = (
-        ledger.where(one_of("event_type", SETTLED_TYPES))
-        .where("price_plan_id IS NOT NULL")
-        .withColumns({"currency": F.upper("currency_code"), "day": utc_day("occurred")})
+        _settled_lines(ledger)
+        .withColumn("day", utc_day("occurred"))
         .groupBy("region", "currency", "day")
         .agg(F.count("*").alias("lines"), F.sum(cents("revenue_amount")).alias("cents"))
     )
@@ -51,6 +49,37 @@ def settled_revenue_usd(ledger: DataFrame, fx_rates: DataFrame) -> DataFrame:
     )
 
 
+def revenue_recognition(ledger: DataFrame) -> DataFrame:
+    """Settled revenue spread over the months of service, in proportion to their days.
+
+    A yearly payment is thus earned over a year, and a refund takes back from the same months. An
+    invoice without a later end is earned on its first day. Lines are summed per invoice period
+    before they are spread, and each month takes the difference of two running totals, so the months
+    add up to the ledger to the cent.
+    """
+    keys = ("region", "currency", "product_name")
+    first_day = utc_day("invoice_start")
+    periods = (
+        _settled_lines(ledger)
+        .withColumns({"first_day": first_day, "end_day": F.greatest(utc_day("invoice_end"), first_day + 1)})
+        .groupBy(*keys, "first_day", "end_day")
+        .agg(F.sum(cents("revenue_amount")).alias("cents"))
+    )
+
+    def earned_before(day: str) -> str:
+        elapsed = f"datediff(least(greatest({day}, first_day), end_day), first_day)"
+        return f"CAST(cents AS DECIMAL(20, 0)) * {elapsed} DIV datediff(end_day, first_day)"
+
+    last_month = "int(months_between(trunc(end_day - 1, 'month'), trunc(first_day, 'month')))"
+    earned = f"coalesce({earned_before('add_months(month, 1)')} - {earned_before('month')}, cents)"
+    return (
+        periods.selectExpr("*", f"explode_outer(sequence(0, {last_month})) AS nth")
+        .selectExpr("*", "add_months(trunc(first_day, 'month'), nth) AS month")
+        .groupBy(*keys, F.date_format("month", "yyyy-MM").alias("service_month"))
+        .agg(F.expr(f"sum({earned}) / 100 AS recognized_amount"))
+    )
+
+
 def paying_users_approx(events: DataFrame) -> DataFrame:
     """Estimated distinct paying users per region and month, with totals labelled ``ALL``.
 
@@ -75,3 +104,9 @@ def paying_users_approx(events: DataFrame) -> DataFrame:
             "hll_sketch_estimate(payers) AS paying_users",
         )
     )
+
+
+def _settled_lines(ledger: DataFrame) -> DataFrame:
+    # Lines without a plan are left out, as their amounts are still in minor units.
+    settled = ledger.where(one_of("event_type", SETTLED_TYPES)).where("price_plan_id IS NOT NULL")
+    return settled.withColumn("currency", F.upper("currency_code"))

@@ -1,4 +1,4 @@
-"""Charges that are too high, or that settled faster than their payment method can."""
+"""Charges and refunds that are too high, and debits that settled faster than they can."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from tillbook.functions.text import one_of
 from tillbook.functions.times import WaveCutoff, epoch_hour, on_or_after, utc_day
 from tillbook.models.events import EVENT_KEY
 from tillbook.models.ledger import with_refunds
-from tillbook.models.terms import ATTEMPT_TYPES
+from tillbook.models.terms import ATTEMPT_TYPES, SETTLED_TYPES
 
 REFUND_COLUMNS = ("refunded_transaction_id", "total_refunded")
 
@@ -37,6 +37,27 @@ def overbilled_charges(
     return with_refunds(too_high, refunds).where("total_refunded = 0").drop("refunded_minor")
 
 
+def over_refunded_payments(events: DataFrame) -> DataFrame:
+    """Payments whose refunds and chargebacks exceed what was collected, in minor units.
+
+    Typically the customer was refunded and then won a chargeback as well. A payment that is
+    reported as successful twice was still collected only once.
+    """
+    is_charge = "event_type = 'SUCCESSFUL'"
+    return (
+        events.where(one_of("event_type", SETTLED_TYPES))
+        .groupBy("transaction_id", "region", "user_id", "created", "payment_provider", "currency_code")
+        .agg(
+            F.expr(f"coalesce(max(billed_minor) FILTER (WHERE {is_charge}), 0) AS collected_minor"),
+            F.expr(f"sum(billed_minor) FILTER (WHERE NOT {is_charge}) AS refunded_minor"),
+            F.expr("count_if(event_type = 'REFUNDED') AS refund_count"),
+            F.expr("count_if(event_type = 'CHARGEBACK') AS chargeback_count"),
+        )
+        .selectExpr("*", "-(collected_minor + refunded_minor) AS excess_minor")
+        .where("excess_minor > 0 AND refunded_minor < 0")
+    )
+
+
 def instant_debit_settlements(ledger: DataFrame, funding_source: str) -> DataFrame:
     """Direct debits that were reported as paid less than an hour after they went pending.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.controls import addons, charges, duplicates, refunds_due, renewals, testers, volumes
+from tillbook.functions.text import one_of
 from tillbook.models.books import Source, open_books
 from tillbook.models.schemas import LEDGER_CORE, SUBSCRIPTION_CORE
 
@@ -57,6 +58,14 @@ def subscriptions_in_grace(spark: SparkSession, source: Source) -> DataFrame:
     return renewals.subscriptions_in_grace(books.subscriptions, books.settings.as_of)
 
 
+def renewals_at_risk(spark: SparkSession, source: Source) -> DataFrame:
+    """Coming renewals whose payment method is missing, not valid or about to expire."""
+    books = open_books(spark, source)
+    return renewals.renewals_at_risk(
+        books.subscriptions, books.payment_methods, books.settings.as_of, books.settings.renewal_outlook_days
+    )
+
+
 def overbilled_charges(spark: SparkSession, source: Source, shown: StructType = LEDGER_CORE) -> DataFrame:
     """Unrefunded payment attempts above the plan price."""
     books = open_books(spark, source)
@@ -67,6 +76,11 @@ def overbilled_charges(spark: SparkSession, source: Source, shown: StructType =
     return overbilled.selectExpr(*shown.names, *charges.REFUND_COLUMNS).distinct()
 
 
+def over_refunded_payments(spark: SparkSession, source: Source) -> DataFrame:
+    """Payments on which more went back to the customer than was collected."""
+    return charges.over_refunded_payments(open_books(spark, source).events)
+
+
 def instant_debit_settlements(spark: SparkSession, source: Source) -> DataFrame:
     """Direct debits that were reported as paid within the hour."""
     books = open_books(spark, source)
@@ -108,6 +122,14 @@ def daily_payment_volume(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def wave_payment_volume(spark: SparkSession, source: Source) -> DataFrame:
+    """The newest launch wave's charges and refunds per day, market and product type."""
+    books = open_books(spark, source)
+    launch = books.settings.new_market_launch
+    lines = books.ledger_with_copies.where(one_of("launch_wave", [books.settings.new_wave]))
+    return volumes.daily_payment_volume(lines, launch, launch, ("launch_wave", "plan_market", "product_type"))
+
+
 def recurring_billing_by_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Automated payments per hour and outcome."""
     books = open_books(spark, source)

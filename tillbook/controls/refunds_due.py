@@ -13,7 +13,7 @@ TEST_REFUND_COLUMNS = names("""
     funding_source billed_amount total_refunded refund_amount
 """)
 
-LISTED_REFUND_COLUMNS = names("""
+REFUND_DUE_COLUMNS = names("""
     transaction_id transition_index region created occurred user_id global_subscription_id
     provider_reference merchant_account payment_provider payment_method_type funding_source
     plan_market product_name plan_price currency_code billed_amount tax_amount revenue_amount
@@ -49,4 +49,4 @@ def refunds_due_test_accounts(
 def refunds_due_by_reference(ledger: DataFrame, refunds: DataFrame, references: DataFrame) -> DataFrame:
     """What is still owed on the charges with the listed provider references."""
     listed = keep_listed(ledger, references, "provider_reference")
-    return open_balances(listed, refunds).selectExpr(*LISTED_REFUND_COLUMNS)
+    return open_balances(listed, refunds).selectExpr(*REFUND_DUE_COLUMNS)

@@ -1,4 +1,4 @@
-"""Renewals that are overdue, due, or scheduled implausibly."""
+"""Renewals that are overdue, due, scheduled implausibly or likely to fail."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
@@ -6,9 +6,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.sql_text import first_match, literal
 from tillbook.functions.text import names, one_of
-from tillbook.functions.times import on_or_before, utc_day
+from tillbook.functions.times import on_or_after, on_or_before, utc_day
 from tillbook.models.terms import IS_DIRECT, IS_LIVE
+from tillbook.operators.joins import lookup
 from tillbook.operators.reshape import at_day_grain
 from tillbook.settings import OTHER_REGIONS, GraceRule
 
@@ -30,6 +32,18 @@ RENEWAL_ANOMALY_COLUMNS = names("""
     payment_period instalment_type period_frequency next_renewal_day next_renewal_check
 """)
 
+# Why a renewal is likely to be declined; the first that applies is reported.
+RENEWAL_RISKS = {
+    "NO_PAYMENT_METHOD": "payment_method_id IS NULL",
+    "METHOD_NOT_VALID": "method_status <> 'VALID'",
+    "CARD_EXPIRED": "card_expiry < date_format(next_renewal_day, 'yyyy-MM')",
+}
+
+AT_RISK_COLUMNS = names("""
+    global_subscription_id region user_id email product_name plan_price plan_currency
+    next_renewal_day direct_payment_method_id
+""")
+
 
 def unbilled_subscriptions(
     subscriptions: DataFrame,
@@ -103,3 +117,26 @@ def subscriptions_in_grace(
         .agg(F.count("*").alias("subscription_count"))
         .orderBy(F.desc("next_renewal_day"), "region")
     )
+
+
+def renewals_at_risk(
+    subscriptions: DataFrame, payment_methods: DataFrame, as_of: date, days_ahead: int
+) -> DataFrame:
+    """Paid direct renewals of the coming days that have no payment method fit to be charged.
+
+    These customers can be asked for a new card before the charge fails. A card is good to the end
+    of its expiry month.
+    """
+    coming = (
+        subscriptions.where(f"status = 'ACTIVE' AND {IS_DIRECT} AND plan_price > 0")
+        .where(on_or_after("next_renewal_date", as_of))
+        .where(on_or_before("next_renewal_date", as_of + timedelta(days=days_ahead)))
+    )
+    methods = payment_methods.selectExpr("payment_method_id", "status AS method_status", "card_expiry")
+    risk = first_match((holds, literal(name)) for name, holds in RENEWAL_RISKS.items())
+    renewing = at_day_grain(coming, AT_RISK_COLUMNS)
+    return (
+        lookup(renewing, methods, "direct_payment_method_id", "payment_method_id")
+        .selectExpr(*AT_RISK_COLUMNS, "method_status", "card_expiry", f"{risk} AS risk")
+        .where("risk IS NOT NULL")
+    )

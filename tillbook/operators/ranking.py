@@ -60,8 +60,10 @@ def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[str], name:
         .where("_earlier > 0")
     )
     in_slice = F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        sliced.withColumn(name, in_slice)
+        sliced.repartitionById(partitions, "_slice")
+        .withColumn(name, in_slice)
         .join(F.broadcast(head_starts), ["_group", "_slice"], "left")
         .withColumn(name, F.expr(f"CAST({name} + coalesce(_earlier, 0) AS INT)"))
         .drop("_group", "_slice", "_earlier")

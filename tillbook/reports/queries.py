@@ -6,7 +6,7 @@ from tillbook.functions.sql_text import literal
 from tillbook.models.attempts import attempt_log
 from tillbook.models.books import Source, open_books
 from tillbook.models.catalog import plan_catalog_regional
-from tillbook.models.terms import ATTEMPT_TYPES, REVERSAL_TYPES
+from tillbook.models.terms import ATTEMPT_TYPES, REVERSAL_TYPES, SETTLED_TYPES
 from tillbook.operators.joins import keep_listed
 from tillbook.operators.reshape import union_all
 from tillbook.reports import activity, authorization, failures, subscribers, transactions
@@ -23,8 +23,14 @@ def royalties_report(spark: SparkSession, source: Source) -> DataFrame:
 
 def transaction_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Ledger totals by days, currency, event type, provider, card and plan."""
+    return transactions.transaction_summary(open_books(spark, source).ledger)
+
+
+def settled_transaction_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Ledger totals of recent payments, for the events in which money moved."""
     books = open_books(spark, source)
-    return transactions.transaction_summary(books.ledger, books.settings.summary_since)
+    since = books.settings.settled_summary_since
+    return transactions.transaction_summary(books.ledger, since, "created", SETTLED_TYPES)
 
 
 def transaction_detail(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,6 +61,15 @@ def market_transactions(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def market_attempts(spark: SparkSession, source: Source) -> DataFrame:
+    """The newest market's payment attempts since its launch, for all products."""
+    books = open_books(spark, source)
+    market, launch = books.settings.new_market, books.settings.new_market_launch
+    return transactions.market_transactions(
+        books.ledger_with_copies, market, launch, ATTEMPT_TYPES, product_type=None
+    )
+
+
 def funding_source_mix(spark: SparkSession, source: Source) -> DataFrame:
     """A quarter's payment attempts by funding source, card, plan and amount."""
     books = open_books(spark, source)
@@ -71,6 +86,11 @@ def subscriber_summary(spark: SparkSession, source: Source) -> DataFrame:
     return subscribers.subscriber_summary(open_books(spark, source).status)
 
 
+def subscriber_summary_all(spark: SparkSession, source: Source) -> DataFrame:
+    """Direct subscriptions of any status, counted as in the subscriber summary."""
+    return subscribers.subscriber_summary(open_books(spark, source).status, scope="all")
+
+
 def subscriber_detail(spark: SparkSession, source: Source) -> DataFrame:
     """Each live direct subscription with its plan, dates, card and last charge."""
     return subscribers.subscriber_detail(open_books(spark, source).status)

@@ -10,6 +10,8 @@ STARTUP_SETTINGS = {
     # Above 2,000 partitions Spark averages block sizes, which would hide a hot partition.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job's queries share most of their generated code, which is more than the usual 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

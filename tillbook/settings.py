@@ -57,13 +57,15 @@ class Settings:
             OTHER_REGIONS: GraceRule(19),
         }
     )
+    renewal_outlook_days: int = 31
     direct_debit_source: str = "IDEAL_RECURRING"
     volume_charges_since: Cutoff = datetime(2024, 6, 10, 23)
     volume_refunds_since: Cutoff = datetime(2024, 6, 20, 23)
+    new_wave: str = "WAVE 2"
     recurring_billing_since: Cutoff = datetime(2024, 2, 27, 9)
 
     # Reports
-    summary_since: Cutoff | None = None
+    settled_summary_since: Cutoff = date(2024, 7, 1)
     detail_since: Cutoff = date(2024, 7, 10)
     price_change_day: date = date(2024, 7, 4)
     funding_mix_days: Sequence[date] = (date(2024, 4, 1), date(2024, 6, 30))
