@@ -1,13 +1,17 @@
 """Joins against keyed tables that hold up when one key owns a large share of the rows.
 
-Subscriptions, users, payment methods and analysts' key lists all grow, so nothing here forces a
-broadcast. Spark broadcasts a side whose size is under its threshold. Beyond that it shuffles, and
-adaptive execution splits the partition of a hot or null key over many tasks.
+Subscriptions, users, payment methods and analysts' key lists all grow, so a side is broadcast only
+if Spark, or a count, has found it small. Otherwise both sides are shuffled, and adaptive execution
+splits the partition of a hot or null key over many tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.session import broadcast_threshold
+
+MAX_BROADCAST_ROWS = 500_000
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -22,6 +26,11 @@ def splittable(df: DataFrame) -> DataFrame:
     return df.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def may_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether a table of ids with this counted number of rows may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS and broadcast_threshold(spark) >= 0
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str, key: str | None = None) -> DataFrame:
     """Add the columns of the ``table`` row that ``on`` names; nulls if it names none.
 

@@ -50,11 +50,13 @@ def product_family_rows(
     rows: DataFrame, regional_catalog: DataFrame, name: str, region: str | None = None
 ) -> DataFrame:
     """The rows on plans whose product name contains ``name``, optionally in one sales region."""
-    family = regional_catalog.where(mentions("product_name", name))
+    in_family = mentions("product_name", name)
+    plans = regional_catalog.where(in_family)
     if region:
-        family = family.where(one_of("plan_region", [region]))
-    on_family_plans = keep_listed(rows, family.select("price_plan_id"), "price_plan_id")
-    return on_family_plans.selectExpr(*rows.columns)
+        plans = plans.where(one_of("plan_region", [region]))
+    # Testing the rows' own product name narrows the subscriptions before any payment joins them.
+    plan_ids = splittable(plans.select("price_plan_id").distinct())
+    return rows.where(in_family).join(plan_ids, "price_plan_id").selectExpr(*rows.columns)
 
 
 def product_customers(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.text import one_of
+from tillbook.session import broadcast_threshold
 from tillbook.sources.regional import MarketTable, union_regions
 from tillbook.sources.schemas import RAW_SCHEMAS
 from tillbook.sources.storage import child, size_on_disk
@@ -19,7 +20,7 @@ CATALOG_PREFIX = "table:"
 
 # A file source ignores files that are a week older than the newest it has seen. Late files must
 # still be loaded, so the limit is lifted. The byte limit cuts a backlog into batches.
-FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(256 * 2**30)}
+FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(64 * 2**30)}
 
 
 @dataclass(frozen=True)
@@ -76,9 +77,8 @@ class RawTables:
         paths = [path for name in built_from for path in self._paths(name)]
         if any(path.startswith(CATALOG_PREFIX) for path in paths):
             return df
-        threshold = self.spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
         size = sum(size_on_disk(self.spark, path) for path in paths)
-        return F.broadcast(df) if size <= threshold else df
+        return F.broadcast(df) if size <= broadcast_threshold(self.spark) else df
 
     def _location(self, name: str) -> Location:
         if name not in RAW_SCHEMAS:

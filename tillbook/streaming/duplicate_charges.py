@@ -24,8 +24,7 @@ from tillbook.operators.listing import members_of
 from tillbook.operators.reshape import at_day_grain
 from tillbook.sources.schemas import DAY, DOUBLE, LONG, TEXT, struct
 from tillbook.sources.storage import child
-from tillbook.streaming.ledger import event_stream
-from tillbook.streaming.runner import run_batches
+from tillbook.streaming.ledger import follow_ledger
 from tillbook.streaming.sinks import UpsertTable, append_batch, batch_table
 
 GROUP = struct(
@@ -50,15 +49,15 @@ def track_duplicate_charges(
 ) -> StreamingQuery:
     """Insert, update and withdraw the findings in ``target`` as unseen transactions arrive."""
 
-    def update(events: DataFrame, batch_id: int) -> None:
-        journal = batch_table(events.sparkSession, child(target, "journal"), JOURNAL)
-        entries = _journal_entries(books.ledger_of(events), books.settings.charges_checked_since)
+    def update(lines: DataFrame, batch_id: int) -> None:
+        journal = batch_table(lines.sparkSession, child(target, "journal"), JOURNAL)
+        entries = _journal_entries(lines, books.settings.charges_checked_since)
         label = append_batch(journal, entries, batch_id, partition_by=["kind"])
         groups = _touched_groups(journal.read([label]), journal.read())
         # Charges are only ever added, so a group of one has never been a finding.
         _repeated_charges(target).upsert(groups.where("charge_count > 1"), batch_id)
 
-    return run_batches(event_stream(books), update, checkpoint, every)
+    return follow_ledger(books, update, checkpoint, every)
 
 
 def open_duplicate_charges(spark: SparkSession, target: str) -> DataFrame:

@@ -1,41 +1,62 @@
 """Extending the ledger as transactions arrive, instead of rebuilding it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.models.books import Books
 from tillbook.models.events import delivered_events
 from tillbook.models.schemas import LEDGER
+from tillbook.operators.joins import may_broadcast
 from tillbook.sources.schemas import LEAN_TRANSACTIONS
-from tillbook.streaming.runner import run_batches
+from tillbook.streaming.runner import BatchHandler, run_batches
 from tillbook.streaming.sinks import append_batch, batch_table
 
 
-def event_stream(books: Books) -> DataFrame:
-    """The events of each transaction as it first arrives.
+def append_ledger(books: Books, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Append the ledger lines of unseen transactions to the target."""
+    table = batch_table(books.spark, target, LEDGER)
+    return follow_ledger(books, partial(append_batch, table), checkpoint, every)
 
-    A message can be delivered again at any later time, so the stream remembers every key.
-    """
-    transactions = books.raw.read_stream("raw_transactions", LEAN_TRANSACTIONS)
-    return delivered_events(transactions.dropDuplicates(["message_key"]))
+
+def appended_ledger(spark: SparkSession, target: str) -> DataFrame:
+    """The lines that :func:`append_ledger` has stored."""
+    return batch_table(spark, target, LEDGER).read()
 
 
-def append_ledger(
-    books: Books, target: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Append the ledger lines of unseen transactions to the target.
+def follow_ledger(books: Books, handle: BatchHandler, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Pass the ledger lines of each batch of first-time transactions to a handler.
 
-    Lines take their subscription, plan and payment method from the books as they are when the job
-    starts. Pass books on stored models, so that those are not derived again for every batch.
+    A message can be delivered again at any later time, so the stream remembers every key. Lines take
+    their subscription, plan and payment method from the books as they are when the job starts. Pass
+    books on stored models, so that those are not derived again for every batch, and restart a
+    running stream when they are refreshed.
     """
-    table = batch_table(books.spark, target, LEDGER)
+    transactions = books.raw.read_stream("raw_transactions", LEAN_TRANSACTIONS)
+    new_events = delivered_events(transactions.dropDuplicates(["message_key"]))
 
-    def append(events: DataFrame, batch_id: int) -> None:
-        append_batch(table, books.ledger_of(events), batch_id)
+    def catch_up(events: DataFrame, batch_id: int) -> None:
+        handle(books.ledger_of(events), batch_id)
 
-    return run_batches(event_stream(books), append, checkpoint, every)
+    def keep_up(events: DataFrame, batch_id: int) -> None:
+        # A minute's payments must not cost a shuffle of all subscriptions and payment methods.
+        events.persist()
+        try:
+            needed = _named_by(events, books) if may_broadcast(books.spark, events.count()) else books
+            handle(needed.ledger_of(events), batch_id)
+        finally:
+            events.unpersist()
 
+    return run_batches(new_events, keep_up if every else catch_up, checkpoint, every)
 
-def appended_ledger(spark: SparkSession, target: str) -> DataFrame:
-    """The lines that :func:`append_ledger` has stored."""
-    return batch_table(spark, target, LEDGER).read()
+
+def _named_by(few_events: DataFrame, books: Books) -> Books:
+    def narrowed(table: DataFrame, key: str, named_in: str) -> DataFrame:
+        return table.join(F.broadcast(few_events.selectExpr(f"{named_in} AS {key}")), key, "left_semi")
+
+    return books.using(
+        subscriptions=narrowed(books.subscriptions, "global_subscription_id", "source_reference"),
+        payment_methods=narrowed(books.payment_methods, "payment_method_id", "payment_method_id"),
+    )
