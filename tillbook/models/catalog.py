@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.sql_text import first_match, literal, named
-from tillbook.functions.text import except_for, names
+from tillbook.functions.text import names
 from tillbook.models.schemas import PLANS
 from tillbook.operators.reshape import flatten_nested, snake_case_fields
 from tillbook.sources.regional import lift_entity
@@ -116,12 +116,12 @@ def one_row_per_plan(catalog: DataFrame) -> DataFrame:
     would be counted once for every campaign of its plan.
     """
     nulls_last = "struct(isnull(campaign_name), campaign_name, isnull(campaign_type), campaign_type)"
-    own_columns = except_for(PLANS.names, "price_plan_id", *CAMPAIGN_COLUMNS)
-    return catalog.groupBy("price_plan_id").agg(
-        F.expr("min(campaign_name) AS campaign_name"),
-        F.expr(f"min_by(campaign_type, {nulls_last}) AS campaign_type"),
-        *(F.expr(f"first({column}) AS {column}") for column in own_columns),
-    )
+    first_campaign = {
+        column: f"min_by({column}, {nulls_last}) OVER (PARTITION BY price_plan_id)"
+        for column in ("campaign_name", "campaign_type")
+    }
+    plans = catalog.selectExpr(f"* EXCEPT ({', '.join(CAMPAIGN_COLUMNS)})", *named(**first_campaign))
+    return plans.dropDuplicates(["price_plan_id"])
 
 
 def plan_catalog_regional(

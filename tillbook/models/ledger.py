@@ -40,12 +40,10 @@ EXTRACT_COLUMNS = (
     *AMOUNTS,
 )
 
-# How long a payment lasts if it names no service period. Only monthly plans have a frequency here.
-PERIOD_ENDS = {
-    "DAY": "date_add({start}, 1)",
-    "WEEK": "date_add({start}, 7)",
-    "MONTH": "add_months({start}, period_frequency)",
-    "YEAR": "add_months({start}, 12)",
+# The months and days that a payment lasts if it names no service period. Only monthly plans use
+# their frequency here.
+PERIOD_LENGTHS = {
+    "DAY": ("0", "1"), "WEEK": ("0", "7"), "MONTH": ("period_frequency", "0"), "YEAR": ("12", "0"),
 }
 
 
@@ -69,10 +67,9 @@ def transaction_ledger(
     sold = subscriptions.selectExpr(*FROM_SUBSCRIPTION)
     lines = lookup(lines, sold, "source_reference", "global_subscription_id")
 
-    period_end = first_match(
-        (f"payment_period = {literal(period)}", end.format(start=utc_day_sql("created")))
-        for period, end in PERIOD_ENDS.items()
-    )
+    periods = [f"payment_period = {literal(period)}" for period in PERIOD_LENGTHS]
+    months, days = (first_match(zip(periods, lengths)) for lengths in zip(*PERIOD_LENGTHS.values()))
+    period_end = f"date_add(add_months({utc_day_sql('created')}, {months}), {days})"
     launch = first_match(
         (f"region = {literal(region)}", wave_instant_sql(at)) for region, at in launches.items()
     )

@@ -73,12 +73,18 @@ def latest_charge(
     ids = ("source_reference", "event_id", "payment_method_id")
     charges = (
         events.where(one_of("event_type", event_types))
-        .where("source_reference IS NOT NULL AND billed_minor <> 0")
+        .where("source_reference IS NOT NULL")
+        .selectExpr(*ids, *shown, *EVENT_KEY, "billed_minor", "currency_code", "billed_minor <> 0 AS costs")
+    )
+    # Free periods rank last and are dropped afterwards. As a filter, that test would have Spark
+    # apply the amount rules twice to every event.
+    newest = ("costs", "last_charge_created", "last_charge_occurred", *EVENT_KEY)
+    latest = (
+        latest_per_key(charges, ["source_reference"], newest)
+        .where("costs")
         .withColumn("last_invoice_amount", F.col("billed_minor") / minor_per_major)
-        .selectExpr(*ids, *shown, "last_invoice_amount", *EVENT_KEY)
+        .drop(*EVENT_KEY, "billed_minor", "currency_code", "costs")
     )
-    newest = ("last_charge_created", "last_charge_occurred", *EVENT_KEY)
-    latest = latest_per_key(charges, ["source_reference"], newest).drop(*EVENT_KEY)
 
     card = ("card_provider", "funding_source")
     cards = payment_methods.selectExpr("payment_method_id", *card)

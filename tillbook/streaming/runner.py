@@ -16,6 +16,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state costs a further read for every write.
+    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 BatchHandler = Callable[[DataFrame, int], None]
