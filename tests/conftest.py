@@ -14,6 +14,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Queries on small tables end before the JVM's optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

@@ -97,4 +97,5 @@ class RawTables:
         location = self._location(name)
         if isinstance(location, str):
             return open_one(location)
-        return union_regions({region: open_one(path) for region, path in location.items()})
+        # A stream's checkpoint knows its sources by position, so their order must not vary.
+        return union_regions({region: open_one(location[region]) for region in sorted(location)})
