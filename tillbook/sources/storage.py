@@ -53,19 +53,19 @@ def store_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[st
 
 def has_files(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path, which may hold wildcards."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = hadoop_path(spark, pattern)
     return bool(file_system.globStatus(location))
 
 
 def size_on_disk(spark: SparkSession, path: str) -> int:
     """The number of bytes in a file, or in all files below a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def complete_tables(spark: SparkSession, folder: str) -> list[str]:
     """The names of the completely written tables directly inside a folder."""
-    file_system, markers = _resolve(spark, child(folder, "*", SUCCESS_MARKER))
+    file_system, markers = hadoop_path(spark, child(folder, "*", SUCCESS_MARKER))
     found = file_system.globStatus(markers) or []
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
@@ -94,7 +94,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a new folder for intermediate tables, and remove that same folder afterwards."""
     folder = new_folder(spark, label)
-    file_system, location = _resolve(spark, folder)
+    file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)
     try:
         yield folder
@@ -110,6 +110,7 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _resolve(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
