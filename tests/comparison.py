@@ -1,6 +1,7 @@
 """Comparing a Spark result with DuckDB's answer to the equivalent SQL."""
 
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -11,10 +12,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillbook.sources.schemas import RAW_SCHEMAS
 
 
-def run_sql(sql: str, folder: str | Path) -> pyarrow.Table:
+def run_sql(sql: str, folder: str | Path, tables: Iterable[str] = RAW_SCHEMAS) -> pyarrow.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in RAW_SCHEMAS:
+        for table in tables:
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
