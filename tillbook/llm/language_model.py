@@ -50,7 +50,8 @@ class ModelPlan:
 
     The network has ``hidden`` units and predicts ``listed_words`` words in ``classes`` classes. The
     counts of at most ``head_words`` words are broadcast, which changes no result while that is
-    well above ``listed_words``.
+    well above ``listed_words``. The defaults are small, so that every token can be both trained on
+    and scored in about three microseconds of one core.
 
     Training is one pass over all documents, which are dealt to rounds in the proportions
     ``round_shares``. In a round every partition trains its own copy of the network, on at most
@@ -65,7 +66,7 @@ class ModelPlan:
     smoothing: float = 0.1
     round_shares: Sequence[int] = (1, 4, 27)
     lanes: int = 512
-    window: int = 12
+    window: int = 16
     learning_rate: float = 0.01
     seed: int = 0
 

@@ -19,8 +19,12 @@ def named_views(flat: np.ndarray, shapes: Shapes) -> SimpleNamespace:
     return SimpleNamespace(**{name: part.reshape(shapes[name]) for name, part in zip(shapes, parts)})
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+def sigmoid(x: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """The logistic function, by way of tanh, which cannot overflow."""
+    out = np.tanh(np.multiply(x, 0.5, out=out), out=out)
+    out *= 0.5
+    out += 0.5
+    return out
 
 
 class Adam:

@@ -32,9 +32,12 @@ class RecurrentNetwork:
         """A network that predicts tokens in proportion to ``frequencies``, whatever came before.
 
         Classes hold equal shares of the frequencies' square roots, so common tokens are in small ones.
+        The commonest token of all has a class to itself.
         """
         shares = np.sqrt(frequencies) / np.sqrt(frequencies).sum()
-        runs = equal_runs(np.floor((np.cumsum(shares) - shares) * classes))
+        class_of = np.floor((np.cumsum(shares) - shares) * classes)
+        class_of[frequencies.argmax()] = -1
+        runs = equal_runs(class_of)
         network = cls(np.array([run.start for run in runs] + [len(frequencies)]), hidden, np.empty(0))
         network = network.with_weights(zero_weights(network._shapes))
         parts, random = network._parts(network.weights), np.random.default_rng(seed)
@@ -110,7 +113,7 @@ class RecurrentNetwork:
             carried[inputs[step] == END] = 0
             # The input reaches the proposal without passing the reset gate.
             to_gates[2] = to_proposal
-        cells = trace.rows[..., None] * self.hidden + np.arange(self.hidden)
+        cells = np.arange(slopes.inputs.size).reshape(-1, self.hidden).take(trace.rows, axis=0)
         np.add.at(slopes.inputs.reshape(-1), cells.ravel(), to_inputs.ravel())
         return gradient, trace.after[-1]
 
@@ -140,7 +143,8 @@ class RecurrentNetwork:
                 state = state.copy()
                 state[opens[step]] = 0
             gates, from_state = all_gates[step], state @ parts.recurrent
-            gates[:2] = sigmoid(gates[:2] + from_state[:2])
+            openings = gates[:2]
+            sigmoid(np.add(openings, from_state[:2], out=openings), out=openings)
             np.tanh(gates[2] + gates[1] * from_state[2], out=gates[2])
             before.append(state)
             recalled.append(from_state[2])
@@ -156,12 +160,15 @@ class RecurrentNetwork:
         words, features = targets.ravel().take(order), states.reshape(-1, self.hidden).take(order, axis=0)
         classes = class_of.take(words)
         log_probabilities, to_features = np.zeros(len(words), states.dtype), np.zeros_like(features)
+        # States lie between -1 and 1, so small weights cannot take an exponential out of range.
+        may_overflow = self.hidden * max(np.abs(w).max() for w in (parts.class_weights, parts.word_weights)) > 50
 
         def choose(layer: str, options: slice, tokens: slice, chosen: np.ndarray) -> None:
             weights, bias = (getattr(parts, f"{layer}_{name}")[options] for name in ("weights", "bias"))
             odds = weights @ features[tokens].T
             odds += bias[:, None]
-            odds -= odds.max(axis=0)
+            if may_overflow:
+                odds -= odds.max(axis=0)
             cells = chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
             log_probabilities[tokens] += odds.take(cells)
             totals = np.exp(odds, out=odds).sum(axis=0)
