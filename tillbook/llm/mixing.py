@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.splitting_tree import deal_blocks
-from tillbook.llm.tables import total_before
+from tillbook.llm.tables import Store, scratch_tables, total_before
 from tillbook.llm.words import word_count
 from tillbook.operators.joins import splittable
 from tillbook.sources.storage import pin
@@ -96,30 +96,32 @@ def draw_mixture(docs: DataFrame, plan: MixPlan) -> Mixture:
     nulls included, are one document: their words add up and they are taken together. Other columns
     are ignored, and no rows give an empty mix.
     """
-    documents = pin(docs.groupBy("doc_id", "source").agg(F.sum(word_count("text")).alias("size")))
-    sources = _weighted_sources(documents, plan.weights)
-    count, words = sources.agg(F.count("*"), F.zeroifnull(F.sum("source_size"))).first()
-    sources = _with_targets(sources, plan.volume * words, plan)
-    documents = documents.withColumn("source_key", F.struct("source")).join(sources.drop("source"), "source_key")
-
-    last_pass = pin(_last_pass(documents, sources, plan))
-    quotas = sources.join(last_pass.groupBy("source_no").agg(F.max("block").alias("last")), "source_no", "left")
-    shards = max(plan.min_shards, math.ceil(plan.volume * words / plan.shard_words))
-    slots = deal_blocks(
-        quotas.selectExpr("source_no", "passes * blocks + coalesce(last + 1, 0) AS quota"), count, shards, plan.seed
-    )
-
-    offered = documents.withColumn("epoch", F.explode(F.sequence(F.lit(0), "passes")))
-    draws = (
-        offered.withColumn("lot", _lot(F.col("epoch"), plan))
-        .withColumn("block", F.pmod("lot", "blocks"))
-        .withColumn("slot", F.expr("epoch * blocks + block"))
-        .join(slots, ["source_no", "slot"])
-        .join(last_pass, ["source_no", "block"], "left")
-        .where("epoch < passes OR NOT array_contains(passed_over, lot)")
-        .select("doc_id", "source", "size", "epoch", "shard", F.xxhash64("lot").alias("lot"))
-    )
-    return Mixture(documents.select("doc_id", "source", "size", "source_size", "target"), pin(draws))
+    with scratch_tables(docs.sparkSession, "mixing") as store:
+        documents = store(docs.groupBy("doc_id", "source").agg(F.sum(word_count("text")).alias("size")))
+        sources = _weighted_sources(documents, plan.weights, store)
+        count, words = sources.agg(F.count("*"), F.zeroifnull(F.sum("source_size"))).first()
+        sources = _with_targets(sources, plan.volume * words, plan)
+        documents = documents.withColumn("source_key", F.struct("source")).join(sources, "source_key")
+
+        last_pass = store(_last_pass(documents, sources, plan, store))
+        last_blocks = last_pass.groupBy("source_no").agg(F.max("block").alias("last"))
+        quotas = sources.join(last_blocks, "source_no", "left").selectExpr(
+            "source_no", "passes * blocks + coalesce(last + 1, 0) AS quota"
+        )
+        shards = max(plan.min_shards, math.ceil(plan.volume * words / plan.shard_words))
+        slots = store(deal_blocks(quotas, count, shards, plan.seed))
+
+        draws = (
+            documents.withColumn("epoch", F.explode(F.sequence(F.lit(0), "passes")))
+            .withColumn("lot", _lot(F.col("epoch"), plan))
+            .withColumn("block", F.pmod("lot", "blocks"))
+            .withColumn("slot", F.expr("epoch * blocks + block"))
+            .join(slots, ["source_no", "slot"])
+            .join(last_pass, ["source_no", "block"], "left")
+            .where("epoch < passes OR NOT array_contains(passed_over, lot)")
+            .select("doc_id", "source", "size", "epoch", "shard", F.xxhash64("lot").alias("lot"))
+        )
+        return Mixture(pin(documents.select("doc_id", "source", "size", "source_size", "target")), pin(draws))
 
 
 def _document() -> Column:
@@ -132,15 +134,15 @@ def _lot(epoch: Column, plan: MixPlan) -> Column:
     return F.xxhash64(F.lit(plan.seed), epoch.cast("long"), "doc_id", "source")
 
 
-def _weighted_sources(documents: DataFrame, weights: Weights) -> DataFrame:
+def _weighted_sources(documents: DataFrame, weights: Weights, store: Store) -> DataFrame:
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    sources = total_before(sizes, [], [F.asc_nulls_last("source")], F.lit(1), "source_no")
+    sources = total_before(sizes, [], [F.asc_nulls_last("source")], F.lit(1), "source_no", store)
     if isinstance(weights, Mapping):
         matches = (F.when(F.col("source").eqNullSafe(name), float(value)) for name, value in weights.items())
         weight = F.coalesce(*matches, F.lit(0.0))
     else:
         weight = F.get(F.lit(list(map(float, weights))), (F.col("source_no") % len(weights)).cast("int"))
-    return pin(sources.withColumns({"weight": weight, "source_key": F.struct("source")}))
+    return store(sources.withColumns({"weight": weight, "source_key": F.struct("source")}).drop("source"))
 
 
 def _with_targets(sources: DataFrame, words: float, plan: MixPlan) -> DataFrame:
@@ -165,7 +167,7 @@ def _with_targets(sources: DataFrame, words: float, plan: MixPlan) -> DataFrame:
     )
 
 
-def _last_pass(documents: DataFrame, sources: DataFrame, plan: MixPlan) -> DataFrame:
+def _last_pass(documents: DataFrame, sources: DataFrame, plan: MixPlan, store: Store) -> DataFrame:
     """The blocks of each source's partial pass, with the lots of the documents that are ``passed_over``.
 
     Blocks are taken in order until they hold the rest of the target. In the last one, a document is
@@ -175,7 +177,7 @@ def _last_pass(documents: DataFrame, sources: DataFrame, plan: MixPlan) -> DataF
     drawn = drawn.select("source_no", F.pmod("lot", "blocks").alias("block"), "lot", "size")
     blocks = drawn.groupBy("source_no", "block").agg(F.sum("size").alias("words"))
     needed = (
-        total_before(blocks, ["source_no"], ["block"], F.col("words"), "earlier")
+        total_before(blocks, ["source_no"], ["block"], F.col("words"), "earlier", store)
         .join(sources.select("source_no", "rest"), "source_no")
         .selectExpr("source_no", "block", "words", "rest - earlier AS room")
         .where("room > 0")

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.sources.storage import pin, scratch_folder, store_table
+from tillbook.sources.storage import scratch_folder, store_table
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -42,7 +42,7 @@ def uniform(*keys: Column | str) -> Column:
 
 
 def total_before(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, name: str, store: Store
 ) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of each row's group, which may be of any size.
 
@@ -54,8 +54,8 @@ def total_before(
         earlier = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(summed).over(earlier), F.lit(0))
 
-    # Cuts are chosen from a sample, so the slices are pinned before they are read twice.
-    sliced = pin(df.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    # Cuts are chosen from a sample, so the slices are stored before they are read twice.
+    sliced = store(df.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
     part = [*group, "_slice"]
     carried = (
         sliced.groupBy(*part)
