@@ -115,7 +115,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, switch_penal
     the probability of the language given those spans. ``switch_penalty`` is in natural log units.
 
     A text that is null or has no letter is ``und`` with score 0 and no spans, as is every text if no
-    language was learned. Each row is judged by its text alone, and all rows and columns stay, except
+    language was learned. Letters of a script that no language uses lower the score. Each row is judged by its text alone, and all rows and columns stay, except
     that one named ``language`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
@@ -226,34 +226,40 @@ def _word_scores(spellings: _Spellings, profiles: LanguageProfiles) -> np.ndarra
     for language, logs in enumerate(profiles.gram_logs):
         per_letter = sum(logs.take(grams) for grams in spellings.grams) / LONGEST_GRAM
         scores[:, language] = np.bincount(spellings.owners, per_letter, len(scores))
-    # A script that no language uses rules out none.
-    ruled_out = (~profiles.uses_script & profiles.uses_script.any(axis=0)).T
-    scores[ruled_out[spellings.scripts] & (spellings.letters > 0)[:, None]] = -np.inf
+    scores[~profiles.uses_script.T[spellings.scripts]] = -np.inf
+    scores[_telling_letters(spellings, profiles) == 0] = 0
     return scores
 
 
+def _telling_letters(spellings: _Spellings, profiles: LanguageProfiles) -> np.ndarray:
+    """Each word's letters; none if no language uses its script, since it then speaks for none of them."""
+    return spellings.letters * profiles.uses_script.any(axis=0)[spellings.scripts]
+
+
 def _identify(texts: pa.Array, profiles: LanguageProfiles, switch_penalty: float) -> pa.StructArray:
     names, confidence, spans = [UNDETERMINED] * len(texts), np.zeros(len(texts)), [[]] * len(texts)
     if profiles.languages:
         words = Words.of(texts)
         spellings = _Spellings.of(words.distinct)
         scores = _word_scores(spellings, profiles).take(words.codes, axis=0)
-        labels, letters = best_labels(scores, words.lengths, switch_penalty), spellings.letters[words.codes]
+        labels = best_labels(scores, words.lengths, switch_penalty)
+        telling, letters = _telling_letters(spellings, profiles)[words.codes], words.sum_by_text(spellings.letters)
         edges = offsets_of(words.lengths).tolist()
-        for row in np.flatnonzero(words.sum_by_text(spellings.letters)).tolist():
+        for row in np.flatnonzero(letters).tolist():
             own = slice(edges[row], edges[row + 1])
-            language, confidence[row] = _main_language(labels[own], letters[own], scores[own])
-            names[row] = profiles.languages[language]
+            language, support = _main_language(labels[own], telling[own], scores[own])
+            names[row], confidence[row] = profiles.languages[language], min(1.0, support / letters[row])
             spans[row] = _spans(texts[row].as_py(), labels[own], profiles.languages)
     return pa.StructArray.from_arrays([names, confidence, pa.array(spans, SPANS)], ["lang", "score", "spans"])
 
 
 def _main_language(labels: np.ndarray, letters: np.ndarray, scores: np.ndarray) -> tuple[int, float]:
+    """The label with most letters, and their number times the probability that the label is right."""
     held = np.bincount(labels, letters)
     language = held.argmax()
     evidence = scores.compress(labels == language, axis=0).sum(axis=0, dtype=np.float64)
     odds = np.exp(evidence - evidence.max())
-    return language, held[language] / held.sum() * odds[language] / odds.sum()
+    return language, held[language] * odds[language] / odds.sum()
 
 
 def _spans(text: str, labels: np.ndarray, languages: tuple[str, ...]) -> list[tuple[int, int, str]]:

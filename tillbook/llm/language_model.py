@@ -172,7 +172,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scores = partial.join(tails, "row", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_tokens") - F.zeroifnull("n_unknown")).alias("n_known"),
+            (F.col("n_tokens") - F.zeroifnull("n_unknown") - int(not head.documents)).alias("n_known"),
             F.lit(head.tokens).cast("long").alias("train_tokens"),
             (F.col("listed_log") + rare_log - F.col("n_tokens") * math.log10(head.total_mass)).alias("base_score"),
             (F.col("network_log") + rare_log - F.col("n_rare") * math.log10(head.rare_mass)).alias("score"),
