@@ -93,14 +93,13 @@ def test_the_latest_row_is_taken_whole_with_nulls_lowest(spark):
     assert values(latest_per_key(table, ["key"], ["version"])) == [(None, None, "only"), ("a", 2, None)]
 
 
-def test_an_oversized_group_is_listed_whole_over_several_rows(spark):
-    rows = spark.range(1003).selectExpr("if(id < 1000, NULL, 'small') AS key", "id")
+def test_a_group_of_over_a_million_is_one_sorted_row(spark):
+    rows = spark.range(1_000_004).selectExpr("if(id < 3, 'small', NULL) AS key", "id")
     members = members_of(rows.groupBy("key").count(), rows, ["key"])
-    listed = list_members(members, ["key", "count"], "count", "ids", ["id"], items_per_row=100)
-    parts = values(listed.where("key IS NULL AND count = 1000"), "ids.id")
-    assert len(parts) == 10 and max(map(len, parts)) < 150
-    assert sorted(sum(parts, [])) == list(range(1000))
-    assert values(listed.where("key = 'small'"), "ids.id") == [[1000, 1001, 1002]]
+    listed = list_members(members, ["key", "count"], "ids", ["id"])
+    assert values(listed, "key", "size(ids)", "ids.id = sequence(ids[0].id, ids[0].id + count - 1)") == [
+        (None, 1_000_001, True), ("small", 3, True),
+    ]
 
 
 def test_a_day_is_a_whole_utc_day_and_a_datetime_an_instant(spark):

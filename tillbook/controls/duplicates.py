@@ -97,7 +97,7 @@ def duplicate_charge_evidence(lines: DataFrame, keys: Sequence[str] = SAME_INVOI
     """The :func:`duplicate_charge_lines` with one row per group, which lists its charges."""
     group = (*keys, *EVIDENCE_TOTALS)
     return project(
-        list_members(lines, group, "charge_count", "transactions_detail", EVIDENCE),
+        list_members(lines, group, "transactions_detail", EVIDENCE),
         (*keys, "transactions_detail", *EVIDENCE_TOTALS),
         charge_count="int(charge_count)",
         refunds_count="int(refunds_count)",
@@ -121,7 +121,7 @@ def duplicate_subscriptions(subscriptions: DataFrame) -> DataFrame:
     ).withColumn("start_date", utc_day("start_date").cast("string"))
     details = ("product_name", "status", "start_date", "global_subscription_id")
     count = "subscription_count"
-    listed = list_members(held, (*ACCOUNT, count), count, "subscription_details", details)
+    listed = list_members(held, (*ACCOUNT, count), "subscription_details", details)
     return listed.selectExpr(*ACCOUNT, "subscription_details", f"int({count}) AS {count}")
 
 

@@ -1,4 +1,4 @@
-"""Gathering the members of groups into lists of bounded size."""
+"""Gathering the members of groups into lists."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import splittable
 
-# A row cannot exceed 2 GB, and its list is built in the memory of one task.
-ITEMS_PER_ROW = 1_000_000
-
 
 def members_of(groups: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that belong to one of the groups, with their group's columns. Null keys match."""
@@ -18,24 +15,10 @@ def members_of(groups: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
     return members.join(splittable(groups.withColumn("_group", group)), "_group").drop("_group")
 
 
-def list_members(
-    members: DataFrame,
-    group: Sequence[str],
-    size: str,
-    name: str,
-    fields: Sequence[str],
-    items_per_row: int = ITEMS_PER_ROW,
-) -> DataFrame:
-    """One row per group, with the sorted list ``name`` of its members' ``fields``.
+def list_members(members: DataFrame, group: Sequence[str], name: str, fields: Sequence[str]) -> DataFrame:
+    """One row per group, with the sorted list ``name`` of all its members' ``fields``.
 
-    Count and filter the groups first, so that nothing is gathered for those not reported; ``size``
-    is the column with that count. A group of more than ``items_per_row`` is dealt over as many rows
-    as it needs. These repeat the group's columns and together list every member once.
+    Count and filter the groups first, so that nothing is gathered for those not reported. A list is
+    built by one task and must fit Spark's 2 GB limit for a row; beyond that, use the members' rows.
     """
-    item = F.struct(*fields)
-    part = F.pmod(F.xxhash64(item), F.ceil(F.col(size) / items_per_row))
-    return (
-        members.groupBy(*group, part.alias("_part"))
-        .agg(F.sort_array(F.collect_list(item)).alias(name))
-        .drop("_part")
-    )
+    return members.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
