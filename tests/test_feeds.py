@@ -1,8 +1,7 @@
 """Parsing reports and rate responses. The broken files and bodies are made up for the tests."""
 
 from datetime import date
-
-import pytest
+from itertools import islice, permutations
 
 from tests.records import at, frame, values
 from tillbook.feeds import store_reports
@@ -10,9 +9,9 @@ from tillbook.feeds.fx import normalize_fx_rates, rejected_responses
 from tillbook.feeds.store_reports import (
     file_lines,
     header_layouts,
+    infer_reports,
     lines_from_files,
     lines_from_table,
-    parse_reports,
 )
 from tillbook.session import session_settings
 from tillbook.sources.schemas import DAY, INT, struct
@@ -22,7 +21,7 @@ def landed(spark, files: dict[str, str]):
     return frame(spark, "store_report_files", [(n, at("2024-01-01"), t) for n, t in files.items()])
 
 
-def test_fields_go_by_name_and_misfits_become_null(spark):
+def test_fields_go_by_name_and_misfits_become_null(spark, caplog):
     files = {
         "sales_1.csv": 'Day,Units,Title\r\n2024-01-31,2," a ""b"", c\\"\r\n\r\n2024,1.5,\r\n',
         "sales_2.csv": "Title,units,Promo-Code\nshort\nx,-1,SPRING,surplus",
@@ -32,8 +31,9 @@ def test_fields_go_by_name_and_misfits_become_null(spark):
         "salesX6.csv": "Title\nanother report\n",
     }
     lines = lines_from_table(landed(spark, files), "sales_*.csv")
-    rows = parse_reports(lines, hints=struct(Day=DAY, Units=INT, Unused=INT))
+    rows = infer_reports(lines, hints=struct(Day=DAY, Units=INT, Unused=INT))
     assert rows.columns == ["Day", "Units", "Title", "Promo_Code"]
+    assert "{'Day': 1, 'Units': 1}" in caplog.text
     assert values(rows) == [
         (None, None, None, None), (None, None, "short", None), (None, -1, "x", "SPRING"),
         (date(2024, 1, 31), 2, ' a "b", c\\', None),
@@ -42,14 +42,15 @@ def test_fields_go_by_name_and_misfits_become_null(spark):
 
 def test_types_are_inferred_from_all_values(spark):
     text = (
-        "whole,mixed,day,time,flag,code,unit,blank\n"
-        "1,1,2024-01-01,2024-01-01,true,007,1,\n"
+        "whole,mixed,day,time,flag,code,unit,blank,long\n"
+        "1,1,2024-01-01,2024-01-01,true,007,1,,12345678901234567\n"
         ",2.5,2024-02-29,2024-01-01T12:00:00+02:00,FALSE,8,1d,\n"
     )
-    rows = parse_reports(lines_from_table(landed(spark, {"r.csv": text}), "*"))
+    rows = infer_reports(lines_from_table(landed(spark, {"r.csv": text}), "*"))
     assert [kind for _, kind in rows.dtypes] == [
-        "bigint", "double", "date", "timestamp", "boolean", "string", "string", "string",
+        "double", "double", "date", "timestamp", "boolean", "string", "string", "string",
     ]
+    assert "blank" not in rows.columns
     assert values(rows, "time") == [at("2024-01-01"), at("2024-01-01 10:00")]
 
 
@@ -59,14 +60,23 @@ def test_a_file_that_is_split_over_tasks_keeps_its_header(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         lines = file_lines(spark.read.text(str(tmp_path)))
         assert lines.select("split_start").distinct().count() > 5
-        assert values(parse_reports(lines_from_files(lines))) == [(n, -n) for n in range(5001)]
+        assert values(infer_reports(lines_from_files(lines))) == [(n, -n) for n in range(5001)]
+
+
+def test_any_number_of_different_headers_load_in_one_run(spark):
+    orders = islice(permutations("abcdefg"), 1500)
+    files = {f"{n}.csv": f"{','.join(order)}\n{','.join(order).upper()}" for n, order in enumerate(orders)}
+    rows = infer_reports(lines_from_table(landed(spark, files), "*.csv"))
+    assert values(rows, *"abcdefg") == [tuple("ABCDEFG")] * 1500
 
 
-def test_files_without_headers_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(store_reports, "MAX_LAYOUTS", 2)
-    files = landed(spark, {f"{n}.csv": f"{n},{n}" for n in range(3)})
-    with pytest.raises(ValueError, match="do the files have headers"):
-        parse_reports(lines_from_table(files, "*.csv"))
+def test_blank_lines_before_the_header_and_colliding_names_lose_nothing(spark, tmp_path):
+    text = "\r\n\nTax,tax,Tax_2,,\na,b,c,d,e\n"
+    (tmp_path / "r.csv").write_text(text)
+    from_disk = lines_from_files(file_lines(spark.read.text(str(tmp_path))))
+    for lines in (from_disk, lines_from_table(landed(spark, {"r.csv": text}), "*")):
+        rows = infer_reports(lines)
+        assert rows.columns == ["Tax", "tax_3", "Tax_2", "_2", "_3"] and values(rows) == [tuple("abcde")]
 
 
 def test_header_fields_are_listed_with_their_cleaned_names(spark):
@@ -93,13 +103,24 @@ def test_the_earliest_response_of_a_day_counts_and_only_numbers_are_rates(spark)
     ]
 
 
+def test_repeated_members_do_not_spoil_a_response(spark):
+    repeating = body('{"EUR": 1, "SEK": 10, "EUR": 2}')[:-1] + ', "notice": {"a": 1, "a": 2}}'
+    rates = normalize_fx_rates(frame(spark, "fx_payloads", [(at("2024-01-01"), 200, repeating)]), "feed")
+    assert values(rates, "target_currency", "exchange_rate") == [("EUR", 2.0), ("SEK", 10.0)]
+
+
 def test_each_rejected_response_has_its_reason(spark):
     problems = [
         ("REQUEST_FAILED", 429, body("{}")),
         ("UNREADABLE_BODY", 200, None),
         ("UNREADABLE_BODY", 200, body("{}")[:-1]),
         ("UNREADABLE_BODY", 200, body("{}") + "] and more"),
+        ("UNREADABLE_BODY", 200, body("{}") + ',"end"'),
+        ("UNREADABLE_BODY", 200, body("{}") + ',0]'),
+        ("UNREADABLE_BODY", 200, ""),
         ("NO_BASE", 200, "[]"),
+        ("NO_BASE", 200, f"[{body('{}')}]"),
+        ("NO_BASE", 200, body("{}").replace('"USD"', '{"code": "USD"}')),
         ("NO_VALID_DATE", 200, body("{}", "2024-02-30")),
         ("NO_VALID_DATE", 200, body("{}", "2024-02-3 ")),
         ("NO_RATES", 200, body("[1]")),

@@ -13,10 +13,20 @@ FX_RATES = struct(
 
 QUOTATION = ("rate_date", "base_currency")
 
+_DOCUMENT = "base variant, date string, rates map<string, variant>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# The parser stops after the first value. Only a body that is exactly one value gives a list of one
+# when put in brackets, and a list of two with another value behind it.
+_IS_ONE_VALUE = "json_array_length('[' || body || ']') = 1 AND json_array_length('[' || body || ',0]') = 2"
+
+_LAST_OF_EACH_RATE = """filter(map_entries(document.rates), (rate, i) ->
+    NOT array_contains(slice(map_keys(document.rates), i + 2, size(document.rates)), rate.key))"""
+
 # Why a response is of no use; the first that applies is reported.
 PROBLEMS = {
     "REQUEST_FAILED": "status_code IS DISTINCT FROM 200",
-    "UNREADABLE_BODY": "document IS NULL",
+    "UNREADABLE_BODY": f"({_IS_ONE_VALUE}) IS NOT TRUE",
     "NO_BASE": "base_currency IS NULL",
     "NO_VALID_DATE": "rate_date IS NULL",
     "NO_RATES": "rates IS NULL",
@@ -25,21 +35,17 @@ PROBLEMS = {
 
 def read_responses(payloads: DataFrame) -> DataFrame:
     """Each response with its day, base currency and rates, or else with its ``problem``."""
-    # The parser stops after the first value. A sentinel behind the body shows that nothing follows.
-    framed = """try_parse_json('[' || body || ',"end"]')"""
-    document = "if(try_variant_get(framed, '$[1]', 'string') = 'end', variant_get(framed, '$[0]'), NULL)"
     members = named(
-        base_currency="try_variant_get(document, '$.base', 'string')",
-        rate_date=parsed_sql("try_variant_get(document, '$.date', 'string')", DAY),
-        rates="try_variant_get(document, '$.rates', 'map<string,variant>')",
+        base_currency="if(schema_of_variant(document.base) = 'STRING', string(document.base), NULL)",
+        rate_date=parsed_sql("document.date", DAY),
+        rates=f"map_from_entries({_LAST_OF_EACH_RATE})",
     )
     problem = first_match((holds, literal(name)) for name, holds in PROBLEMS.items())
     return (
-        payloads.selectExpr("*", f"{framed} AS framed")
-        .selectExpr("*", f"{document} AS document")
+        payloads.withColumn("document", F.from_json("body", _DOCUMENT, _STRICT_JSON))
         .selectExpr("*", *members)
         .selectExpr("*", f"{problem} AS problem")
-        .drop("framed", "document")
+        .drop("document")
     )
 
 

@@ -15,7 +15,7 @@ def store_sales(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct lines of all sales reports that were landed as rows."""
     files = open_books(spark, source).raw.read("store_report_files")
     lines = store_reports.lines_from_table(files, store_reports.SALES_PATTERN)
-    return store_reports.parse_reports(lines, known=store_reports.SALES).distinct()
+    return store_reports.parse_reports(lines, store_reports.SALES).distinct()
 
 
 def fx_rates(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,5 +1,6 @@
 -- Every response of the rate service, with the reason if it is of no use.
-SELECT *, document: if(json_valid(body), body, NULL), base_currency: (document ->> 'base'),
+SELECT *, document: if(json_valid(body), body, NULL),
+    base_currency: if(json_type(document, 'base') = 'VARCHAR', document ->> 'base', NULL),
     rate_date: try_cast(regexp_extract(document ->> 'date', '^\d{4}-\d\d-\d\d$') AS DATE),
     problem: CASE
         WHEN status_code <> 200 THEN 'REQUEST_FAILED'
