@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyarrow.parquet import read_metadata
 
 from tests.records import frame, message, user, values, write_tables
 from tillbook.models.users import users
@@ -65,6 +66,31 @@ def test_a_table_is_replaced_whole_and_its_neighbours_stay(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_named_table_follows_its_columns_and_a_foreign_one_is_left_alone(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE shared LOCATION '{tmp_path}'")
+    store_table(frame(spark, "n int, region string", [(1, "AMER")]), "table:shared", "ours", ["region"])
+    store_table(frame(spark, "note string, region string", [("new", "EMEA")]), "table:shared", "ours", ["region"])
+    assert values(spark.table("shared.ours")) == [("new", "EMEA")]
+    spark.range(3).write.saveAsTable("shared.theirs")
+    with pytest.raises(ValueError, match="not one of this library's"):
+        replace_table(spark.range(1), "table:shared", "theirs")
+    assert spark.table("shared.theirs").count() == 3
+
+
+def test_a_landed_table_has_its_own_fields_and_the_declared_ones(spark, tmp_path):
+    landed = spark.sql("SELECT struct(struct('u1' AS userId, array('a') AS badges) AS user) AS record")
+    landed.write.parquet(str(tmp_path / "raw_users.parquet"))
+    table = RawTables(spark, str(tmp_path)).read_named("raw_users")
+    assert values(table, "record.user.badges", "record.user.email") == [(["a"], None)]
+
+
+def test_write_settings_apply_to_the_librarys_own_writes_only(spark, tmp_path):
+    session = tune(spark.newSession())
+    replace_table(session.sql("SELECT now() AS t"), str(tmp_path), "t")
+    assert session.conf.get("spark.sql.parquet.outputTimestampType", None) is None
+    assert read_metadata(next(tmp_path.glob("t/*.parquet"))).schema.column(0).physical_type == "INT64"
+
+
 def test_a_half_written_table_is_refused(spark, tmp_path):
     failing = spark.range(8).where("assert_true(id < 7) IS NULL")
     with pytest.raises(Exception, match="is not true"):

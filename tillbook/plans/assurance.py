@@ -17,9 +17,9 @@ from tillbook.models.schemas import LEDGER, SUBSCRIPTIONS
 from tillbook.operators.reshape import union_all
 from tillbook.plans.concurrency import for_each
 from tillbook.plans.refresh import staged
+from tillbook.sources.catalog import files_of, publish, table_in
 from tillbook.sources.history import HistoryTable
 from tillbook.sources.schemas import DAY, DOUBLE, FLAG, INT, TEXT, TIME, list_of, struct
-from tillbook.sources.storage import child
 
 RUN_LABEL = "%Y%m%dT%H%M%S.%fZ"
 
@@ -102,7 +102,7 @@ CONTROLS = {
 def control_history(spark: SparkSession, target: str, control: str) -> HistoryTable:
     """A control's history table: ``run_timestamp``, then the control's columns."""
     schema = struct(struct(run_timestamp=TIME), CONTROLS[control].schema)
-    return HistoryTable(spark, child(target, control), schema, unit="run")
+    return HistoryTable(spark, files_of(spark, table_in(target, control)), schema, unit="run")
 
 
 def record_control_run(
@@ -117,6 +117,7 @@ def record_control_run(
         history.clear()
     stamped = exceptions.selectExpr(f"{instant_sql(run_time)} AS run_timestamp", "*")
     history.write(stamped, instant(run_time).strftime(RUN_LABEL))
+    publish(history.spark, table_in(target, control), history.schema)
 
 
 def run_assurance_controls(

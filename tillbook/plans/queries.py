@@ -92,7 +92,7 @@ def plan_catalog_flat(spark: SparkSession, source: Source, target: str | None =
 def flatten_nested_records(spark: SparkSession, source: Source) -> DataFrame:
     """The payment attempt log in plain columns, with short names for the service period."""
     period = "unpacked_value_transaction_items_subscriptionDetails_servicePeriod"
-    flat = flatten_nested(open_books(spark, source).raw.read("payment_attempts"))
+    flat = flatten_nested(open_books(spark, source).raw.read_as_landed("payment_attempts"))
     return flat.withColumnsRenamed(
         {f"{period}_startDate": "service_start", f"{period}_endDate": "service_end"}
     )

@@ -1,7 +1,9 @@
 """Spark settings for the jobs. They change how fast a result comes, never the result."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,13 +30,18 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM never compiles a longer method, and the event rules come close to this length.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The default timestamp encoding carries no statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# The default timestamp encoding carries no statistics, so time filters could skip nothing.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # A side's measured size can be trusted further than the estimate that Spark's default allows for.
 MEASURED_BROADCAST_LIMIT = "64m"
 
+_writes_lock = threading.Lock()
+_running_writes: Counter[SparkSession] = Counter()
+_undo_write_settings: dict[SparkSession, ExitStack] = {}
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -87,3 +94,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def own_write(spark: SparkSession) -> Iterator[None]:
+    """Apply the write settings while any of the library's writes runs in a session, and no longer.
+
+    Spark takes them from the session alone, and a job's writes run at the same time.
+    """
+    with _writes_lock:
+        if not _running_writes[spark]:
+            _undo_write_settings[spark] = ExitStack()
+            _undo_write_settings[spark].enter_context(session_settings(spark, not_chosen(spark, WRITE_SETTINGS)))
+        _running_writes[spark] += 1
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            _running_writes[spark] -= 1
+            if not _running_writes[spark]:
+                del _running_writes[spark]
+                _undo_write_settings.pop(spark).close()

@@ -9,15 +9,14 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.text import one_of
 from tillbook.session import broadcast_threshold
-from tillbook.sources.regional import MarketTable, union_regions
-from tillbook.sources.schemas import RAW_SCHEMAS
-from tillbook.sources.storage import child, size_on_disk
+from tillbook.sources.catalog import CATALOG_PREFIX
+from tillbook.sources.regional import REGIONS, MarketTable, RegionOf, union_regions
+from tillbook.sources.schemas import RAW_SCHEMAS, widened
+from tillbook.sources.storage import child, has_files, size_on_disk
 
 Location = str | Mapping[str, str]
 """A Parquet path or ``table:<catalog name>``; or one of these per region."""
 
-CATALOG_PREFIX = "table:"
-
 # A file source ignores files that are a week older than the newest it has seen. Late files must
 # still be loaded, so the limit is lifted. The byte limit cuts a backlog into batches.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(64 * 2**30)}
@@ -42,7 +41,7 @@ class RawTables:
         def open_table(location: str) -> DataFrame:
             if location.startswith(CATALOG_PREFIX):
                 return self.spark.read.table(location.removeprefix(CATALOG_PREFIX))
-            return self.spark.read.schema(schema or RAW_SCHEMAS[name]).parquet(location)
+            return self.spark.read.schema(schema or _declared(name)).parquet(location)
 
         return self._combine(name, open_table)
 
@@ -53,16 +52,32 @@ class RawTables:
             reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS)
             if location.startswith(CATALOG_PREFIX):
                 return reader.table(location.removeprefix(CATALOG_PREFIX))
-            return reader.schema(schema or RAW_SCHEMAS[name]).parquet(location)
+            return reader.schema(schema or _declared(name)).parquet(location)
 
         return self._combine(name, open_stream)
 
-    def read_named(self, table: str) -> DataFrame:
-        """A raw table, or one region of it under a name such as ``raw_core_emea_transactions``."""
-        if table in RAW_SCHEMAS:
-            return self.read(table)
+    def read_as_landed(self, name: str) -> DataFrame:
+        """Any table with every field that its files have, and with those declared for it, if any."""
+
+        def open_table(location: str) -> DataFrame:
+            if location.startswith(CATALOG_PREFIX):
+                return self.spark.read.table(location.removeprefix(CATALOG_PREFIX))
+            found = self.spark.read.option("mergeSchema", "true").parquet(location)
+            schema = widened(RAW_SCHEMAS.get(name, found.schema), found.schema)
+            return found if schema == found.schema else self.spark.read.schema(schema).parquet(location)
+
+        return self._combine(name, open_table)
+
+    def read_named(self, table: str) -> DataFrame | RegionOf:
+        """A table as it was landed.
+
+        Where none has a name such as ``raw_core_emea_vouchers``, that means one region of ``raw_vouchers``.
+        """
+        is_landed = table in self.locations or self.folder and has_files(self.spark, self._location(table))
+        if is_landed or not any(f"_{region.lower()}_" in table for region in REGIONS):
+            return self.read_as_landed(table)
         _, market, subject = MarketTable.parse(table)
-        return self.read(f"raw_{subject}").where(one_of("source_region", [market.upper()]))
+        return RegionOf(f"raw_{subject}", market.upper())
 
     def key_list(self, list_name: str) -> DataFrame:
         """The values on one of the lists that analysts supply."""
@@ -81,8 +96,6 @@ class RawTables:
         return F.broadcast(df) if size <= broadcast_threshold(self.spark) else df
 
     def _location(self, name: str) -> Location:
-        if name not in RAW_SCHEMAS:
-            raise ValueError(f"unknown raw table {name!r}; there are {', '.join(RAW_SCHEMAS)}")
         if name in self.locations:
             return self.locations[name]
         if self.folder is None:
@@ -99,3 +112,9 @@ class RawTables:
             return open_one(location)
         # A stream's checkpoint knows its sources by position, so their order must not vary.
         return union_regions({region: open_one(location[region]) for region in sorted(location)})
+
+
+def _declared(name: str) -> StructType:
+    if name not in RAW_SCHEMAS:
+        raise ValueError(f"unknown raw table {name!r}; there are {', '.join(RAW_SCHEMAS)}")
+    return RAW_SCHEMAS[name]

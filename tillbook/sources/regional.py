@@ -2,21 +2,31 @@
 
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.sql_text import first_set, literal, named
+from tillbook.functions.sql_text import first_match, first_set, literal, named
+from tillbook.functions.text import one_of
 from tillbook.operators.reshape import union_all
 
 log = logging.getLogger(__name__)
 
 REGIONS = ("AMER", "LATAM", "EMEA", "APAC")
 
-TableReader = Callable[[str], DataFrame]
-"""Opens a table by name, as ``spark.read.table`` does."""
+
+class RegionOf(NamedTuple):
+    """One region's rows in a table that holds those of several."""
+
+    table: str
+    region: str
+
+
+TableReader = Callable[[str], DataFrame | RegionOf]
+"""Opens a table by name, as ``spark.read.table`` does, or tells which other table holds its rows."""
 
 
 class MarketTable(NamedTuple):
@@ -63,26 +73,42 @@ def union_region_platforms(
     A platform without a table name is a placeholder and is skipped. A table that cannot be read
     fails the job, since leaving out a region would silently understate everything built on it.
     """
-    frames = []
+    tagged = []
     for region, platforms in sources.items():
         for platform, table in platforms.items():
             if table:
-                tags = named(region=literal(region.upper()), platform=literal(platform.upper()))
-                frames.append(lift_entity(read(table), entity, *tags))
+                tagged.append((table, {"region": region.upper(), "platform": platform.upper()}))
             else:
                 log.info("%s has no table yet for %s, platform %s", entity, region, platform)
-    return union_all(frames)
+    return union_all(lift_entity(messages, entity, "_tags.*") for messages in _with_tags(tagged, read))
 
 
 def union_markets(tables: Sequence[str], entity: str, read: TableReader, tenant: str) -> DataFrame:
-    """An entity with its message headers from a list of market tables.
+    """An entity with its message's key and headers from a list of market tables.
 
     Every row is booked to ``tenant``. A row without a market takes the one in its table's name.
     """
+    tagged = [(table, {"market": MarketTable.parse(table).market}) for table in tables]
+    envelope = named(tenant=literal(tenant), market=first_set("market", "_tags.market"))
+    return union_all(
+        lift_entity(messages, entity, "message_key", *envelope, "kafka_headers.*")
+        for messages in _with_tags(tagged, read)
+    )
 
-    def with_headers(table: str) -> DataFrame:
-        market = first_set("market", literal(MarketTable.parse(table).market))
-        envelope = named(tenant=literal(tenant), market=market)
-        return lift_entity(read(table), entity, *envelope, "kafka_headers.*")
 
-    return union_all(map(with_headers, tables))
+def _with_tags(tables: Sequence[tuple[str, Mapping[str, str]]], read: TableReader) -> Iterator[DataFrame]:
+    """The tables' rows with their tags in a struct ``_tags``. Regions that share a table share one scan."""
+    shared = defaultdict(lambda: defaultdict(list))
+    for table, tags in tables:
+        struct = f"struct({', '.join(named(**{name: literal(value) for name, value in tags.items()}))})"
+        source = read(table)
+        if isinstance(source, RegionOf):
+            shared[source.table][source.region].append(struct)
+        else:
+            yield source.selectExpr("*", f"{struct} AS _tags")
+    for table, regions in shared.items():
+        tags_of_row = first_match(
+            (f"source_region = {literal(region)}", f"array({', '.join(structs)})")
+            for region, structs in regions.items()
+        )
+        yield read(table).where(one_of("source_region", regions)).selectExpr("*", f"explode({tags_of_row}) AS _tags")

@@ -38,6 +38,20 @@ def list_of(**fields: DataType) -> ArrayType:
     return ArrayType(struct(**fields))
 
 
+def widened(declared: DataType, found: DataType) -> DataType:
+    """A declared type with the further fields of another added, at any depth."""
+    if isinstance(declared, ArrayType) and isinstance(found, ArrayType):
+        return ArrayType(widened(declared.elementType, found.elementType))
+    if not (isinstance(declared, StructType) and isinstance(found, StructType)):
+        return declared
+    further = {field.name.lower(): field for field in found}
+    shared = [
+        StructField(field.name, widened(field.dataType, further.pop(field.name.lower(), field).dataType))
+        for field in declared
+    ]
+    return StructType([*shared, *further.values()])
+
+
 AMOUNT = struct(
     currencyCode=TEXT,
     simpleAmount=struct(minorAmount=LONG, taxationCountryCode=TEXT),
@@ -182,6 +196,9 @@ REGIONAL_MESSAGE = struct(
 
 RAW_SCHEMAS = {
     "raw_transactions": struct(REGIONAL_MESSAGE, record=struct(transaction=TRANSACTION)),
+    "raw_catchup_transactions": struct(
+        REGIONAL_MESSAGE, broker_offset=LONG, record=struct(transaction=TRANSACTION)
+    ),
     "raw_subscriptions": struct(REGIONAL_MESSAGE, record=struct(subscription=SUBSCRIPTION)),
     "raw_users": struct(REGIONAL_MESSAGE, record=struct(user=USER)),
     "raw_payment_methods": struct(

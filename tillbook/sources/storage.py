@@ -3,13 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.functions.sql_text import quoted
-from tillbook.session import is_local
+from tillbook.session import is_local, own_write
+from tillbook.sources.catalog import catalog_name, files_of, publish, table_in
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
@@ -21,26 +22,32 @@ def child(folder: str, *names: str) -> str:
 
 
 def replace_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Store the rows as the table ``name`` in a folder, in place of that table's earlier content.
+    """Store the rows as the table ``name`` in a folder or database, in place of its earlier content.
 
     Nothing else in the folder is touched. The table is marked complete only once all of it is
     written, and writing again after a stop starts from nothing, so rows are never doubled.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .partitionBy(*partition_by)
-        .parquet(child(folder, name))
-    )
+    spark, table = df.sparkSession, table_in(folder, name)
+    with own_write(spark):
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .partitionBy(*partition_by)
+            .parquet(files_of(spark, table))
+        )
+    publish(spark, table, df.schema, partition_by)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """A table stored by :func:`replace_table`. One that was left half written is refused."""
-    path = child(folder, name)
+    table = table_in(folder, name)
+    path = files_of(spark, table)
     if not has_files(spark, child(path, SUCCESS_MARKER)):
         raise FileNotFoundError(f"{path} is missing or incomplete; run the job that builds it")
-    rows = spark.read.schema(schema).parquet(path)
+    if published := catalog_name(table):
+        spark.catalog.refreshTable(published)
+    rows = spark.table(published) if published else spark.read.schema(schema).parquet(path)
     # Spark moves partition columns to the end.
     return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
@@ -51,12 +58,40 @@ def store_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[st
     return read_table(df.sparkSession, folder, name, df.schema)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short text the content of a file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of :func:`write_note`; empty if there is no such file."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def has_files(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path, which may hold wildcards."""
     file_system, location = hadoop_path(spark, pattern)
     return bool(file_system.globStatus(location))
 
 
+def has_data_file(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds a Parquet file. The listing stops at the first."""
+    file_system, location = hadoop_path(spark, folder)
+    if not file_system.exists(location):
+        return False
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if entries.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
 def size_on_disk(spark: SparkSession, path: str) -> int:
     """The number of bytes in a file, or in all files below a folder."""
     file_system, location = hadoop_path(spark, path)

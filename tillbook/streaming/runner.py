@@ -1,11 +1,12 @@
 """Starting a stream, either to catch up and stop or to keep running."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillbook.session import is_local, not_chosen, session_settings
+from tillbook.session import is_local, not_chosen, own_write, session_settings
 
 STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -22,6 +23,9 @@ STATE_SETTINGS = {
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A stream copies its session's settings as it starts, so streams start one at a time.
+_starting = threading.Lock()
+
 
 def run(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None
@@ -35,7 +39,7 @@ def run(
     if is_local(spark):
         # Each partition has a state store of its own, and one machine has no use for 200.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, not_chosen(spark, settings)):
+    with _starting, own_write(spark), session_settings(spark, not_chosen(spark, settings)):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     if not every:
         try:
