@@ -8,5 +8,4 @@ FROM transaction_messages AS payment
 LEFT JOIN subscriptions_model ON global_subscription_id = t.source.reference
 LEFT JOIN payment_methods_model ON payment_method_id = t.paymentMethodId
 LEFT JOIN users_model AS payer ON payer.user_id = t.userId
-WHERE t.id IS NOT NULL
 GROUP BY ALL

@@ -1,6 +1,7 @@
 """The finance models of one set of raw tables, wired together."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import cached_property
 from os import PathLike
 from typing import NamedTuple
@@ -8,31 +9,36 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.functions.times import utc_month
 from tillbook.models import schemas
 from tillbook.models.catalog import plan_catalog
-from tillbook.models.events import EVENT_COLUMNS, delivered_events, drop_redelivered
-from tillbook.models.ledger import refund_totals, transaction_ledger
+from tillbook.models.events import EVENT_COLUMNS, delivered_events, delivered_legacy_events, drop_redelivered
+from tillbook.models.ledger import refund_totals, transaction_extract, transaction_ledger
 from tillbook.models.payment_methods import payment_methods
 from tillbook.models.status import latest_charge, subscription_status
-from tillbook.models.subscriptions import subscription_records, subscriptions
-from tillbook.models.users import flag_test_users, users
+from tillbook.models.subscriptions import delivered_subscriptions, subscription_records, subscriptions
+from tillbook.models.users import delivered_users, flag_test_users, users
 from tillbook.session import tune
 from tillbook.settings import DEFAULTS, Settings
+from tillbook.sources.catalog import files_of, table_in
 from tillbook.sources.raw import RawTables
-from tillbook.sources.schemas import LEAN_TRANSACTIONS
-from tillbook.sources.storage import read_table, store_table
+from tillbook.sources.schemas import DAY, LEAN_TRANSACTIONS, struct
+from tillbook.sources.storage import read_note, read_table, store_table
 
 CATALOG_TABLES = ("raw_price_plans", "raw_products", "raw_campaigns")
 
 
+# Names the models of the last refresh once all are stored, and is empty while a refresh is under way.
+REFRESH_NOTE = "_refreshed"
+
+INVOICE_MONTH = "invoice_month"
+
+
 class ModelTable(NamedTuple):
     """How a model is stored."""
 
     name: str
     schema: StructType
-    partition_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
-    """Order within each file, so that filters on these columns skip most row groups."""
 
 
 MODEL_TABLES = {
@@ -40,7 +46,7 @@ MODEL_TABLES = {
     "users": ModelTable("users_model", schemas.USERS),
     "payment_methods": ModelTable("payment_methods_model", schemas.PAYMENT_METHODS),
     "subscriptions": ModelTable("subscriptions_model", schemas.SUBSCRIPTIONS),
-    "ledger": ModelTable("transaction_ledger", schemas.LEDGER, ("region",), ("event_type", "created")),
+    "ledger": ModelTable("transaction_ledger", struct(schemas.LEDGER, **{INVOICE_MONTH: DAY})),
 }
 
 
@@ -51,7 +57,7 @@ class Books:
     then it is read back, and whatever builds on it uses the stored table. A single query is best
     run on derived models, which read only what it needs. Many queries are best run on stored ones.
 
-    Removing redelivered messages takes a shuffle of all events. A query that copies cannot affect,
+    Removing redelivered messages takes a shuffle of a whole table. A query that copies cannot affect,
     or that keeps few lines and can drop their copies at the end, uses the ``_with_copies`` models.
     """
 
@@ -60,34 +66,56 @@ class Books:
         raw: RawTables,
         settings: Settings = DEFAULTS,
         stored: Mapping[str, DataFrame] | None = None,
+        stored_at: str | None = None,
     ):
         self.spark = raw.spark
         self.raw = raw
         self.settings = settings
         self.stored = dict(stored or {})
+        self.stored_at = stored_at
         # A stored table takes the place of the cached property that would derive it.
         vars(self).update(self.stored)
-
-    def store(self, model: str, folder: str) -> DataFrame:
-        """Replace a model's table in a folder, and return it as read back."""
-        table = MODEL_TABLES[model]
-        rows = getattr(self, model)
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        return store_table(rows, folder, table.name, table.partition_by)
+        if "ledger" in self.stored:
+            self.ledger = self.ledger.drop(INVOICE_MONTH)
+
+    def store(self, model: str, target: str) -> DataFrame:
+        """Replace a model's table in a folder or database, and return it as read back.
+
+        The ledger has a partition for each month in which invoices start. Its other times keep close
+        to that one, and files are sorted, so filters on those, on region and on type skip row groups.
+        """
+        name, rows = MODEL_TABLES[model].name, getattr(self, model)
+        if model != "ledger":
+            return store_table(rows, target, name)
+        by_month = (
+            rows.withColumn(INVOICE_MONTH, utc_month("invoice_start"))
+            .hint("rebalance", INVOICE_MONTH)
+            .sortWithinPartitions(INVOICE_MONTH, "region", "event_type", "occurred")
+        )
+        return store_table(by_month, target, name, [INVOICE_MONTH])
 
     def using(self, **stored: DataFrame) -> "Books":
         """These books with the given tables in place of derived models."""
         return Books(self.raw, self.settings, self.stored | stored)
 
-    def stored_in(self, folder: str) -> "Books":
-        """These books on the five tables that an earlier refresh stored in a folder."""
-        return self.using(
-            **{
-                model: read_table(self.spark, folder, table.name, table.schema)
-                for model, table in MODEL_TABLES.items()
-            }
-        )
+    def stored_in(self, target: str) -> "Books":
+        """These books on the tables of the last refresh. One that was stopped on the way is refused."""
+        models = read_note(self.spark, refresh_note(self.spark, target)).split()
+        if not models:
+            raise FileNotFoundError(f"the models in {target} are missing or incomplete; refresh them")
+        stored = {model: read_table(self.spark, target, *MODEL_TABLES[model]) for model in models}
+        return Books(self.raw, self.settings, stored, target)
+
+    def reopened(self) -> "Books":
+        """These books on their tables as they are now. A model sees only the files it was opened with."""
+        return self.stored_in(self.stored_at) if self.stored_at else self.using()
+
+    def invoiced(self, first_day: date, last_day: date = date.max) -> "Books":
+        """Books that need hold only the invoices starting on these days, so other stored months go unread."""
+        if "ledger" not in self.stored or INVOICE_MONTH not in self.stored["ledger"].columns:
+            return self
+        months = f"{INVOICE_MONTH} BETWEEN DATE '{first_day:%Y-%m}-01' AND DATE '{last_day:%Y-%m}-01'"
+        return self.using(ledger=self.stored["ledger"].where(months))
 
     @cached_property
     def plans(self) -> DataFrame:
@@ -98,9 +126,14 @@ class Books:
     def users(self) -> DataFrame:
         return users(self.raw.read("raw_users"))
 
+    @cached_property
+    def users_with_copies(self) -> DataFrame:
+        """The users, possibly with redelivered copies."""
+        return self.users if "users" in self.stored else delivered_users(self.raw.read("raw_users"))
+
     @cached_property
     def testers(self) -> DataFrame:
-        return flag_test_users(self.users, self.settings.test_marker)
+        return flag_test_users(self.users_with_copies, self.settings.test_marker).distinct()
 
     @cached_property
     def payment_methods(self) -> DataFrame:
@@ -114,6 +147,13 @@ class Books:
     def subscriptions(self) -> DataFrame:
         return subscriptions(self.subscription_records, self.plans, self.users)
 
+    @cached_property
+    def subscriptions_with_copies(self) -> DataFrame:
+        """The subscriptions, possibly with redelivered copies."""
+        if "subscriptions" in self.stored:
+            return self.subscriptions
+        return subscriptions(delivered_subscriptions(self.raw.read("raw_subscriptions")), self.plans, self.users)
+
     @cached_property
     def events_with_copies(self) -> DataFrame:
         """The events, possibly with redelivered copies."""
@@ -136,6 +176,12 @@ class Books:
     def ledger(self) -> DataFrame:
         return self.ledger_of(self.events)
 
+    @cached_property
+    def extract(self) -> DataFrame:
+        """The older form of the ledger."""
+        legacy_events = delivered_legacy_events(self.raw.read("raw_transactions"))
+        return transaction_extract(legacy_events, self.subscriptions, self.payment_methods)
+
     @cached_property
     def refunds(self) -> DataFrame:
         return refund_totals(self.ledger)
@@ -154,6 +200,11 @@ class Books:
         return transaction_ledger(events, self.subscriptions, self.payment_methods, launches)
 
 
+def refresh_note(spark: SparkSession, target: str) -> str:
+    """The path of the note that tells whether the models in a folder or database belong together."""
+    return files_of(spark, table_in(target, REFRESH_NOTE))
+
+
 Source = str | PathLike | Books
 """What a query runs on: a folder of raw tables with the default settings, or books of your own."""
 

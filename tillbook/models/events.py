@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.sql_text import first_set, named
 from tillbook.functions.text import names
@@ -55,6 +56,12 @@ def nested_field(path: str) -> str:
     return _TRANSITION_FIELDS.get(path) or flat_field(path)
 
 
+def transaction_records(raw_transactions: DataFrame, *envelope: str) -> DataFrame:
+    """The fields of every transaction that is not deleted. One without an id goes by its message's key."""
+    records = lift_entity(raw_transactions, "transaction", "message_key", *envelope)
+    return records.withColumn("id", F.coalesce("id", "message_key"))
+
+
 def transitions(raw_transactions: DataFrame) -> DataFrame:
     """A payment's own fields, flat, beside each ``transition``; one empty one if it has none.
 
@@ -62,9 +69,7 @@ def transitions(raw_transactions: DataFrame) -> DataFrame:
     """
     envelope = ("region", "x_tenant", "x_user_home_market")
     own_fields = (f"{value} AS {flat_field(path)}" for path, value in _PAYMENT_FIELDS.items())
-    messages = lift_entity(
-        raw_transactions, "transaction", "source_region AS region", "kafka_headers.*", key="id"
-    )
+    messages = transaction_records(raw_transactions, "source_region AS region", "kafka_headers.*")
     return messages.selectExpr(*envelope, *own_fields, "stateTransitions").selectExpr(
         "*", "posexplode_outer(stateTransitions) AS (position, transition)"
     )
@@ -130,6 +135,7 @@ def payment_events_flat(flat: DataFrame) -> DataFrame:
     rules = current_rules(flat_field)
     present = set(flat.columns)
     if "x_tenant" in present:
+        flat = flat.withColumn("id", F.coalesce("id", "message_key"))
         rules["tenant"] = first_set("x_tenant", "tenant")
         rules["home_region"] = first_set("x_user_home_market", "market")
     wanted = ("transaction_id", *FLAT_EVENT_COLUMNS, "region", "platform")
@@ -145,7 +151,7 @@ def payments(raw_transactions: DataFrame) -> DataFrame:
         source_reference="source.reference",
         payment_method_id="paymentMethodId",
     )
-    delivered = lift_entity(raw_transactions, "transaction", "source_region", key="id")
+    delivered = transaction_records(raw_transactions, "source_region")
     return drop_copies(
         delivered.selectExpr("realm", "created", *references), ("created", "transaction_id", "realm")
     )

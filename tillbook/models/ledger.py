@@ -64,7 +64,7 @@ def transaction_ledger(
     # The narrow lookup comes first, so the subscription's many columns are in no shuffle of events.
     methods = payment_methods.selectExpr("payment_method_id", *FROM_PAYMENT_METHOD)
     lines = lookup(events, methods, "payment_method_id")
-    sold = subscriptions.selectExpr(*FROM_SUBSCRIPTION)
+    sold = subscriptions.selectExpr(*FROM_SUBSCRIPTION, "status AS subscription_status")
     lines = lookup(lines, sold, "source_reference", "global_subscription_id")
 
     periods = [f"payment_period = {literal(period)}" for period in PERIOD_LENGTHS]
@@ -108,14 +108,20 @@ def transaction_extract(
 
 
 def refund_totals(ledger: DataFrame) -> DataFrame:
-    """Per payment, the money returned through refunds and chargebacks, as a negative number."""
+    """Per payment, the money returned through refunds and chargebacks, as a negative number.
+
+    Events give it in minor units, the older ledger in major units, and the ledger in both.
+    """
+    totals = {
+        "billed_minor": F.zeroifnull(F.sum("billed_minor")).alias("refunded_minor"),
+        "billed_amount": exact_sum("billed_amount").alias("total_refunded"),
+    }
     return (
         ledger.where(one_of("event_type", REVERSAL_TYPES))
         .groupBy("original_transaction_id")
         .agg(
             F.count("*").alias("reversal_count"),
-            F.zeroifnull(F.sum("billed_minor")).alias("refunded_minor"),
-            exact_sum("billed_amount").alias("total_refunded"),
+            *(total for amount, total in totals.items() if amount in ledger.columns),
         )
     )
 
@@ -125,8 +131,6 @@ def with_refunds(lines: DataFrame, refunds: DataFrame) -> DataFrame:
 
     ``refunded_transaction_id`` is null on lines whose payment has no refund or chargeback.
     """
-    totals = refunds.selectExpr(
-        "original_transaction_id AS refunded_transaction_id", "refunded_minor", "total_refunded"
-    )
-    refunded = lookup(lines, totals, "event_id", "refunded_transaction_id")
-    return refunded.fillna(0, ["refunded_minor", "total_refunded"])
+    amounts = [name for name in ("refunded_minor", "total_refunded") if name in refunds.columns]
+    totals = refunds.selectExpr("original_transaction_id AS refunded_transaction_id", *amounts)
+    return lookup(lines, totals, "event_id", "refunded_transaction_id").fillna(0, amounts)

@@ -6,7 +6,7 @@ go to a new place in the cluster's shared folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.models import catalog, events, ledger
+from tillbook.models import catalog, events
 from tillbook.models.books import Source, open_books
 from tillbook.models.schemas import LEDGER_CORE, SUBSCRIPTION_CORE
 from tillbook.models.subscriptions import FLAT_SUBSCRIPTION_COLUMNS
@@ -74,9 +74,7 @@ def payment_events_wide(spark: SparkSession, source: Source) -> DataFrame:
 
 def transaction_extract(spark: SparkSession, source: Source) -> DataFrame:
     """The older form of the ledger, at each region's time grain."""
-    books = open_books(spark, source)
-    legacy_events = events.delivered_legacy_events(books.raw.read("raw_transactions"))
-    return ledger.transaction_extract(legacy_events, books.subscriptions, books.payment_methods)
+    return open_books(spark, source).extract
 
 
 def latest_charge(spark: SparkSession, source: Source) -> DataFrame:

@@ -101,7 +101,7 @@ LEDGER = struct(
     ACCOUNTING,
     origin=TEXT, purchase_territory=TEXT, start_date=TIME, direct_affiliate_start_date=TIME,
     instalment_type=TEXT, bundle=FLAG, retention_offer=FLAG, campaign_type=TEXT,
-    plan_instalments=INT,
+    plan_instalments=INT, subscription_status=TEXT, termination_date=TIME,
     # With these the ledger holds every column of the payment events, and can stand in for them.
     x_tenant=TEXT, x_user_home_market=TEXT, next_retry=TIME, refund_source=TEXT,
     tax_description=TEXT, number_of_installments=INT, legacy_exporting_source=TEXT,

@@ -1,3 +1,3 @@
 -- One typed, signed event per transition.
 -- uses: valued_steps
-SELECT * EXCLUDE (message_key) FROM valued_steps WHERE transaction_id IS NOT NULL
+SELECT * EXCLUDE (message_key) FROM valued_steps

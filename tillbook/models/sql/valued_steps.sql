@@ -1,4 +1,4 @@
--- Every transition typed and valued by today's rules, also those of payments without an id.
+-- Every transition typed and valued by today's rules.
 -- uses: payment_steps
 WITH candidates AS (
     SELECT *, [

@@ -42,8 +42,8 @@ FLAT_SUBSCRIPTION_COLUMNS = names("""
 """)
 
 
-def subscription_records(raw_subscriptions: DataFrame) -> DataFrame:
-    """One flat row per subscription with every raw field unchanged, named by its path.
+def delivered_subscriptions(raw_subscriptions: DataFrame) -> DataFrame:
+    """One flat row per message with every raw field unchanged, named by its path.
 
     ``has_direct_details`` tells whether the record has a direct-sales part at all, filled or not.
     """
@@ -56,10 +56,14 @@ def subscription_records(raw_subscriptions: DataFrame) -> DataFrame:
     return (
         lift_entity(raw_subscriptions, "subscription", *envelope, key="globalSubscriptionId")
         .selectExpr("tenant", *fields)
-        .dropDuplicates(["global_subscription_id"])
     )
 
 
+def subscription_records(raw_subscriptions: DataFrame) -> DataFrame:
+    """The :func:`delivered_subscriptions`, each once. No filter passes this step."""
+    return delivered_subscriptions(raw_subscriptions).dropDuplicates(["global_subscription_id"])
+
+
 def subscriptions(records: DataFrame, catalog: DataFrame, users: DataFrame) -> DataFrame:
     """Each of the subscription records with its plan, its user and its sales channel.
 

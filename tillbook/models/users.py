@@ -11,16 +11,20 @@ from tillbook.sources.regional import lift_entity
 from tillbook.sources.schemas import USER
 
 
-def users(raw_users: DataFrame) -> DataFrame:
-    """One row per user that has not been deleted, however often its message was delivered."""
+def delivered_users(raw_users: DataFrame) -> DataFrame:
+    """One row per message about a user that has not been deleted. Filters on it reach the scan."""
     return (
         lift_entity(raw_users, "user", "source_region", "tenant", key="userId")
         .selectExpr("tenant", *named(region="source_region", **snake_case_fields(USER)))
-        .dropDuplicates(["user_id"])
         .selectExpr(*USERS.names)
     )
 
 
+def users(raw_users: DataFrame) -> DataFrame:
+    """One row per user that has not been deleted, however often its message was delivered."""
+    return delivered_users(raw_users).dropDuplicates(["user_id"])
+
+
 def flag_test_users(users: DataFrame, marker: str) -> DataFrame:
     """The users who carry the test flag or have the testers' marker in their e-mail address."""
     return users.where(mentions("email", marker) | F.col("test_user")).drop("tenant")

@@ -7,24 +7,28 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillbook.functions.sql_text import literal, named
-from tillbook.models.books import MODEL_TABLES, Books
+from tillbook.models.books import MODEL_TABLES, Books, refresh_note
 from tillbook.operators.reshape import union_all
 from tillbook.plans.concurrency import for_each
-from tillbook.sources.storage import scratch_folder
+from tillbook.sources.storage import scratch_folder, write_note
 
 # The models of one step build on the stored tables of the steps before it.
 BUILD_ORDER = (("plans", "users", "payment_methods"), ("subscriptions",), ("ledger",))
 
 
-def refresh_models(books: Books, target: str) -> Books:
-    """Replace the five tables in ``target`` from the raw tables, and return the books on them.
+def refresh_models(books: Books, target: str, with_ledger: bool = True) -> Books:
+    """Replace the five tables in a folder or database from the raw tables, and return the books on them.
 
-    Every raw table is read once. After a stop, run the refresh again.
+    Every raw table is read once. Until all tables are stored, readers refuse them all, so old and new
+    ones are never mixed; after a stop, run the refresh again. A stream of payments needs no ledger.
     """
+    note = refresh_note(books.spark, target)
+    write_note(books.spark, note, "")
     books = Books(books.raw, books.settings)
-    for models in BUILD_ORDER:
-        books = books.using(**for_each(books.spark, models, partial(books.store, folder=target)))
-    return books
+    for models in BUILD_ORDER if with_ledger else BUILD_ORDER[:-1]:
+        books = books.using(**for_each(books.spark, models, partial(books.store, target=target)))
+    write_note(books.spark, note, " ".join(books.stored))
+    return Books(books.raw, books.settings, books.stored, target)
 
 
 @contextmanager
@@ -42,7 +46,7 @@ def describe_models(books: Books) -> DataFrame:
     """For each of the five tables, the number of rows, of distinct leading ids and of users."""
 
     def counts(model: str) -> DataFrame:
-        name, schema = MODEL_TABLES[model][:2]
+        name, schema = MODEL_TABLES[model]
         users = "count(DISTINCT user_id)" if "user_id" in schema.names else "CAST(NULL AS BIGINT)"
         return getattr(books, model).selectExpr(
             *named(
