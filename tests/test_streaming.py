@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import assert_same_rows
 from tests.hostile_tables import hostile_rows
 from tests.records import (
-    amount, at, attempt, books_of, frame, message, method, paid, payment, refund, step, values,
-    write_tables,
+    amount, at, attempt, books_of, frame, message, method, paid, payment, refund, step, subscription,
+    values, write_tables,
 )
 from tillbook.controls.queries import duplicate_charges
 from tillbook.feeds.fx import daily_quotations
+from tillbook.plans.refresh import refresh_models
 from tillbook.sources.history import HistoryTable
 from tillbook.sources.raw import RawTables
 from tillbook.sources.schemas import INT, TEXT, struct
@@ -76,6 +77,18 @@ def test_reports_load_once_across_runs_and_header_changes(spark, landing, target
     assert values(table.where("Promo_Code IS NULL").drop("Promo_Code")) == first
 
 
+def test_inferred_types_do_not_depend_on_how_files_are_split_over_runs(spark, landing, tmp_path):
+    def run(name: str) -> list[tuple]:
+        target = str(tmp_path / name)
+        reports.ingest_reports(spark, str(landing), "*.csv", target, f"{target}-checkpoint")
+        return values(read_evolving(spark, target).drop("load_timestamp"))
+
+    (landing / "1.csv").write_text("Ref,Price,Fee\na,10,\n")
+    run("in two runs")
+    (landing / "2.csv").write_text("Ref,Price,Fee\nb,9.99,0.5\nb,4.99,0.5\n")
+    assert run("in two runs") == run("in one") == [("a", 10.0, None), ("b", 4.99, 0.5), ("b", 9.99, 0.5)]
+
+
 def test_the_staged_load_sees_corrections_and_survives_a_stop(spark, landing, target, checkpoint):
     def run(text: str) -> None:
         (landing / "earnings_1.csv").write_text(text)
@@ -204,6 +217,38 @@ def test_a_finding_is_opened_updated_and_withdrawn(spark, landing, target, check
         query.stop()
 
 
+def test_a_late_payment_reads_only_its_own_day(spark, landing, target, checkpoint):
+    days = [payment(day, paid(), created=day) for day in ("2024-02-01", "2024-02-02", "2024-08-01")]
+    books = books_of(spark, landing, raw_transactions=days)
+    track_duplicate_charges(books, target, checkpoint)
+    # These files are spoilt on purpose: reading either would fail the batch.
+    _, *later_days = sorted(Path(target).glob("journal/days/*/*.parquet"))
+    for file in later_days:
+        file.write_text("spoilt")
+    write_tables(landing, raw_transactions=[payment("late", paid(), created="2024-02-01")])
+    track_duplicate_charges(books, target, checkpoint)
+    assert len(later_days) == 2 and values(open_duplicate_charges(spark, target), "charge_count") == [2]
+
+
+@pytest.mark.parametrize("models", ["derived", "stored"])
+def test_a_subscription_that_lands_in_mid_stream_prices_its_payments(spark, landing, target, checkpoint, models):
+    def refreshed():
+        books = books_of(spark, landing)
+        return refresh_models(books, f"{target}-models", with_ledger=False) if models == "stored" else books
+
+    query = append_ledger(refreshed(), target, checkpoint, every="100 milliseconds")
+    try:
+        write_tables(landing, raw_transactions=[payment("first", paid())])
+        query.processAllAvailable()
+        write_tables(landing, raw_subscriptions=[subscription("new")])
+        refreshed()
+        write_tables(landing, raw_transactions=[payment("second", paid(), of="new")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(appended_ledger(spark, target), "billed_amount") == [9.99, 9.99]
+
+
 def test_failure_counts_take_late_rows_and_no_batch_twice(spark, landing, target, checkpoint):
     def run(*rows: dict) -> None:
         write_tables(landing, payment_attempts=rows)

@@ -4,7 +4,9 @@ Each batch adds its charges and reversals to a narrow journal. The groups that i
 judged again by the batch control's own rules, so the findings always equal a full run of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,15 +19,18 @@ from tillbook.controls.duplicates import (
 from tillbook.functions.text import one_of
 from tillbook.functions.times import WaveCutoff
 from tillbook.models.books import Books
+from tillbook.models.events import EVENT_KEY
 from tillbook.models.ledger import refund_totals
 from tillbook.models.terms import REVERSAL_TYPES
 from tillbook.operators.joins import keep_listed
 from tillbook.operators.listing import members_of
+from tillbook.operators.ranking import drop_copies
 from tillbook.operators.reshape import at_day_grain
-from tillbook.sources.schemas import DAY, DOUBLE, LONG, TEXT, struct
-from tillbook.sources.storage import child
+from tillbook.sources.history import empty_table
+from tillbook.sources.schemas import DAY, DOUBLE, INT, LONG, TEXT, struct
+from tillbook.sources.storage import child, has_files, pin
 from tillbook.streaming.ledger import follow_ledger
-from tillbook.streaming.sinks import UpsertTable, append_batch, batch_table
+from tillbook.streaming.sinks import UpsertTable
 
 GROUP = struct(
     region=TEXT, user_id=TEXT, source_type=TEXT, created_day=DAY, service_start_day=DAY,
@@ -35,27 +40,71 @@ GROUP_TOTALS = struct(
     GROUP, charge_count=LONG, charged_minor=LONG, refunds_count=LONG, refunded_minor=LONG
 )
 JOURNAL = struct(
-    GROUP, event_type=TEXT, event_id=TEXT, original_transaction_id=TEXT, billed_minor=LONG,
-    billed_amount=DOUBLE, kind=TEXT,
+    GROUP, transaction_id=TEXT, transition_index=INT, event_type=TEXT, event_id=TEXT,
+    original_transaction_id=TEXT, billed_minor=LONG, billed_amount=DOUBLE, kind=TEXT,
 )
 
-# The partitions of the journal. A charge normally has its payment's id, so its refunds arrive with
-# it. The rare charge under another id is "linked": a payment in any later batch may refund it.
+# The kinds of entry. A charge normally has its payment's id, so its refunds arrive with it and share
+# its day. The rare charge under another id is "linked": a payment of any day may refund it.
 CHARGE, LINKED, REVERSAL = "charge", "linked", "reversal"
 
 
+@dataclass(frozen=True)
+class Journal:
+    """Charges and reversals, filed by the day their payment was created, with the linked charges apart too.
+
+    Entries are only ever added. A batch that is repeated after a stop adds its own again, and they
+    are read once.
+    """
+
+    spark: SparkSession
+    folder: str
+    days_per_folder: int
+
+    def add(self, entries: DataFrame) -> None:
+        filed = entries.withColumn("period", self._period()).hint("rebalance", "period")
+        filed.write.mode("append").partitionBy("period").parquet(child(self.folder, "days"))
+        linked = _of_kind(entries, LINKED)
+        if not linked.isEmpty():
+            linked.hint("rebalance").write.mode("append").parquet(child(self.folder, "linked"))
+
+    def on_days_of(self, groups: DataFrame) -> DataFrame:
+        """The entries filed with the days of some groups. No other folder is listed or opened."""
+        periods = groups.select(self._period()).distinct().collect()
+        return self._read(*(child(self.folder, "days", f"period={period}") for (period,) in periods))
+
+    def linked_charges(self) -> DataFrame | None:
+        folder = child(self.folder, "linked")
+        return self._read(folder) if has_files(self.spark, folder) else None
+
+    def reversals_of(self, payments: DataFrame) -> DataFrame:
+        reversals = _of_kind(self._read(child(self.folder, "days")), REVERSAL)
+        return keep_listed(reversals, payments, "original_transaction_id")
+
+    def _period(self) -> Column:
+        return F.expr(f"coalesce(unix_date(created_day) DIV {self.days_per_folder}, 0)")
+
+    def _read(self, *folders: str) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, JOURNAL)
+        return self.spark.read.schema(JOURNAL).parquet(*folders, recursiveFileLookup=True)
+
+
 def track_duplicate_charges(
-    books: Books, target: str, checkpoint: str, every: str | None = None
+    books: Books, target: str, checkpoint: str, every: str | None = None, days_per_folder: int = 1
 ) -> StreamingQuery:
-    """Insert, update and withdraw the findings in ``target`` as unseen transactions arrive."""
+    """Insert, update and withdraw the findings in ``target`` as unseen transactions arrive.
+
+    Where a day's payments are few, more ``days_per_folder`` spare the journal many small files. The
+    number must stay the same for a target.
+    """
 
     def update(lines: DataFrame, batch_id: int) -> None:
-        journal = batch_table(lines.sparkSession, child(target, "journal"), JOURNAL)
-        entries = _journal_entries(lines, books.settings.charges_checked_since)
-        label = append_batch(journal, entries, batch_id, partition_by=["kind"])
-        groups = _touched_groups(journal.read([label]), journal.read())
+        journal = Journal(lines.sparkSession, child(target, "journal"), days_per_folder)
+        entries = pin(_journal_entries(lines, books.settings.charges_checked_since))
+        journal.add(entries)
         # Charges are only ever added, so a group of one has never been a finding.
-        _repeated_charges(target).upsert(groups.where("charge_count > 1"), batch_id)
+        _repeated_charges(target).upsert(_touched_groups(entries, journal).where("charge_count > 1"), batch_id)
 
     return follow_ledger(books, update, checkpoint, every)
 
@@ -79,18 +128,24 @@ def _journal_entries(lines: DataFrame, since: WaveCutoff) -> DataFrame:
     return at_day_grain(lines.withColumn("kind", kind).where("kind IS NOT NULL"), JOURNAL.names)
 
 
-def _touched_groups(new: DataFrame, journal: DataFrame) -> DataFrame:
-    """The totals, over the whole journal, of the groups that the new entries can have changed."""
+def _of_kind(entries: DataFrame, *kinds: str) -> DataFrame:
+    return entries.where(one_of("kind", kinds))
 
-    def of_kind(entries: DataFrame, *kinds: str) -> DataFrame:
-        return entries.where(one_of("kind", kinds))
 
-    newly_refunded = of_kind(new, REVERSAL).select("original_transaction_id")
-    relinked = keep_listed(of_kind(journal, LINKED), newly_refunded, "event_id")
-    touched = of_kind(new, CHARGE, LINKED).unionByName(relinked).select(*SAME_CHARGE)
+def _touched_groups(new: DataFrame, journal: Journal) -> DataFrame:
+    """The totals, over all their entries, of the groups that the new entries can have changed."""
+    touched, linked = _of_kind(new, CHARGE, LINKED), journal.linked_charges()
+    if linked is not None:
+        newly_refunded = _of_kind(new, REVERSAL).select("original_transaction_id")
+        touched = touched.unionByName(keep_listed(linked, newly_refunded, "event_id"))
+    entries = journal.on_days_of(touched)
+    groups = touched.select(*SAME_CHARGE).distinct()
 
-    # New payments are recent, so this bound lets the scan skip the files of older batches.
-    earliest = touched.agg(F.min("created_day")).first()[0]
-    candidates = of_kind(journal, CHARGE, LINKED).where(F.col("created_day") >= F.lit(earliest))
-    charges = members_of(touched.distinct(), candidates, SAME_CHARGE)
-    return charge_groups(charges, refund_totals(of_kind(journal, REVERSAL)), SAME_CHARGE)
+    reversals = _of_kind(entries, REVERSAL)
+    if linked is not None:
+        refundable_elsewhere = members_of(groups, linked, SAME_CHARGE).select("event_id")
+        if not refundable_elsewhere.isEmpty():
+            reversals = reversals.unionByName(journal.reversals_of(refundable_elsewhere))
+    charges = members_of(groups, _of_kind(entries, CHARGE, LINKED), SAME_CHARGE)
+    refunds = refund_totals(drop_copies(reversals, EVENT_KEY))
+    return charge_groups(drop_copies(charges, EVENT_KEY), refunds, SAME_CHARGE)

@@ -30,26 +30,24 @@ def follow_ledger(books: Books, handle: BatchHandler, checkpoint: str, every: st
     """Pass the ledger lines of each batch of first-time transactions to a handler.
 
     A message can be delivered again at any later time, so the stream remembers every key. Lines take
-    their subscription, plan and payment method from the books as they are when the job starts. Pass
-    books on stored models, so that those are not derived again for every batch, and restart a
-    running stream when they are refreshed.
+    their subscription, plan and payment method from the books as they are when the batch runs. Books
+    on stored models are the cheaper, and are as current as their last refresh; a batch that meets an
+    unfinished refresh fails, and is repeated when the stream is started again.
     """
     transactions = books.raw.read_stream("raw_transactions", LEAN_TRANSACTIONS)
     new_events = delivered_events(transactions.dropDuplicates(["message_key"]))
 
-    def catch_up(events: DataFrame, batch_id: int) -> None:
-        handle(books.ledger_of(events), batch_id)
-
-    def keep_up(events: DataFrame, batch_id: int) -> None:
+    def book(events: DataFrame, batch_id: int) -> None:
+        current = books.reopened()
         # A minute's payments must not cost a shuffle of all subscriptions and payment methods.
         events.persist()
         try:
-            needed = _named_by(events, books) if may_broadcast(books.spark, events.count()) else books
+            needed = _named_by(events, current) if may_broadcast(books.spark, events.count()) else current
             handle(needed.ledger_of(events), batch_id)
         finally:
             events.unpersist()
 
-    return run_batches(new_events, keep_up if every else catch_up, checkpoint, every)
+    return run_batches(new_events, book, checkpoint, every)
 
 
 def _named_by(few_events: DataFrame, books: Books) -> Books:
