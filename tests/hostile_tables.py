@@ -164,4 +164,5 @@ def hostile_rows(seed: int) -> dict[str, list[dict]]:
         "raw_products": make.messages("raw_products", PRODUCTS[:-1], "id"),
         "raw_campaigns": make.messages("raw_campaigns", range(400), None),
         "store_report_files": [make.report(number) for number in range(30)],
+        "raw_catchup_transactions": make.redelivered(make.messages("raw_catchup_transactions", PAYMENTS[:1000], "id")),
     }

@@ -80,6 +80,26 @@ def test_filters_and_column_choices_reach_the_scan_before_any_shuffle(large, dat
     assert "merchantAccount" not in before_shuffle and "components" not in before_shuffle
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "conditions"),
+    [
+        ("subscriptions_in_grace", "subscriptions", ["= ACTIVE", "nextRenewalDate <"]),
+        ("suspected_test_subscriptions", "subscriptions", ["= ACTIVE", "= EMEA"]),
+        ("renewals_at_risk", "subscriptions", ["= ACTIVE", "nextRenewalDate >="]),
+        ("test_users", "users", ["qa7probe"]),
+        ("unflagged_test_users", "users", ["qa7probe", "isnull("]),
+    ],
+)
+def test_subscriptions_and_users_are_filtered_where_they_are_read(large, data_dir, name, table, conditions):
+    (scan,) = re.findall(rf"FileScan.*raw_{table}\.parquet", plan_of(QUERIES[name](large, data_dir / "sf0.001")))
+    assert all(condition in scan for condition in conditions)
+
+
+@pytest.mark.parametrize("name", ["transaction_lookup", "payment_events_flat"])
+def test_transactions_are_scanned_once(large, data_dir, name):
+    assert scanned_tables(QUERIES[name](large, data_dir / "sf0.001")).count("transactions") == 1
+
+
 def test_the_hot_account_is_split_in_both_joins_of_the_ledger(spark, data_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analysis import collection, lineage, quality, revenue
+from tillbook.analysis import collection, lineage, quality, revenue, rollforward
 from tillbook.feeds.queries import fx_rates, store_sales
 from tillbook.models.books import Source, open_books
 from tillbook.models.events import payments
@@ -51,6 +51,12 @@ def subscription_lineage(spark: SparkSession, source: Source) -> DataFrame:
     return lineage.subscription_lineage(open_books(spark, source).subscription_records)
 
 
+def subscription_rollforward(spark: SparkSession, source: Source) -> DataFrame:
+    """The monthly movements of the subscription base, and its yearly list value."""
+    books = open_books(spark, source)
+    return rollforward.subscription_rollforward(books.subscriptions, books.settings.as_of)
+
+
 def settlement_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Typical and worst times from pending to settled, per provider and funding source."""
     books = open_books(spark, source)

@@ -1,8 +1,8 @@
 """Charges and refunds that are too high, and debits that settled faster than they can."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import one_of
@@ -10,18 +10,13 @@ from tillbook.functions.times import WaveCutoff, epoch_hour, on_or_after, utc_da
 from tillbook.models.events import EVENT_KEY
 from tillbook.models.ledger import with_refunds
 from tillbook.models.terms import ATTEMPT_TYPES, SETTLED_TYPES
+from tillbook.settings import OTHER_REGIONS, CheckedSince
 
 REFUND_COLUMNS = ("refunded_transaction_id", "total_refunded")
 
 
-def overbilled_charges(
-    ledger: DataFrame,
-    refunds: DataFrame,
-    since: WaveCutoff | None,
-    tax_on_top_regions: Sequence[str],
-    cutoff_on: str = "created",
-) -> DataFrame:
-    """The ledger lines of attempts above the plan price on whose payment nothing was returned.
+def is_above_price(tax_on_top_regions: Sequence[str]) -> Column:
+    """True on the ledger lines of attempts to collect more than the plan price.
 
     Where tax is added to the price, the amount net of tax is compared; elsewhere the gross amount.
     Amount and price are each the double nearest to an exact decimal, so comparing them is exact.
@@ -29,11 +24,27 @@ def overbilled_charges(
     amount = F.when(one_of("region", tax_on_top_regions), F.col("revenue_amount")).otherwise(
         F.col("billed_amount")
     )
-    too_high = (
-        ledger.where(one_of("event_type", ATTEMPT_TYPES))
-        .where(on_or_after(cutoff_on, since))
-        .where(amount > F.col("plan_price"))
-    )
+    return one_of("event_type", ATTEMPT_TYPES) & (amount > F.col("plan_price"))
+
+
+def is_checked_in_region(cutoffs: Mapping[str, CheckedSince]) -> Column:
+    """True on lines from their region's cutoff on. Without one under ``default``, other regions are not checked."""
+    reached = {region: on_or_after(rule.cutoff_on, rule.since) for region, rule in cutoffs.items()}
+    is_checked = reached.pop(OTHER_REGIONS, F.lit(False))
+    for region, own in reached.items():
+        is_checked = F.when(one_of("region", [region]), own).otherwise(is_checked)
+    return is_checked
+
+
+def overbilled_charges(
+    ledger: DataFrame,
+    refunds: DataFrame,
+    since: WaveCutoff | None,
+    tax_on_top_regions: Sequence[str],
+    cutoff_on: str = "created",
+) -> DataFrame:
+    """The lines, of either ledger, of attempts above the plan price on whose payment nothing was returned."""
+    too_high = ledger.where(on_or_after(cutoff_on, since) & is_above_price(tax_on_top_regions))
     return with_refunds(too_high, refunds).where("total_refunded = 0").drop("refunded_minor")
 
 

@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.controls import addons, charges, duplicates, refunds_due, renewals, testers, volumes
+from tillbook.controls import addons, charges, duplicates, leakage, refunds_due, renewals, testers, volumes
+from tillbook.functions.sql_text import literal
 from tillbook.functions.text import one_of
 from tillbook.models.books import Source, open_books
+from tillbook.models.events import delivered_events, drop_redelivered
+from tillbook.models.ledger import refund_totals
 from tillbook.models.schemas import LEDGER_CORE, SUBSCRIPTION_CORE
+from tillbook.operators.reshape import union_all
+from tillbook.sources.schemas import LEAN_TRANSACTIONS
+
+# The kinds of billing run, and the raw table that holds the payments of each.
+BILLING_RUNS = {"REGULAR": "raw_transactions", "CATCHUP": "raw_catchup_transactions"}
 
 
 def duplicate_charges(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,28 +50,29 @@ def unbilled_subscriptions(spark: SparkSession, source: Source) -> DataFrame:
     """Paid subscriptions that are still live past their region's grace period."""
     books = open_books(spark, source)
     return renewals.unbilled_subscriptions(
-        books.subscriptions, books.latest_charges, books.settings.as_of, books.settings.grace_rules
-    )
+        books.subscriptions_with_copies, books.latest_charges, books.settings.as_of, books.settings.grace_rules
+    ).distinct()
 
 
 def renewal_date_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """Subscriptions whose next renewal is missing or too far ahead."""
     books = open_books(spark, source)
-    return renewals.renewal_date_anomalies(books.subscriptions, books.settings.as_of)
+    return renewals.renewal_date_anomalies(books.subscriptions_with_copies, books.settings.as_of).distinct()
 
 
 def subscriptions_in_grace(spark: SparkSession, source: Source) -> DataFrame:
     """The number of direct subscriptions that wait for their renewal, per due day."""
     books = open_books(spark, source)
-    return renewals.subscriptions_in_grace(books.subscriptions, books.settings.as_of)
+    return renewals.subscriptions_in_grace(books.subscriptions_with_copies, books.settings.as_of)
 
 
 def renewals_at_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Coming renewals whose payment method is missing, not valid or about to expire."""
     books = open_books(spark, source)
+    as_of, days_ahead = books.settings.as_of, books.settings.renewal_outlook_days
     return renewals.renewals_at_risk(
-        books.subscriptions, books.payment_methods, books.settings.as_of, books.settings.renewal_outlook_days
-    )
+        books.subscriptions_with_copies, books.payment_methods, as_of, days_ahead
+    ).distinct()
 
 
 def overbilled_charges(spark: SparkSession, source: Source, shown: StructType = LEDGER_CORE) -> DataFrame:
@@ -97,7 +106,8 @@ def addons_without_base(
     spark: SparkSession, source: Source, shown: StructType = SUBSCRIPTION_CORE
 ) -> DataFrame:
     """Live add-ons that name no base subscription."""
-    return addons.addons_without_base(open_books(spark, source).subscriptions).selectExpr(*shown.names)
+    orphans = addons.addons_without_base(open_books(spark, source).subscriptions_with_copies)
+    return orphans.selectExpr(*shown.names).distinct()
 
 
 def addons_on_terminated_base(spark: SparkSession, source: Source) -> DataFrame:
@@ -142,12 +152,12 @@ def suspected_test_subscriptions(spark: SparkSession, source: Source) -> DataFra
     books = open_books(spark, source)
     settings = books.settings
     return testers.suspected_test_subscriptions(
-        books.subscriptions,
+        books.subscriptions_with_copies,
         settings.launch_test_region,
         settings.launch_test_last_day,
         settings.test_marker,
         settings.legacy_product_marker,
-    )
+    ).distinct()
 
 
 def unflagged_test_users(spark: SparkSession, source: Source) -> DataFrame:
@@ -171,3 +181,34 @@ def refunds_due_by_reference(spark: SparkSession, source: Source) -> DataFrame:
     references = books.raw.key_list("refund_references")
     due = refunds_due.refunds_due_by_reference(books.ledger_with_copies, books.refunds, references)
     return due.distinct()
+
+
+def charges_after_termination(spark: SparkSession, source: Source) -> DataFrame:
+    """What is still to be refunded for periods that began after the subscription had ended."""
+    books = open_books(spark, source)
+
+    def due(billing_run: str, table: str) -> DataFrame:
+        events = delivered_events(books.raw.read(table, LEAN_TRANSACTIONS))
+        refunds = refund_totals(books.ledger_of(drop_redelivered(events)))
+        late = refunds_due.charges_after_termination(books.ledger_of(events), refunds)
+        return late.selectExpr(f"{literal(billing_run)} AS billing_run", "*")
+
+    return union_all(due(*billing_run) for billing_run in BILLING_RUNS.items())
+
+
+def extract_refund_controls(spark: SparkSession, source: Source, list_name: str = "refund_references") -> DataFrame:
+    """Unrefunded overbilling, and refunds due to testers and on listed references, in the older ledger."""
+    books = open_books(spark, source)
+    settings = books.settings
+    is_overbilled = charges.is_above_price(settings.tax_on_top_regions) & charges.is_checked_in_region(
+        settings.extract_checked_since
+    )
+    markers = (settings.test_marker, settings.legacy_product_marker)
+    references = books.raw.key_list(list_name)
+    return refunds_due.refund_controls(books.extract, is_overbilled, books.users, references, *markers)
+
+
+def unpaid_service_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Each stretch of days on which a priced direct subscription ran without a successful charge."""
+    books = open_books(spark, source)
+    return leakage.unpaid_service_gaps(books.subscriptions, books.ledger_with_copies, books.settings.as_of)

@@ -1,12 +1,13 @@
 """Work lists of charges that are to be paid back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents
 from tillbook.functions.text import mentions, names
-from tillbook.models.ledger import with_refunds
-from tillbook.operators.joins import keep_listed, splittable
+from tillbook.models.ledger import refund_totals, with_refunds
+from tillbook.operators.joins import keep_listed, mark_listed, splittable
+from tillbook.operators.ranking import latest_per_key
 
 TEST_REFUND_COLUMNS = names("""
     region user_id email provider_reference merchant_account currency_code payment_method_type
@@ -20,17 +21,23 @@ REFUND_DUE_COLUMNS = names("""
     total_refunded refund_amount
 """)
 
+LATE_CHARGE_COLUMNS = names("""
+    transaction_id region user_id global_subscription_id termination_date invoice_start invoice_end
+    occurred provider_reference merchant_account payment_provider price_plan_id product_name
+    currency_code billed_amount
+""")
+
+BALANCE_COLUMNS = ("total_refunded", "refund_amount")
+
+_IS_OPEN_CHARGE = "event_type = 'SUCCESSFUL' AND refund_amount < 0"
+
 
 def open_balances(lines: DataFrame, refunds: DataFrame) -> DataFrame:
     """The successful charges among the lines that have not been returned in full.
 
     ``refund_amount`` is the rest, negative like the refund that would settle it.
     """
-    return (
-        with_refunds(lines.where("event_type = 'SUCCESSFUL'"), refunds)
-        .withColumn("refund_amount", (cents("billed_amount") + cents("total_refunded")) / -100)
-        .where("refund_amount < 0")
-    )
+    return _with_balances(lines, refunds).where(_IS_OPEN_CHARGE)
 
 
 def refunds_due_test_accounts(
@@ -50,3 +57,47 @@ def refunds_due_by_reference(ledger: DataFrame, refunds: DataFrame, references:
     """What is still owed on the charges with the listed provider references."""
     listed = keep_listed(ledger, references, "provider_reference")
     return open_balances(listed, refunds).selectExpr(*REFUND_DUE_COLUMNS)
+
+
+def charges_after_termination(ledger: DataFrame, refunds: DataFrame) -> DataFrame:
+    """What is still owed on payments for periods that began after their subscription was terminated.
+
+    A period that merely runs past the termination was rightly charged. A payment counts once, by its
+    first success, so the ledger may hold copies.
+    """
+    late = ledger.where(
+        "event_type = 'SUCCESSFUL' AND subscription_status = 'TERMINATED' AND termination_date < invoice_start"
+    ).selectExpr(*LATE_CHARGE_COLUMNS, "-transition_index AS earliness")
+    charges = splittable(latest_per_key(late, ["transaction_id"], ["earliness"]))
+    balances = _with_balances(charges.selectExpr("*", "transaction_id AS event_id"), refunds)
+    return balances.where("refund_amount < 0").selectExpr(*LATE_CHARGE_COLUMNS, *BALANCE_COLUMNS)
+
+
+def refund_controls(
+    ledger: DataFrame,
+    is_overbilled: Column,
+    users: DataFrame,
+    references: DataFrame,
+    marker: str,
+    legacy_marker: str,
+) -> DataFrame:
+    """The lines of either ledger under each refund-based ``control`` that flags them, found in one pass.
+
+    ``OVERBILLED`` lines have had nothing returned. ``TEST_ACCOUNT`` and ``LISTED_REFERENCE`` lines are
+    charges not yet returned in full. Refunds are totalled from the same ledger.
+    """
+    lines = _with_balances(ledger.where(is_overbilled | F.expr("event_type = 'SUCCESSFUL'")), refund_totals(ledger))
+    lines = mark_listed(lines, users.where(mentions("email", marker)).select("user_id"), "user_id", "is_tester")
+    lines = mark_listed(lines, references, "provider_reference", "is_listed")
+    controls = {
+        "OVERBILLED": is_overbilled & F.expr("total_refunded = 0"),
+        "TEST_ACCOUNT": F.expr(f"{_IS_OPEN_CHARGE} AND is_tester") & ~mentions("product_name", legacy_marker),
+        "LISTED_REFERENCE": F.expr(f"{_IS_OPEN_CHARGE} AND is_listed"),
+    }
+    control = F.explode(F.array(*(F.when(flags, name) for name, flags in controls.items())))
+    return lines.select(control.alias("control"), *ledger.columns, *BALANCE_COLUMNS).where("control IS NOT NULL")
+
+
+def _with_balances(lines: DataFrame, refunds: DataFrame) -> DataFrame:
+    rest = -(cents("billed_amount") + cents("total_refunded")) / 100
+    return with_refunds(lines, refunds).withColumn("refund_amount", rest)

@@ -106,7 +106,10 @@ def subscriptions_in_grace(
     provider_types: Sequence[str] = ("Direct",),
     include_today: bool = True,
 ) -> DataFrame:
-    """How many active subscriptions wait for their renewal, per due day, newest first."""
+    """How many active subscriptions wait for their renewal, per due day, newest first.
+
+    Redelivered copies count once.
+    """
     last_due_day = as_of if include_today else as_of - timedelta(days=1)
     return (
         subscriptions.where("status = 'ACTIVE'")
@@ -114,7 +117,7 @@ def subscriptions_in_grace(
         .where(on_or_before("next_renewal_date", last_due_day))
         .withColumn("next_renewal_day", utc_day("next_renewal_date"))
         .groupBy("region", "next_renewal_day")
-        .agg(F.count("*").alias("subscription_count"))
+        .agg(F.count_distinct("global_subscription_id").alias("subscription_count"))
         .orderBy(F.desc("next_renewal_day"), "region")
     )
 

@@ -52,6 +52,12 @@ def drop_listed(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
     return rows.join(_key_set(keys, on), list(on), "left_anti")
 
 
+def mark_listed(rows: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
+    """All rows, with a ``flag`` for whether their ``on`` column equals one of the keys."""
+    marked = rows.join(_key_set(keys, (flag,)), F.col(on) == F.col(flag), "left")
+    return marked.withColumn(flag, F.isnotnull(flag))
+
+
 def _key_set(keys: DataFrame, on: tuple[str, ...]) -> DataFrame:
     # The list side of such a join is never split, so a much repeated key is reduced beforehand.
     return splittable(keys.toDF(*on).distinct())

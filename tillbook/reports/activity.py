@@ -10,7 +10,7 @@ from tillbook.functions.sql_text import literal
 from tillbook.functions.text import mentions, names, one_of
 from tillbook.functions.times import Cutoff, on_or_after
 from tillbook.models.events import EVENT_KEY
-from tillbook.operators.joins import keep_listed, lookup, splittable
+from tillbook.operators.joins import keep_listed, lookup, mark_listed, splittable
 from tillbook.operators.reshape import at_day_grain, project, union_all
 from tillbook.reports.transactions import DETAIL_COLUMNS, select_lines
 
@@ -63,10 +63,7 @@ def product_customers(
     rows: DataFrame, users: DataFrame, name: str, since: Cutoff, cutoff_on: str = "row_time"
 ) -> DataFrame:
     """A product's rows since its launch, with the e-mail and test flag of each row's own user."""
-    recent = rows.drop(*ACCOUNT_COLUMNS).where(mentions("product_name", name))
-    recent = recent.where(on_or_after(cutoff_on, since))
-    customers = lookup(recent, users.select("user_id", *ACCOUNT_COLUMNS), "user_id")
-    return customers.selectExpr(*recent.columns, *ACCOUNT_COLUMNS)
+    return _with_accounts(rows.where(mentions("product_name", name) & on_or_after(cutoff_on, since)), users)
 
 
 class Selection(NamedTuple):
@@ -106,7 +103,30 @@ def lookup_transactions(
     since: Cutoff | None = None,
     cutoff_on: str = "created",
     event_types: Sequence[str] | None = None,
+    users: DataFrame | None = None,
 ) -> DataFrame:
-    """The detail lines whose ``on`` column is in a list of any length. Repeated keys count once."""
-    lines = keep_listed(select_lines(ledger, since, cutoff_on, event_types), keys, on)
-    return at_day_grain(lines, (*EVENT_KEY, *DETAIL_COLUMNS))
+    """The lines of either ledger whose ``on`` column is in a list of any length. Repeated keys count once.
+
+    Given ``users``, each line shows its own payer's e-mail and test flag, null if the payer is unknown.
+    """
+    lines = keep_listed(select_lines(ledger, since, cutoff_on, event_types), keys, on).selectExpr(*ledger.columns)
+    return lines if users is None else _with_accounts(lines, users)
+
+
+def lines_on_lists(ledger: DataFrame, lists: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """The detail lines under the name of each list that they are on, all found in one pass.
+
+    A list is its keys and the ledger column that they are compared with.
+    """
+    matches = []
+    for number, (name, (keys, on)) in enumerate(lists.items()):
+        ledger = mark_listed(ledger, keys, on, f"on_list_{number}")
+        matches.append(f"if(on_list_{number}, {literal(name)}, NULL)")
+    listed = ledger.selectExpr("*", f"explode(array({', '.join(matches)})) AS list_name")
+    return at_day_grain(listed.where("list_name IS NOT NULL"), ("list_name", *EVENT_KEY, *DETAIL_COLUMNS))
+
+
+def _with_accounts(rows: DataFrame, users: DataFrame) -> DataFrame:
+    rows = rows.drop(*ACCOUNT_COLUMNS)
+    accounts = users.select("user_id", *ACCOUNT_COLUMNS)
+    return lookup(splittable(rows), accounts, "user_id").selectExpr(*rows.columns, *ACCOUNT_COLUMNS)

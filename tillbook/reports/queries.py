@@ -1,14 +1,15 @@
 """The reports as queries on a folder of raw tables, or on books with settings of your own."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.sql_text import literal
+from tillbook.functions.times import previous_month
 from tillbook.models.attempts import attempt_log
 from tillbook.models.books import Source, open_books
 from tillbook.models.catalog import plan_catalog_regional
 from tillbook.models.terms import ATTEMPT_TYPES, REVERSAL_TYPES, SETTLED_TYPES
 from tillbook.operators.joins import keep_listed
-from tillbook.operators.reshape import union_all
 from tillbook.reports import activity, authorization, failures, subscribers, transactions
 
 # The analysts' audit lists, and the ledger column that the values of each are compared with.
@@ -18,7 +19,8 @@ AUDIT_LISTS = {"audit_references": "provider_reference", "audit_users": "user_id
 def royalties_report(spark: SparkSession, source: Source) -> DataFrame:
     """Last month's charges, refunds and chargebacks by product and country."""
     books = open_books(spark, source)
-    return transactions.royalties_report(books.ledger, books.settings.as_of)
+    as_of = books.settings.as_of
+    return transactions.royalties_report(books.invoiced(*previous_month(as_of)).ledger, as_of)
 
 
 def transaction_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,14 +44,15 @@ def transaction_detail(spark: SparkSession, source: Source) -> DataFrame:
 def price_change_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Totals of the charges since the price change."""
     books = open_books(spark, source)
-    return transactions.price_change_summary(books.ledger, books.settings.price_change_day)
+    effective = books.settings.price_change_day
+    return transactions.price_change_summary(books.invoiced(effective).ledger, effective)
 
 
 def price_change_detail(spark: SparkSession, source: Source) -> DataFrame:
     """The charges since the price change, beside the plan price."""
     books = open_books(spark, source)
     effective = books.settings.price_change_day
-    return transactions.price_change_detail(books.ledger_with_copies, effective)
+    return transactions.price_change_detail(books.invoiced(effective).ledger_with_copies, effective)
 
 
 def market_transactions(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,9 +68,7 @@ def market_attempts(spark: SparkSession, source: Source) -> DataFrame:
     """The newest market's payment attempts since its launch, for all products."""
     books = open_books(spark, source)
     market, launch = books.settings.new_market, books.settings.new_market_launch
-    return transactions.market_transactions(
-        books.ledger_with_copies, market, launch, ATTEMPT_TYPES, product_type=None
-    )
+    return transactions.market_attempts(books.ledger_with_copies, market, launch)
 
 
 def funding_source_mix(spark: SparkSession, source: Source) -> DataFrame:
@@ -183,9 +184,17 @@ def account_activity(spark: SparkSession, source: Source) -> DataFrame:
 def transaction_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger lines on each of the audit lists."""
     books = open_books(spark, source)
+    lists = {name: (books.raw.key_list(name), column) for name, column in AUDIT_LISTS.items()}
+    return activity.lines_on_lists(books.ledger_with_copies, lists).distinct()
 
-    def listed(name: str, column: str) -> DataFrame:
-        lines = activity.lookup_transactions(books.ledger_with_copies, books.raw.key_list(name), column)
-        return lines.selectExpr(f"{literal(name)} AS list_name", "*")
 
-    return union_all(listed(name, column) for name, column in AUDIT_LISTS.items()).distinct()
+def payer_lookup(
+    spark: SparkSession,
+    source: Source,
+    list_name: str = "audit_users",
+    event_types: Sequence[str] = ("SUCCESSFUL", "REFUNDED"),
+) -> DataFrame:
+    """The listed users' charges and refunds in the older ledger, with each payer's e-mail and test flag."""
+    books = open_books(spark, source)
+    payers = books.raw.key_list(list_name)
+    return activity.lookup_transactions(books.extract, payers, "user_id", event_types=event_types, users=books.users)

@@ -16,6 +16,8 @@ from tillbook.functions.times import (
     utc_day,
     utc_month,
 )
+from tillbook.models.events import EVENT_KEY
+from tillbook.models.ledger import LEDGER_TIMES
 from tillbook.models.terms import AMOUNTS, ATTEMPT_TYPES, PLAN_TERMS, SETTLED_TYPES
 from tillbook.operators.reshape import at_day_grain
 
@@ -132,6 +134,15 @@ def market_transactions(
     return transaction_detail(lines, since, "occurred", event_types)
 
 
+def market_attempts(ledger: DataFrame, market: str, since: Cutoff) -> DataFrame:
+    """Every payment attempt on one market's plans since its launch, with its full times.
+
+    Retries on one day are separate rows; only redelivered copies are dropped.
+    """
+    lines = select_lines(ledger.where(one_of("plan_market", [market])), since, "occurred", ATTEMPT_TYPES)
+    return lines.selectExpr(*EVENT_KEY, *LEDGER_TIMES, *except_for(DETAIL_COLUMNS, *LINE_DAYS)).distinct()
+
+
 def funding_source_mix(ledger: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Payment attempts per month by funding source, card, plan and exact amount.
 

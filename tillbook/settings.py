@@ -23,6 +23,14 @@ class GraceRule:
     unless_retry_planned: bool = False
 
 
+@dataclass(frozen=True)
+class CheckedSince:
+    """From when a region's ledger lines are checked, and by which of their times."""
+
+    since: WaveCutoff
+    cutoff_on: str = "created"
+
+
 @dataclass(frozen=True)
 class Settings:
     """Days, cutoffs and markers. A ``date`` is a whole UTC day and a ``datetime`` a UTC instant."""
@@ -49,6 +57,13 @@ class Settings:
 
     # Controls
     charges_checked_since: WaveCutoff = date(2024, 1, 1)
+    extract_checked_since: Mapping[str, CheckedSince] = field(
+        default_factory=lambda: {
+            "LATAM": CheckedSince(date(2024, 3, 21), "occurred"),
+            "EMEA": CheckedSince({"default": date(2024, 5, 20), "WAVE 2": date(2024, 6, 11)}),
+            OTHER_REGIONS: CheckedSince(date(2024, 1, 1)),
+        }
+    )
     tax_on_top_regions: Sequence[str] = ("AMER",)
     grace_rules: Mapping[str, GraceRule] = field(
         default_factory=lambda: {
@@ -95,9 +110,9 @@ class Settings:
     def updated(self, values: Mapping[str, object]) -> "Settings":
         """These settings with some replaced by plain values, such as a TOML file gives."""
         values = dict(values)
-        if "grace_rules" in values:
-            rules = values["grace_rules"].items()
-            values["grace_rules"] = {region: GraceRule(**rule) for region, rule in rules}
+        for name, kind in (("grace_rules", GraceRule), ("extract_checked_since", CheckedSince)):
+            if name in values:
+                values[name] = {region: kind(**rule) for region, rule in values[name].items()}
         return replace(self, **values)
 
 
