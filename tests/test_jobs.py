@@ -3,15 +3,17 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql.types import ArrayType
 
 from tests.comparison import assert_same_rows
-from tests.records import amount, books_of, paid, payment, plan, subscription, user, values
+from tests.records import amount, books_of, frame, message, paid, payment, plan, subscription, user, values
 from tillbook import cli
 from tillbook.models.books import Books
 from tillbook.models.schemas import LEDGER
 from tillbook.plans import assurance, entities, packs, queries, views
 from tillbook.plans.refresh import describe_models, refresh_models
 from tillbook.registry import QUERIES
+from tillbook.sources.schemas import LONG, REGIONAL_MESSAGE, TEXT, list_of, struct
 
 MORNING, EVENING = datetime(2025, 1, 15, 6), datetime(2025, 1, 15, 18)
 
@@ -120,12 +122,63 @@ def test_a_new_entity_needs_only_configuration(spark, tmp_path):
         entities.Environment.load(configuration)
 
 
-def test_the_second_payment_schema_is_stored_flat_and_untransformed(spark, books, tmp_path):
-    flat = queries.payments_v2_build(spark, books, str(tmp_path))
-    assert not any(kind.startswith(("struct", "array")) for _, kind in flat.dtypes)
-    assert values(flat, "id", "market", "amountDetails_amountWithTax_minorAmountInclTax") == [
-        ("a", "emea", 999), ("b", "emea", 1500), ("c", "amer", 999),
+def test_the_second_payment_schema_is_stored_flat_with_fields_that_nobody_declared(spark, tmp_path):
+    lines = list_of(amount=LONG, codes=ArrayType(TEXT))
+    schema = struct(REGIONAL_MESSAGE, record=struct(transaction=struct(id=TEXT, invoiceLines=lines)))
+    rows = [
+        message("a", "transaction", {"id": "a", "invoiceLines": [{"amount": 5, "codes": ["x", "y"]}, {}]}),
+        message("b", "transaction", {"id": None}, region="AMER"),
+        message("gone", None),
     ]
+    frame(spark, schema, rows).write.parquet(str(tmp_path / "raw_transactions_v2.parquet"))
+    flat = queries.payments_v2_build(spark, tmp_path)
+    assert values(flat, "message_key", "market", "invoiceLines_amount", "invoiceLines_codes") == [
+        ("a", "emea", None, None), ("a", "emea", 5, "x"), ("a", "emea", 5, "y"), ("b", "amer", None, None),
+    ]
+
+
+def test_a_report_on_one_month_reads_no_other(spark, tmp_path):
+    months = [payment(day, paid(), created=day) for day in ("2024-11-30", "2024-12-01", "2025-01-01")]
+    stored = refresh_models(books_of(spark, tmp_path / "raw", raw_transactions=months), str(tmp_path))
+    # These files are spoilt on purpose: reading either would fail the report.
+    for other in ("2024-11-01", "2025-01-01"):
+        (file,) = tmp_path.glob(f"transaction_ledger/invoice_month={other}/*.parquet")
+        file.write_text("spoilt")
+    assert values(QUERIES["royalties_report"](spark, stored), "total") == [9.99]
+
+
+def test_a_refresh_that_stopped_between_steps_is_refused(books, tmp_path, monkeypatch):
+    refresh_models(books, str(tmp_path), with_ledger=False)
+    assert "subscriptions" in books.stored_in(str(tmp_path)).stored
+    monkeypatch.setattr(Books, "ledger_of", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        refresh_models(books, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="incomplete"):
+        books.stored_in(str(tmp_path))
+
+
+def test_published_tables_answer_by_name_after_every_run(spark, books, tmp_path):
+    spark.sql(f"CREATE DATABASE published LOCATION '{tmp_path / 'database'}'")
+    (tmp_path / "reports").mkdir()
+
+    def run(run_time: datetime, **files: str) -> None:
+        for name, text in files.items():
+            (tmp_path / "reports" / f"{name}.csv").write_text(text)
+        folders = [str(tmp_path / "reports"), "published", str(tmp_path / "progress")]
+        cli.main(["--data", books.raw.folder, "publish", *folders, "--run-time", run_time.isoformat()], spark)
+
+    def rows_in(*tables: str) -> list[int]:
+        return [spark.sql(f"SELECT count(*) FROM published.{table}").first()[0] for table in tables]
+
+    watched = ("store_report_ingest", "store_report_staged_ingest", "transaction_ledger", "overbilled_charges")
+    run(MORNING, sales_1="Order Ref,Units\na,1\n")
+    assert len(spark.catalog.listTables("published")) >= 16 and rows_in(*watched) == [1, 0, 3, 1]
+    for _ in range(2):
+        run(EVENING, sales_2="Order Ref,Units,Shop\na,1,\nb,2,north\n", earnings_1="Order Ref\na\n")
+        assert rows_in(*watched) == [2, 1, 3, 2]
+    assert values(spark.table("published.store_report_ingest"), "Order_Ref", "Shop") == [("a", None), ("b", "north")]
+    assert spark.table("published.partner_addon_partial_refunds").columns == ["run_timestamp", *LEDGER.names]
+    assert_same_rows(books.stored_in("table:published").ledger, books.ledger)
 
 
 def test_the_command_line_lists_every_query(capsys):

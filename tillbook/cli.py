@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.models.books import Books
-from tillbook.plans import assurance, entities, queries, views
+from tillbook.plans import assurance, entities, publishing, queries, views
 from tillbook.registry import QUERIES
 from tillbook.session import create_session
 from tillbook.settings import Settings
@@ -87,6 +87,13 @@ def load_fx_rates(books: Books, args: Arguments) -> None:
     fx_rates.load_fx_rates(payloads, args.landing, args.target, args.checkpoint, source_name)
 
 
+def publish(books: Books, args: Arguments) -> DataFrame:
+    """Bring the feeds, models and control histories of a catalog database up to date."""
+    run_time = args.run_time or datetime.now(UTC)
+    publishing.publish_finance_catalog(books, args.reports, args.database, args.progress, run_time)
+    return publishing.describe_catalog(books.spark, args.database).orderBy("table_kind", "table_name")
+
+
 def stream(books: Books, args: Arguments) -> None:
     """Bring a table up to date with what has arrived, once or continuously."""
     jobs = {
@@ -103,7 +110,7 @@ def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser(prog="tillbook", description=__doc__)
     top.add_argument("--data", help="folder of the raw tables, each as <name>.parquet")
     top.add_argument("--config", type=Path, help="TOML file with [sources] and [settings]")
-    top.add_argument("--models", help="folder of stored models to use instead of deriving them")
+    top.add_argument("--models", help="folder or table:<database> of stored models to use")
     top.add_argument("--as-of", type=date.fromisoformat, help="the day to take as today")
     commands = top.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
@@ -144,6 +151,9 @@ def parser() -> argparse.ArgumentParser:
 
     command(load_fx_rates, "landing", "target", "checkpoint")
 
+    own = command(publish, "reports", "database", "progress")
+    own.add_argument("--run-time", type=datetime.fromisoformat, help="give the same one to retry")
+
     own = command(stream)
     own.add_argument("table", choices=("ledger", "duplicate-charges", "failures", "payment-methods"))
     own.add_argument("target")
