@@ -29,9 +29,10 @@ def listed(name: str, *keys: str | None) -> list[tuple]:
 
 
 def test_a_price_change_goes_by_the_start_of_the_invoice(given):
+    july = [period("2024-07-04", "2024-08-04")]
     ask = given(raw_transactions=[
-        payment("twice", pending(), paid(), paid(), created="2024-07-01", items=[period("2024-07-04", "2024-08-04")]),
-        payment("dearer", paid(), items=[period("2024-07-04", "2024-08-04")], amountDetails=amount(1199, 208, currency="EUR")),
+        payment("twice", pending(), paid(), paid(), created="2024-07-01", items=july),
+        payment("dearer", paid(), items=july, amountDetails=amount(1199, 208, currency="EUR")),
         payment("too early", paid(), items=[period("2024-07-03 23:59:59")]),
         payment("undated", paid(), created=None),
     ])
@@ -47,7 +48,10 @@ def test_the_funding_mix_counts_each_attempt_of_the_quarter(given):
     times = ["2024-03-31 23:59:59", "2024-04-01", "2024-04-01", "2024-06-30 23:59:59", "2024-07-01", None]
     ask = given(
         raw_payment_methods=[method()],
-        raw_transactions=[payment("a", *map(retried, times), pending("2024-05-01")), payment("b", paid("2024-04-02"), paymentMethodId=None)],
+        raw_transactions=[
+            payment("a", *map(retried, times), pending("2024-05-01")),
+            payment("b", paid("2024-04-02"), paymentMethodId=None),
+        ],
     )
     assert ask("funding_source_mix", "occurred_month", "funding_source", "billed_amount", "quantity") == [
         ("2024-04", None, 9.99, 1), ("2024-04", "CREDIT", 9.99, 2), ("2024-06", "CREDIT", 9.99, 1),
@@ -62,7 +66,9 @@ def test_a_markets_payments_and_attempts_since_its_launch(given):
     ask = given(
         raw_price_plans=[plan(1, "BELGIUM"), plan(2, "BELGIUM", productId="extra"), plan(3)],
         raw_subscriptions=[subscription(), subscription("add-on", 2), subscription("abroad", 3)],
-        raw_transactions=[payment("a", *steps)] * 2 + [payment(of, paid(), of=of) for of in ("add-on", "abroad", "unknown")],
+        raw_transactions=[
+            *[payment("a", *steps)] * 2, *(payment(of, paid(), of=of) for of in ("add-on", "abroad", "unknown")),
+        ],
     )
     assert ask("market_transactions", "event_id", "occurred_day") == [("a", date(2024, 6, 10))]
     assert ask("market_attempts", "transaction_id", "transition_index", "occurred") == [
@@ -87,14 +93,16 @@ def test_payment_method_activity_ignores_case_but_not_padding(given):
 
 def test_authorization_rates_and_their_detail(given):
     ask = given(raw_transactions=[
-        payment("a", paid("2024-04-30 23:59:59"), retried("2024-05-01"), retried("2024-05-01"), paid("2024-05-31 23:00")),
-        payment("b", retried("2024-06-24 23:59:59"), retried("2024-06-25"), retried("2024-06-25 10:00"), paid(None), of="unknown"),
+        payment("a", paid("2024-04-30 23:59:59"), *[retried("2024-05-01")] * 2, paid("2024-05-31 23:00")),
+        payment("b", retried("2024-06-24 23:59:59"), *[retried("2024-06-25")] * 2, paid(None), of="unknown"),
         payment("no provider", paid("2024-06-25"), provider=None),
     ])
     assert ask("authorization_rates", "occurred_month", "successful", "failed", "auth_rate") == [
         ("05-2024", 1, 2, 33.33), ("06-2024", 0, 3, 0.0),
     ]
-    assert ask("authorization_detail", "event_id", "occurred_day", "global_subscription_id") == [("b", date(2024, 6, 25), None)]
+    assert ask("authorization_detail", "event_id", "occurred_day", "global_subscription_id") == [
+        ("b", date(2024, 6, 25), None)
+    ]
 
 
 def test_recurring_billing_counts_payments_by_the_hour_of_their_creation(given):
@@ -115,7 +123,8 @@ def test_testers_and_those_without_their_flag(given):
     marked = "x.QA7probe@example.test"
     ask = given(
         raw_users=[
-            *[user("marked", email=marked)] * 2, user("denied", email=marked, testUser=False), user("flagged", testUser=True),
+            *[user("marked", email=marked)] * 2, user("denied", email=marked, testUser=False),
+            user("flagged", testUser=True),
             user("other case", email=marked.lower()), user("customer", email="c@example.test"), user("silent"),
         ],
         lookup_keys=listed("test_emails", marked, marked, None, "c@example.test"),
@@ -143,9 +152,8 @@ def test_flat_subscriptions_are_as_they_were_sent(given):
     terms = {"minimumTermEndDate": at("2025-01-01"), "minimunTermEndDate": at("2026-01-01")}
     both = subscription(plan=9, direct=terms, iap={"provider": "STORE"})
     ask = given(raw_subscriptions=[both, both, message("gone", None)])
-    assert ask("subscriptions_flat", "status", "price_plan_id", "direct_minimum_term_end_date", "iap_provider", "partner_sku") == [
-        ("STATUS_ACTIVE", 9, at("2025-01-01"), "STORE", None)
-    ]
+    shown = ("status", "price_plan_id", "direct_minimum_term_end_date", "iap_provider", "partner_sku")
+    assert ask("subscriptions_flat", *shown) == [("STATUS_ACTIVE", 9, at("2025-01-01"), "STORE", None)]
 
 
 def test_a_switch_to_instalments_looks_one_step_back(given):
@@ -169,9 +177,13 @@ def test_a_launch_cohort_begins_at_midnight(given):
     ]
     ask = given(
         raw_price_plans=[plan(market="BELGIUM")],
-        raw_subscriptions=[subscription(f"s{n}", status=status, startDate=at(start)) for n, (status, start) in enumerate(starts)],
+        raw_subscriptions=[
+            subscription(f"s{n}", status=status, startDate=at(start)) for n, (status, start) in enumerate(starts)
+        ],
     )
-    assert ask("market_launch_cohort", "status", "day(start_day)", "subscription_count") == [("ACTIVE", 11, 2), ("TERMINATED", 12, 1)]
+    assert ask("market_launch_cohort", "status", "day(start_day)", "subscription_count") == [
+        ("ACTIVE", 11, 2), ("TERMINATED", 12, 1),
+    ]
 
 
 def test_a_product_family_goes_by_the_region_of_its_plan(given):
@@ -183,7 +195,8 @@ def test_a_product_family_goes_by_the_region_of_its_plan(given):
         raw_transactions=[payment("a", paid(), refund(amount(500))), payment("b", paid(), of="abroad")],
     )
     assert ask("product_family_activity", "row_kind", "row_id", "row_state", "row_amount") == [
-        ("PAYMENT", "a", "REFUNDED", -5.0), ("PAYMENT", "a", "SUCCESSFUL", 9.99), ("SUBSCRIPTION", "s1", "ACTIVE", 9.99),
+        ("PAYMENT", "a", "REFUNDED", -5.0), ("PAYMENT", "a", "SUCCESSFUL", 9.99),
+        ("SUBSCRIPTION", "s1", "ACTIVE", 9.99),
     ]
 
 
@@ -210,7 +223,7 @@ def test_customers_and_accounts_are_those_of_each_row(given):
 def test_the_flat_catalogue_multiplies_lists_and_tiers_keep_their_spelling(given):
     ask = given(
         raw_products=[
-            product(addOnIds=["a", "b"], capabilitiesProvided=["x", "y", "z"], mainProductIds=[], tierType="TIER_TYPE_TOP"),
+            product(addOnIds=["a", "b"], capabilitiesProvided=list("xyz"), mainProductIds=[], tierType="TIER_TYPE_TOP"),
             product("unsold", tierType="tier_type_top"), product("plain"), product("bare"), message("gone", None),
         ],
         raw_price_plans=[plan(1), plan(2, productId="unknown"), message(3, None)],
@@ -228,7 +241,8 @@ def test_migrated_rows_are_those_on_replacement_plans(given):
             plan(3, realm="main", provider="WEB", internalName="leghb-monthly"),
         ],
         raw_subscriptions=[
-            subscription(realm="Main"), subscription("in store", 2, "CANCELED", realm="main"), subscription("near", 3, realm="main"),
+            subscription(realm="Main"), subscription("in store", 2, "CANCELED", realm="main"),
+            subscription("near", 3, realm="main"),
             subscription("ended", 1, "TERMINATED", realm="main"), subscription("no realm"),
         ],
         raw_transactions=[
@@ -262,7 +276,8 @@ def test_the_two_rule_sets_differ_on_reversals(given):
     requested = step(refunding={"source": "SUPPORT"})
     ask = given(raw_transactions=[payment("a", paid(), requested, refund(amount(500, 87, currency="eur")))] * 2)
     assert ask("event_rule_differences") == [
-        ("EMEA", "REFUNDED", 1, 0, 0, 1, 0, 1), ("EMEA", "REFUNDING", 1, 1, 1, 0, 0, 1), ("EMEA", "SUCCESSFUL", 1, 0, 0, 0, 0, 0),
+        ("EMEA", "REFUNDED", 1, 0, 0, 1, 0, 1), ("EMEA", "REFUNDING", 1, 1, 1, 0, 0, 1),
+        ("EMEA", "SUCCESSFUL", 1, 0, 0, 0, 0, 0),
     ]
 
 
@@ -277,7 +292,9 @@ def test_reference_gaps_count_payments_also_one_without_an_id(given):
         ],
     )
     assert ask("ledger_reference_gaps") == [("EMEA", None, 1, 1, 0, 1, 0), ("EMEA", "2024-08", 2, 0, 1, 0, 1)]
-    assert ask("transaction_ledger", "transaction_id", "event_id", "billed_amount")[2:] == [("keyed", "keyed", 9.99), ("keyed", "rf", -9.99)]
+    assert ask("transaction_ledger", "transaction_id", "event_id", "billed_amount")[2:] == [
+        ("keyed", "keyed", 9.99), ("keyed", "rf", -9.99),
+    ]
     assert ask("refund_totals", "original_transaction_id") == ["keyed"]
 
 
@@ -287,7 +304,9 @@ def test_a_payer_is_looked_up_by_the_lines_own_user(given):
         raw_transactions=[payment(key, pending(), paid(), userId=key) for key in ("payer", "deleted", "u1")],
         lookup_keys=listed("audit_users", "payer", "payer", "deleted", "U1", None),
     )
-    assert ask("payer_lookup", "user_id", "email", "test_user") == [("deleted", None, None), ("payer", " P@example.test", False)]
+    assert ask("payer_lookup", "user_id", "email", "test_user") == [
+        ("deleted", None, None), ("payer", " P@example.test", False),
+    ]
 
 
 def test_refund_controls_on_the_older_ledger(given):
@@ -295,11 +314,15 @@ def test_refund_controls_on_the_older_ledger(given):
     ask = given(
         raw_users=[user("tester", email="QA7probe@example.test")],
         raw_transactions=[
-            payment("over", paid(), created="2024-05-20", **dear), payment("early", paid(), created="2024-05-19 23:59", **dear),
+            payment("over", paid(), created="2024-05-20", **dear),
+            payment("early", paid(), created="2024-05-19 23:59", **dear),
             payment("taxed on top", paid(), region="AMER", **dear), payment("undated", paid(), created=None, **dear),
             payment("by occurrence", retried("2024-03-21"), created="2024-03-01", region="LATAM", **dear),
             # Outside EMEA the two refunds of one day are one line.
-            payment("both", paid(reference="x"), refund(amount(300)), refund(amount(300), "2024-08-10 13:00"), userId="tester", region="APAC", **dear),
+            payment(
+                "both", paid(reference="x"), refund(amount(300)), refund(amount(300), "2024-08-10 13:00"),
+                userId="tester", region="APAC", **dear,
+            ),
             payment("settled", paid(reference="x"), refund(), userId="tester"),
         ],
         lookup_keys=listed("refund_references", "x", "x", None),

@@ -52,9 +52,12 @@ def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[str], name:
     earlier_slices = (
         Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
-    # Only the first group of a slice can have begun earlier: at most one row per partition.
+    # Only the last group of a slice can run on, and only the first can have begun earlier. Both
+    # broadcasts thus hold at most one row per partition.
+    last_groups = sliced.groupBy("_slice").agg(F.max("_group").alias("_slice_end"))
     head_starts = (
-        sliced.groupBy("_group", "_slice")
+        sliced.join(F.broadcast(last_groups), F.expr("_group = _slice_end"), "left_semi")
+        .groupBy("_group", "_slice")
         .count()
         .select("_group", "_slice", F.sum("count").over(earlier_slices).alias("_earlier"))
         .where("_earlier > 0")

@@ -1,5 +1,7 @@
 """Parquet tables and working space on whatever file system the cluster uses."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -108,15 +110,17 @@ def complete_tables(spark: SparkSession, folder: str) -> list[str]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session without the setting gets a temporary folder. On a cluster that would lose
-    data with the first lost machine, so there the setting is required.
+    Only a local session without the setting gets a temporary folder, which goes when the process
+    ends. On a cluster that would lose data with the first lost machine, so there the setting is required.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+    own_folder = tempfile.mkdtemp(prefix="tillbook-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(own_folder)
     return spark.sparkContext.getCheckpointDir()
 
 
