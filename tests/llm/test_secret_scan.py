@@ -17,7 +17,7 @@ from tillbook.llm.character_network import CONTEXT, VALUE, CharacterNetwork, sym
 from tillbook.llm.learning import sigmoid
 from tillbook.llm.secret_labels import bootstrap_findings
 from tillbook.llm.secret_rules import CANDIDATE_KIND, candidates
-from tillbook.llm.secret_scan import fit_secret_model, masked, platt_scaling, recall_threshold, scan_secrets
+from tillbook.llm.secret_scan import fit_secret_model, mask_secrets, platt_scaling, recall_threshold, scan_secrets
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 FRAGMENTS = ["token", "ToKen", "toKen", "API_key", "=", ": ", "'", "😀", " ", "AKIA", "A1B2C3D4", "0a1b2c3d4e5f"]
@@ -87,11 +87,10 @@ def test_masking_covers_overlaps_once_and_leaves_odd_texts(spark, model):
     cases = {
         f"😀 token = \"{'ab12' * 8}\", passwd:hunter22": '😀 token = "[SECRET]", passwd:[SECRET]',
         f"AKIA{'Q7' * 8}{'0' * 20}abcdef é": "[SECRET] é",
-        **{text: text for text in ODD_TEXTS},
+        **dict.fromkeys(ODD_TEXTS),
     }
-    scanned = scan_secrets(documents(spark, [(None, text) for text in cases] * 2), model)
-    rows = rows_of(scanned.select("text", masked("text", "secrets").alias("clean")))
-    assert len(rows) == 2 * len(cases) and {row["text"]: row["clean"] for row in rows} == cases
+    rows = rows_of(mask_secrets(documents(spark, [(None, text) for text in cases] * 2), model))
+    assert len(rows) == 2 * len(cases) and {row["text"]: row["masked_text"] for row in rows} == cases
 
 
 def test_without_examples_the_rules_still_apply(spark):

@@ -24,7 +24,8 @@ def winners(lists: SortedLists, queries: np.ndarray, k: int) -> list[tuple]:
 @settings(deadline=None)
 def test_bounds_pick_the_best_rows_with_ties_to_the_earlier(vectors, queries, k):
     best = np.argsort(-(queries @ vectors.T), axis=1, kind="stable")[:, :k]
-    assert winners(SortedLists(vectors), queries, k) == [(q, row) for q, rows in enumerate(best) for row in sorted(rows)]
+    expected = [(query, row) for query, rows in enumerate(best) for row in sorted(rows)]
+    assert winners(SortedLists(vectors), queries, k) == expected
 
 
 def test_reading_stops_once_outsiders_cannot_qualify():

@@ -115,8 +115,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, switch_penal
     the probability of the language given those spans. ``switch_penalty`` is in natural log units.
 
     A text that is null or has no letter is ``und`` with score 0 and no spans, as is every text if no
-    language was learned. Letters of a script that no language uses lower the score. Each row is judged by its text alone, and all rows and columns stay, except
-    that one named ``language`` is replaced.
+    language was learned. Letters of a script that no language uses lower the score. Each row is judged
+    by its text alone, and all rows and columns stay, except that one named ``language`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     # A task holds a score for every word and language, so more languages mean less text at a time.

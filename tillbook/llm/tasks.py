@@ -4,6 +4,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing
 from itertools import pairwise
 from pathlib import Path
 from typing import TypeVar
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tillbook
-from tillbook.sources.storage import child, hadoop_path, new_folder
+from tillbook.sources.storage import hadoop_path, new_folder
 
 Batches = Iterator[pa.RecordBatch]
 Item = TypeVar("Item")
@@ -111,11 +112,8 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    file_system, location = hadoop_path(spark, child(new_folder(spark, "code"), "tillbook-tasks.zip"))
-    stream = file_system.create(location)
-    try:
+    file_system, location = hadoop_path(spark, f"{new_folder(spark, package.name)}.zip")
+    with closing(file_system.create(location)) as stream:
         stream.write(content.getvalue())
-    finally:
-        stream.close()
     spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
     _equipped.add(spark.sparkContext)

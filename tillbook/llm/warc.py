@@ -29,11 +29,14 @@ HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCon
 NO_URL = "about:blank"
 
 
-def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 0) -> None:
+def write_archives(
+    pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 0, per_archive: int = 10_000
+) -> None:
     """Write a gzipped record for each row of ``page_id``, ``url`` and ``html`` into a new folder.
 
     Among pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id
-    is stored as a response and the others as revisits of it. Each task writes one archive.
+    is stored as a response and the others as revisits of it. A task begins a new archive after
+    ``per_archive`` records.
 
     A null ``html`` is an empty payload and a null ``url`` is ``about:blank``. A page without an id
     is always a response. A repeated row is written again, as a record of the same type and id.
@@ -61,7 +64,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
             .drop("first_id")
         )
         lines = map_batches(captures.join(originals, "sha1", "left"), encode, "line binary")
-        lines.select(F.col("line").cast("string")).write.text(folder, compression="none", lineSep="\0")
+        writer = lines.select(F.col("line").cast("string")).write.option("maxRecordsPerFile", per_archive)
+        writer.text(folder, compression="none", lineSep="\0")
 
     file_system, written = hadoop_path(spark, child(folder, "part-*.txt"))
     for status in file_system.globStatus(written):
