@@ -13,7 +13,7 @@ from tillbook.llm.mixing import draw_mixture
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.queries import STANDING_MIX, corpus_table, standing_tokenizer
 from tillbook.llm.secret_labels import bootstrap_findings
-from tillbook.llm.secret_scan import fit_secret_model, masked, scan_secrets
+from tillbook.llm.secret_scan import fit_secret_model, mask_secrets
 from tillbook.sources.storage import new_folder, store_table
 
 # Low enough that a text in two languages stays, whatever their shares.
@@ -38,17 +38,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs, MinHashPlan(percent=80))
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mask and correct ``n_chars``. All documents stay, and clean ones as they were."""
-    scanned = scan_secrets(_wrapped(docs), fit_secret_model(bootstrap_findings(docs)))
-    cleaned = F.col("row").withField("text", F.col("text"))
+    scanned = mask_secrets(_wrapped(docs), fit_secret_model(bootstrap_findings(docs)))
+    cleaned = F.col("row").withField("text", F.col("masked_text"))
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return (
-        scanned.withColumn("text", masked("text", "secrets"))
-        .withColumn("row", F.when(F.size("secrets") > 0, cleaned).otherwise(F.col("row")))
-        .select("row.*")
-    )
+        cleaned = cleaned.withField("n_chars", F.length("masked_text").cast(docs.schema["n_chars"].dataType))
+    return scanned.select(F.inline(F.array(F.when(F.isnull("masked_text"), F.col("row")).otherwise(cleaned))))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +60,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 STAGES = [
     ("language_id", keep_known_languages),
     ("near_dedup", keep_one_of_each_group),
-    ("secret_scan", mask_secrets),
+    ("secret_scan", hide_secrets),
     ("mixing", mix_sources),
     ("packing", pack_sequences),
 ]
