@@ -53,11 +53,14 @@ def test_a_forest_finds_the_smallest_reachable_position(links):
     assert dict(enumerate(forest.roots)) == smallest_reachable(range(20), links)
 
 
-def test_components_of_chains_a_hub_and_loops(spark):
+@pytest.mark.parametrize("links_per_task", [10, 1000])
+def test_components_of_chains_a_hub_and_loops(spark, links_per_task):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     shuffled = random.Random(0).sample(range(100, 160), 60)
     links = [*pairwise(range(-5, 40)), *pairwise(shuffled), *((299, n) for n in range(200, 299)), (7, 7), (2, 1)]
-    with scratch_tables(spark, "test") as store:
-        found = dict(values(connected_components(frame(spark, "a long, b long", links), store)))
+    with scratch_tables(session, "test") as store:
+        found = dict(values(connected_components(frame(session, "a long, b long", links), store, links_per_task)))
     assert found == smallest_reachable({node for link in links for node in link}, links)
 
 

@@ -1,38 +1,49 @@
 """Connected components: of a table of links on Spark, and of one tile's links inside a task."""
 
+import math
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.tables import Store
+from tillbook.llm.tasks import Batches, map_batches, pooled
 from tillbook.operators.joins import splittable
 
 
-def connected_components(links: DataFrame, store: Store) -> DataFrame:
+def connected_components(links: DataFrame, store: Store, links_per_task: int = 500_000) -> DataFrame:
     """``node`` and ``component``, the smallest id it reaches, for each id linked to another.
 
-    ``links`` has two columns of ids and should be stored. Large-star and small-star steps (Kiveris
-    et al., "Connected Components in MapReduce and Beyond", 2014) alternate until only stars are
-    left, which takes a logarithmic number of passes even for a chain. Each step is a minimum and a
-    join, so the neighbours of a hub are never gathered in one task.
+    ``links`` has two columns of non-null ids and should be stored. In each pass, every task reduces
+    a bounded share of the links to stars, and then a large-star and a small-star step join the stars
+    of different tasks (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Even a
+    chain takes a logarithmic number of passes. Each step is a minimum and a join, so the neighbours
+    of a hub are never gathered in one task.
     """
-    edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+
+    def reduce_to_stars(batches: Batches) -> Batches:
+        for pool in pooled(batches, len, links_per_task):
+            ends = [column.to_numpy() for column in pa.concat_batches(pool).columns]
+            ids, positions = np.unique(np.concatenate(ends), return_inverse=True)
+            forest = Forest(len(ids))
+            forest.link(*positions.reshape(2, -1))
+            yield pa.record_batch({"high": ids, "low": ids[forest.roots]}).filter(ids != ids[forest.roots])
+
     while True:
+        tasks = max(1, math.ceil(links.count() / links_per_task))
+        stars = store(map_batches(links.coalesce(tasks), reduce_to_stars, "high long, low long"))
         neighbours = store(
-            edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+            stars.selectExpr("stack(2, high, low, low, high) AS (node, other)")
             .groupBy("node")
             .agg(F.min("other").alias("lowest"), F.max("other").alias("highest"))
         )
         centres = neighbours.selectExpr("node", "least(node, lowest) AS component")
         if neighbours.where("lowest < node AND lowest != highest").isEmpty():
             return centres
-        lowered = edges.join(centres.toDF("low", "centre"), "low").select("high", "centre")
+        lowered = stars.join(centres.toDF("low", "centre"), "low").select("high", "centre")
         targets = splittable(lowered.groupBy("high").agg(F.min("centre").alias("low")))
-        edges = store(
-            lowered.join(targets, "high")
-            .selectExpr("if(centre = low, high, centre) AS high", "low")
-            .distinct()
-        )
+        links = store(lowered.join(targets, "high").selectExpr("if(centre = low, high, centre) AS high", "low"))
 
 
 class Forest:

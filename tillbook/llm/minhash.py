@@ -12,7 +12,7 @@ and only the rest have their texts compared. Large groups of copies cost linear
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -81,17 +81,29 @@ class MinHashPlan:
 
     def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The Jaccard similarity that packed signatures suggest. Their words run along the last axis."""
-        different = left ^ right
-        for shift in (4, 2, 1):
-            if shift < self.bits:
-                different |= different >> shift
-        lowest_bits = np.uint64((2**64 - 1) // (2**self.bits - 1))
-        return self._corrected(np.bitwise_count(different.view(np.uint64) & lowest_bits).sum(axis=-1))
+        unequal = (left ^ right).view(np.uint64)
+        different = reduce(np.bitwise_or, (unequal >> n for n in range(self.bits)))
+        return self._corrected(np.bitwise_count(different & self._lowest_bits).sum(axis=-1))
+
+    def estimate_column(self, left: str, right: str) -> Column:
+        """:meth:`estimate` for two columns of signatures."""
+
+        def mismatches(a: Column, b: Column) -> Column:
+            shifted = (F.shiftright(a.bitwiseXOR(b), n) for n in range(self.bits))
+            different = reduce(lambda x, y: x.bitwiseOR(y), shifted)
+            return F.bit_count(different.bitwiseAND(int(self._lowest_bits.view(np.int64))))
+
+        return self._corrected(F.aggregate(F.zip_with(left, right, mismatches), F.lit(0), lambda n, m: n + m))
 
     def links(self, shared, left_size, right_size):
         """Whether sets of these sizes, with ``shared`` elements in common, are similar enough."""
         return (shared > 0) & (100 * shared >= self.percent * (left_size + right_size - shared))
 
+    @property
+    def _lowest_bits(self) -> np.uint64:
+        """A word in which the lowest bit of every field is set."""
+        return np.uint64((2**64 - 1) // (2**self.bits - 1))
+
     def _corrected(self, mismatches):
         """Different minima still agree in their low bits by chance, once in 2^bits."""
         return 1 - mismatches / (self.minima * (1 - 0.5**self.bits))
@@ -209,43 +221,48 @@ def _near_links(docs: DataFrame, sketches: DataFrame, plan: MinHashPlan, store:
         .drop("members")
     )
     members = store(banded.join(splittable(shared), "bucket"))
-    candidates = store(sketches.join(splittable(members.select("doc_id").distinct()), "doc_id", "left_semi"))
-    texts = docs.join(candidates, "doc_id", "left_semi").withColumn("content", F.xxhash64("text"))
-    texts = store(drop_copies(texts, ["doc_id", "content"]).drop("content"))
-
-    groups = connected_components(store(_pivot_links(members, candidates, texts, plan)), store)
-    grouped = members.join(groups.toDF("doc_id", "component"), "doc_id", "left").selectExpr(
-        "bucket", "doc_id", "n_shingles", "coalesce(component, doc_id) AS component"
+    pivots = members.groupBy("doc_id").agg(F.collect_set("pivot").alias("pivots"))
+    candidates = sketches.join(pivots, "doc_id").join(docs, "doc_id").withColumn("content", F.xxhash64("text", "bands"))
+    candidates = store(drop_copies(candidates, ["doc_id", "content"]).drop("content"))
+
+    groups = connected_components(store(_pivot_links(candidates, plan)), store)
+    grouped = (
+        members.select("bucket", "doc_id")
+        .join(candidates.drop("text", "pivots"), "doc_id")
+        .join(groups.toDF("doc_id", "component"), "doc_id", "left")
+        .withColumn("band", F.array_position("bands", F.col("bucket")).cast("int"))
+        .where("band > 0")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+        .withColumn("earlier_bands", F.expr("slice(bands, 1, band - 1)"))
+        .drop("bands")
     )
-    return groups.union(_links_between_groups(store(grouped), candidates, texts, plan))
+    return groups.union(_links_between_groups(store(grouped), candidates.select("doc_id", "text"), plan))
 
 
-def _pivot_links(members: DataFrame, sketches: DataFrame, texts: DataFrame, plan: MinHashPlan) -> DataFrame:
+def _pivot_links(candidates: DataFrame, plan: MinHashPlan) -> DataFrame:
     """The confirmed links between each document and the smallest id of each of its buckets."""
 
-    def of_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-        return pairs.join(values.toDF("doc_id", "own"), "doc_id").join(values.toDF("pivot", "other"), "pivot")
-
-    def promising(batches: Batches) -> Batches:
-        for batch in batches:
-            estimate = plan.estimate(matrix_of(batch["own"]), matrix_of(batch["other"]))
-            yield batch.select(["doc_id", "pivot"]).filter(estimate >= plan.least_estimate)
-
     def confirmed(batches: Batches) -> Batches:
-        for batch in sliced(batches, "own"):
-            sides = (shingle_sets(batch[side], plan.shingle_words) for side in ("own", "other"))
+        for batch in sliced(batches, "text"):
+            sides = (shingle_sets(batch[side], plan.shingle_words) for side in ("text", "pivot_text"))
             linked = [
                 plan.links(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)) for a, b in zip(*sides)
             ]
             yield batch.select(["doc_id", "pivot"]).filter(linked)
 
-    pairs = members.where("doc_id != pivot").select("doc_id", "pivot").distinct()
-    schema = "doc_id long, pivot long"
-    pairs = map_batches(of_both(pairs, sketches.select("doc_id", "signature")), promising, schema)
-    return map_batches(of_both(pairs, texts), confirmed, schema)
+    pivots = candidates.selectExpr("doc_id AS pivot", "signature AS pivot_signature", "text AS pivot_text")
+    promising = (
+        candidates.select("doc_id", "signature", F.explode("pivots").alias("pivot"))
+        .where("doc_id != pivot")
+        .join(pivots, "pivot")
+        .where(plan.estimate_column("signature", "pivot_signature") >= plan.least_estimate)
+        .select("doc_id", "pivot", "pivot_text")
+        .join(candidates.select("doc_id", "text"), "doc_id")
+    )
+    return map_batches(promising, confirmed, "doc_id long, pivot long")
 
 
-def _links_between_groups(members: DataFrame, sketches: DataFrame, texts: DataFrame, plan: MinHashPlan) -> DataFrame:
+def _links_between_groups(members: DataFrame, texts: DataFrame, plan: MinHashPlan) -> DataFrame:
     """The confirmed links between components that meet in a bucket.
 
     In a bucket too large for one block, the largest component gets blocks of its own, which are
@@ -272,18 +289,9 @@ def _links_between_groups(members: DataFrame, sketches: DataFrame, texts: DataFr
         .withColumns({"own_blocks": blocks(own_load), "open_blocks": blocks(F.col("load") - own_load)})
     )
     apart = "own_blocks > 0 AND component = largest.component"
-    placed = (
-        members.drop("n_shingles")
-        .join(splittable(mixed), "bucket")
-        .join(sketches, "doc_id")
-        .withColumn("band", F.array_position("bands", F.col("bucket")).cast("int"))
-        .where("band > 0")
-    )
-    tiles = spread_over_tiles(
-        placed,
-        F.expr(f"if({apart}, open_blocks + pmod(xxhash64(doc_id), own_blocks), pmod(xxhash64(doc_id), open_blocks))"),
-        F.expr(f"if({apart}, open_blocks, open_blocks + own_blocks)"),
-    ).withColumn("earlier_bands", F.expr("slice(bands, 1, band - 1)"))
+    block = f"if({apart}, open_blocks + pmod(xxhash64(doc_id), own_blocks), pmod(xxhash64(doc_id), open_blocks))"
+    partners = f"if({apart}, open_blocks, open_blocks + own_blocks)"
+    tiles = spread_over_tiles(members.join(splittable(mixed), "bucket"), F.expr(block), F.expr(partners))
     keys = ["bucket", "band", *TILE]
     tiles = tiles.select(*keys, "block", "doc_id", "component", "n_shingles", "signature", "earlier_bands")
     shortlisted = map_groups(tiles, keys, shortlist, tiles.schema.simpleString())
