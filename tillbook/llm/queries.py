@@ -19,15 +19,26 @@ from tillbook.llm.sharding import ShardTable, write_shards
 from tillbook.llm.top_k import quantize, top_k_search
 from tillbook.llm.warc import archived_pages, read_archives, write_archives
 from tillbook.llm.words import is_held_out
-from tillbook.sources.storage import child, new_folder
+from tillbook.sources.storage import child, hadoop_path, new_folder
 
 STANDING_MIX = MixPlan(weights=(5, 2, 1), volume=1.5, max_passes=2)
 SHARD_NAMES = tuple(f"shard-{number:03d}" for number in range(32))
 TOKENIZER_NAME = "byte_bpe_50k.json"
 
+LEAST_SHARE_BYTES = 2 << 20
+ROW_GROUP_BYTES = 128 << 20
+
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(child(folder, f"{name}.parquet"))
+    """A table of the folder. One that is a single small file, which Spark cannot split, is dealt over the cores."""
+    path = child(folder, f"{name}.parquet")
+    table = spark.read.parquet(path)
+    file_system, location = hadoop_path(spark, path)
+    status = file_system.getFileStatus(location)
+    if status.isFile() and 2 * LEAST_SHARE_BYTES <= status.getLen() <= ROW_GROUP_BYTES:
+        shares = min(spark.sparkContext.defaultParallelism, status.getLen() // LEAST_SHARE_BYTES)
+        return table.repartition(shares, table.columns[0]).sortWithinPartitions(table.columns[0])
+    return table
 
 
 def standing_tokenizer(folder: str | None = None) -> str:
