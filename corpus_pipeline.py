@@ -16,8 +16,8 @@ from tillbook.llm.secret_labels import bootstrap_findings
 from tillbook.llm.secret_scan import fit_secret_model, mask_secrets
 from tillbook.sources.storage import new_folder, store_table
 
-# Low enough that a text in two languages stays, whatever their shares.
-MIN_LANGUAGE_SCORE = 0.4
+# A text with a quoted passage stays; one that is half in one language and half in another does not.
+MIN_LANGUAGE_SCORE = 0.65
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
