@@ -94,7 +94,7 @@ def test_held_out_documents_are_likelier_than_under_word_counts(spark, data_dir)
 def test_odd_rows_and_words_beyond_the_head(spark):
     training = [*ODD_TEXTS, "a a a a b b c", "a a a a b b c", "d E"]
     texts = [*training, "e unseen UNSEEN a", "a b " * 15_000]
-    plan = ModelPlan(listed_words=1, head_words=3, round_shares=(1,))
+    plan = ModelPlan(listed_words=1, head_words=3, phase_shares=(1,))
     model = fit_language_model(documents(spark, enumerate(training)), plan)
     scores = rows_of(score_documents(documents(spark, [*enumerate(texts), (10, texts[10])]), model))
     assert counted_columns(scores) == counted_scores(training, [*texts[:11], *texts[10:]])

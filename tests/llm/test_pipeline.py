@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, rows_of, sample_rows
 from tillbook.sources.storage import store_table
@@ -14,15 +16,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     planted = [
         (1000, longest[1].upper()[:10] + longest[1][10:] + " the end", "en", "src0"),
         (1001, leaking, None, None, len(leaking)),
+        (1002, longest[1][900:1500] + " 4000400040004000", "en", None),
         *enumerate(ODD_TEXTS, 2000),
         samples[0],
     ]
-    docs = given = documents(spark, samples + planted)
+    # One text is spoilt on purpose with a byte that is not UTF-8.
+    spoilt = F.expr("if(doc_id = 1002, string(binary(text) || X'FF'), text)")
+    docs = given = documents(spark, [*samples, *planted]).withColumn("text", spoilt)
     results = []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == given.dtypes
         docs = store_table(stage(spark, docs, "unused"), str(tmp_path), name)
-        results.append(rows_of(docs))
+        results.append(rows_of(docs.where("doc_id <> 1002")))
     known, distinct, cleaned, mixed, _ = (Counter(row["doc_id"] for row in rows) for rows in results)
 
     assert not known.keys() & {2000, 2001, 2002, 2005} and sum(row[0] in known for row in samples) >= 196
@@ -36,6 +41,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
 
     assert set(mixed.values()) == {1, 2} and all(row == after[row["doc_id"]] for row in results[3])
     assert Counter(piece["doc_id"] for piece in results[4] if piece["start"] == 0) == mixed
+    assert not docs.where("doc_id = 1002").isEmpty()
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

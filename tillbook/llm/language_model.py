@@ -35,9 +35,12 @@ END_WORD = ""
 
 LONGEST_HEAD_WORD = 64
 COUNTING_POOL_WORDS = 1 << 20
-SCORING_POOL_TOKENS = 1 << 22
+SCORING_POOL_TOKENS = 6_000_000
 LEAST_UPDATES_PER_BATCH = 48
 
+# In a scoring pool, a row counts for its tokens and this many more.
+ROW_LOAD = 64
+
 PARTIAL_SCORE_SCHEMA = (
     "doc_id long, n_tokens long, n_rare long, listed_log double, rare_log double, tail array<string>,"
     " network_log double"
@@ -53,10 +56,10 @@ class ModelPlan:
     well above ``listed_words``. The defaults are small, so that every token can be both trained on
     and scored in about three microseconds of one core.
 
-    Training is one pass over all documents, which are dealt to rounds in the proportions
-    ``round_shares``. In a round every partition trains its own copy of the network, on at most
+    Training is one pass over all documents, which are dealt to phases in the proportions
+    ``phase_shares``. In a phase every partition trains its own copy of the network, on at most
     ``lanes`` streams and with gradients reaching back ``window`` tokens, and the copies are averaged.
-    The first rounds are short because copies agree least at the start.
+    The first phases are short because copies agree least at the start.
     """
 
     hidden: int = 16
@@ -64,7 +67,7 @@ class ModelPlan:
     classes: int = 24
     head_words: int = 1 << 18
     smoothing: float = 0.1
-    round_shares: Sequence[int] = (1, 4, 27)
+    phase_shares: Sequence[int] = (1, 4, 27)
     lanes: int = 512
     window: int = 16
     learning_rate: float = 0.01
@@ -131,9 +134,9 @@ def fit_language_model(docs: DataFrame, plan: ModelPlan = ModelPlan()) -> Langua
     shared_head = docs.sparkSession.sparkContext.broadcast(head)
 
     network = RecurrentNetwork.untrained(head.frequencies, plan.classes, plan.hidden, plan.seed)
-    lot = F.pmod(F.xxhash64("text", F.lit(plan.seed)), F.lit(sum(plan.round_shares)))
-    for first, end in pairwise(accumulate(plan.round_shares, initial=0)):
-        network = _train_round(texts.where(lot.isin(*range(first, end))), shared_head, network, plan)
+    lot = F.pmod(F.xxhash64("text", F.lit(plan.seed)), F.lit(sum(plan.phase_shares)))
+    for first, end in pairwise(accumulate(plan.phase_shares, initial=0)):
+        network = _train_phase(texts.where(lot.isin(*range(first, end))), shared_head, network, plan)
     return LanguageModel(counts, shared_head, network)
 
 
@@ -151,7 +154,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Batches) -> Batches:
         read = (_read_with_head(batch, shared_head.value) for batch in sliced(batches, "text"))
-        for pool in pooled(read, lambda part: len(part[1]), SCORING_POOL_TOKENS):
+        for pool in pooled(read, lambda part: ROW_LOAD * len(part[0]) + len(part[1]), SCORING_POOL_TOKENS):
             rows, ids = pa.concat_batches([rows for rows, _ in pool]), np.concatenate([ids for _, ids in pool])
             likelihoods = network.log_likelihoods(ids, rows["n_tokens"].to_numpy())
             yield rows.append_column("network_log", pa.array(likelihoods / math.log(10)))
@@ -215,7 +218,7 @@ def _head_of(counts: DataFrame, plan: ModelPlan) -> Head:
     )
 
 
-def _train_round(
+def _train_phase(
     texts: DataFrame, shared_head: Broadcast[Head], network: RecurrentNetwork, plan: ModelPlan
 ) -> RecurrentNetwork:
     """Train a copy of the network on each partition, and average the copies by the tokens they saw."""

@@ -31,6 +31,9 @@ PIECE_SCHEMA = (
 )
 ENCODE_BYTES = 2 << 20
 
+# In a pool, a row counts for its tokens and this many more.
+ROW_LOAD = 32
+
 # Rows, sequences and steps are numbered from the partition's number times this.
 IDS_PER_PARTITION = 1 << 33
 
@@ -104,10 +107,11 @@ def pack_documents(
         encoder = encoder_for(definition.value)
         packer = _PartitionPacker(plan, TaskContext.get().partitionId() * IDS_PER_PARTITION)
         encoded = (_Encoded.of(batch, encoder, end_id) for batch in sliced(batches, "text", ENCODE_BYTES))
-        for pool in pooled(encoded, lambda part: len(part.ids), plan.pool_tokens):
+        for pool in pooled(encoded, lambda part: len(part.ids) + ROW_LOAD * len(part.lengths), plan.pool_tokens):
             yield packer.pack(pool)
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), pack, PIECE_SCHEMA)
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    return map_batches(texts, pack, PIECE_SCHEMA)
 
 
 def pack_lengths(lengths: list[int], plan: PackingPlan) -> dict[int, list[Window]]:

@@ -1,4 +1,4 @@
-"""Labelled findings for a corpus whose findings nobody has reviewed yet."""
+"""Labelled findings for a corpus whose findings nobody has labelled yet."""
 
 import random
 import re
@@ -36,7 +36,8 @@ def bootstrap_findings(docs: DataFrame, donors: int = 4_000, seed: int = 0) -> D
     Null texts give nothing.
     """
     chance = donors / max(1, docs.count())
-    texts = docs.select("text", (uniform("text", F.lit(seed)) < chance).alias("is_donor")).dropna()
+    is_donor = uniform("text", F.lit(seed)) < chance
+    texts = docs.dropna(subset="text").select(F.make_valid_utf8("text").alias("text"), is_donor.alias("is_donor"))
 
     def label(batches: Batches) -> Batches:
         for batch in sliced(batches, "text"):

@@ -48,13 +48,16 @@ def map_groups(
 def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A column function that gives ``function`` about ``slice_bytes`` of whole texts at a time."""
+    """A column function that gives ``function`` about ``slice_bytes`` of whole texts at a time.
+
+    Bytes that are not UTF-8 reach it as replacement characters.
+    """
     ship_library(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in byte_slices(texts, slice_bytes)])
 
-    return F.arrow_udf(apply, result)
+    return lambda text: F.arrow_udf(apply, result)(F.make_valid_utf8(text))
 
 
 def byte_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:

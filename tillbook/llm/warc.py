@@ -46,7 +46,7 @@ def write_archives(
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.select(
         "page_id",
-        F.coalesce("url", F.lit(NO_URL)).alias("url"),
+        F.coalesce(F.make_valid_utf8("url"), F.lit(NO_URL)).alias("url"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumn("sha1", F.unhex(F.sha1("payload")))
 
