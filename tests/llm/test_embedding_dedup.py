@@ -15,7 +15,9 @@ EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 def clustered_rows(spread: float) -> list[tuple]:
     random = np.random.default_rng(0)
     centres = random.normal(size=(40, 24))[np.maximum(random.integers(-20, 40, 400), 0)]
-    vectors = (centres + random.normal(0, spread, centres.shape)).astype(np.float32)
+    # Half of the vectors are so close to their centre that they form cliques.
+    noise = random.normal(0, spread, centres.shape) * random.choice([0.2, 1], (400, 1))
+    vectors = (centres + noise).astype(np.float32)
     vectors[::7] = vectors[0]
     return [(n, vector.tolist(), int(n % 5 == 0)) for n, vector in enumerate(vectors)]
 
@@ -56,7 +58,7 @@ def test_work_for_each_row_grows_slowly_with_the_label():
 
 @pytest.mark.parametrize(
     ("plan", "spread", "tables"),
-    [(CodePlan(block_rows=100), 0.28, 1), (CodePlan(0.995, block_rows=24), 0.07, 7)],
+    [(CodePlan(block_rows=100), 0.28, 1), (CodePlan(0.995, block_rows=24, max_anchors=20), 0.07, 7)],
     ids=["tiles", "buckets and tiles"],
 )
 def test_links_and_groups_equal_those_of_all_pairs(spark, plan, spread, tables):

@@ -19,7 +19,7 @@ from tillbook.llm import queries
 from tillbook.llm.components import Forest, connected_components
 from tillbook.llm.tables import scratch_tables, total_before
 from tillbook.llm.tasks import byte_slices
-from tillbook.llm.tiles import TILE, spread_over_tiles, strips
+from tillbook.llm.tiles import TILE, strips, tiles_of
 from tillbook.llm.words import Words
 from tillbook.sql_equivalents import sql_equivalents
 
@@ -64,14 +64,17 @@ def test_components_of_chains_a_hub_and_loops(spark, links_per_task):
     assert found == smallest_reachable({node for link in links for node in link}, links)
 
 
-def test_every_pair_meets_in_exactly_one_tile(spark):
-    tiles = spread_over_tiles(spark.range(450), F.col("id") % 3, F.lit(3)).toPandas()
+def test_every_pair_of_different_groups_meets_in_exactly_one_tile(spark):
+    rows = spark.range(900).selectExpr("id", "0 AS bucket", "least(id, 300) AS group")
+    tiles = tiles_of(rows, ["bucket"], "id", F.lit(1), block_load=150).toPandas().groupby(list(TILE))
     met = Counter()
-    for _, tile in tiles.groupby(list(TILE)):
+    for _, tile in tiles:
         ids = tile["id"].to_numpy()
         for left, right, wanted in strips(pa.table(tile)):
             met.update(tuple(sorted((ids[left[a]], ids[right[b]]))) for a, b in np.argwhere(wanted))
-    assert met == Counter(combinations(range(450), 2))
+    assert met == Counter((a, b) for a, b in combinations(range(900), 2) if a < 300)
+    # Two open blocks meet each other and the four of the large group, which never meet.
+    assert len(tiles) == 3 + 2 * 4 and tiles.size().max() < 350
 
 
 def test_totals_are_carried_from_slice_to_slice(spark):

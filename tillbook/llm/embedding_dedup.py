@@ -4,8 +4,9 @@ A vector is turned by a random rotation and kept as one sign bit per dimension w
 factor (Gao and Long, "RaBitQ", 2024). That gives an unbiased estimate of its inner product with any
 other vector, and a confidence bound. Only pairs whose bound reaches the threshold are recomputed.
 
-Equal vectors are reduced to one first. The rest are compared in tiles, after a large label has
-been narrowed to buckets of vectors that lie on the same sides of random hyperplanes.
+Equal vectors are reduced to one first. Vectors that crowd around one of a few sampled anchors form
+a clique, whose links are counted without comparing them. All other pairs are searched in tiles,
+after a large label has been narrowed to buckets on the same sides of random hyperplanes.
 """
 
 import math
@@ -19,17 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.components import Forest, connected_components
-from tillbook.llm.tables import Store, one_per_id, scratch_tables, usable_vector
+from tillbook.llm.tables import Store, one_per_id, scratch_tables, uniform, usable_vector
 from tillbook.llm.tasks import Batches, equal_runs, map_batches, map_groups
-from tillbook.llm.tiles import TILE, matrix_of, spread_over_tiles, strips
+from tillbook.llm.tiles import TILE, matrix_of, strips, tiles_of
 from tillbook.operators.joins import splittable
 from tillbook.sources.storage import pin
 
 CODED_SCHEMA = (
     "vec_id long, cohort long, copies long, embedding array<double>, code binary, correction float,"
-    " buckets array<long>"
+    " buckets array<long>, anchor long"
 )
 
+# Enough that a crowd which fills a block is all but sure to hold an anchor.
+ANCHORS_PER_BLOCK = 8
+
 
 @dataclass(frozen=True)
 class CodePlan:
@@ -37,12 +41,14 @@ class CodePlan:
 
     Vectors are linked when their cosine is at least ``threshold``. A pair just at it is lost with a
     chance of ``miss_rate`` at most in the buckets, and again at the bound; closer pairs far more
-    rarely. A block has about ``block_rows`` vectors, which bounds a task's memory.
+    rarely. A block has about ``block_rows`` vectors, which bounds a task's memory. At most
+    ``max_anchors`` vectors are broadcast as anchors, which save work and change no result.
     """
 
     threshold: float = 0.93
     miss_rate: float = 1e-6
     block_rows: int = 2048
+    max_anchors: int = 1024
     seed: int = 0
 
     def __post_init__(self):
@@ -94,9 +100,7 @@ class BinaryCodes:
 
 def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
     """Non-zero vectors at unit length, turned at random in a space of whole 64-bit words."""
-    scaled = _scaled(vectors)
-    units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-    return (units @ _rotation(vectors.shape[1], seed)).astype(np.float32)
+    return (_units(vectors) @ _rotation(vectors.shape[1], seed)).astype(np.float32)
 
 
 def embedding_duplicate_groups(embeddings: DataFrame, plan: CodePlan = CodePlan()) -> DataFrame:
@@ -115,6 +119,7 @@ def embedding_duplicate_groups(embeddings: DataFrame, plan: CodePlan = CodePlan(
             vectors.where(linkable)
             .groupBy("label", "embedding")
             .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+            .withColumn("cohort", F.xxhash64("label", F.size("embedding")))
         )
         found = store(_search(distinct, plan, store))
         components = connected_components(found.select("first_id", "root"), store).toDF("first_id", "component")
@@ -135,32 +140,37 @@ def embedding_duplicate_groups(embeddings: DataFrame, plan: CodePlan = CodePlan(
 
 
 def _search(distinct: DataFrame, plan: CodePlan, store: Store) -> DataFrame:
-    """For each vector and tile in which it has links: how many, and the smallest id it reaches there."""
-    vectors = distinct.selectExpr("first_id AS vec_id", "label", "size(embedding) AS length", "copies", "embedding")
-    cohorts = vectors.groupBy("label", "length").agg(F.min("vec_id").alias("cohort"), F.count("*").alias("rows"))
-    vectors = vectors.join(splittable(cohorts), ["label", "length"]).drop("label")
-    coded = store(map_batches(vectors, lambda batches: _encode(batches, plan), CODED_SCHEMA))
+    """For each vector and clique or tile in which it has links: how many, and an id that it reaches there."""
+    vectors = distinct.selectExpr("first_id AS vec_id", "cohort", "copies", "embedding")
+    lot = uniform("vec_id", F.lit(plan.seed))
+    chance = min(ANCHORS_PER_BLOCK / plan.block_rows, plan.max_anchors / max(1, distinct.count()))
+    anchors = vectors.where(lot < chance).orderBy(lot).limit(plan.max_anchors)
+    anchors = distinct.sparkSession.sparkContext.broadcast(anchors.toArrow())
+    vectors = vectors.join(splittable(vectors.groupBy("cohort").count()), "cohort")
+    coded = store(map_batches(vectors, lambda batches: _encode(batches, anchors.value, plan), CODED_SCHEMA))
+
+    # There are no more cliques than anchors.
+    cliques = F.broadcast(coded.groupBy("anchor").agg(F.sum("copies").alias("size")))
+    in_cliques = coded.join(cliques, "anchor").selectExpr("vec_id", "size - copies", "anchor")
 
     bucket = ["cohort", "table", "bucket"]
-    members = coded.select("*", F.posexplode("buckets").alias("table", "bucket"))
-    sizes = splittable(members.groupBy(*bucket).count().where("count > 1"))
-    blocks = F.ceil(F.col("count") / plan.block_rows)
-    tiles = spread_over_tiles(
-        members.withColumn("earlier_buckets", F.expr("slice(buckets, 1, table)")).drop("buckets").join(sizes, bucket),
-        F.pmod(F.xxhash64("vec_id"), blocks),
-        blocks,
+    members = (
+        coded.select("*", F.coalesce("anchor", "vec_id").alias("group"), F.posexplode("buckets").alias(*bucket[1:]))
+        .withColumn("earlier_buckets", F.expr("slice(buckets, 1, table)"))
+        .drop("buckets", "anchor")
     )
+    tiles = tiles_of(members, bucket, "vec_id", F.lit(1), plan.block_rows)
     schema = "first_id long, links long, root long"
-    return map_groups(tiles, [*bucket, *TILE], lambda tile: _search_tile(tile, plan), schema)
+    return map_groups(tiles, [*bucket, *TILE], lambda tile: _search_tile(tile, plan), schema).union(in_cliques)
 
 
-def _encode(batches: Batches, plan: CodePlan) -> Batches:
+def _encode(batches: Batches, anchors: pa.Table, plan: CodePlan) -> Batches:
     for batch in batches:
         batch = batch.sort_by("cohort")
         for cohort in (batch[run] for run in equal_runs(batch["cohort"].to_numpy())):
             rotated = rotate(matrix_of(cohort["embedding"]), plan.seed)
             codes = BinaryCodes.of(rotated)
-            tables, planes = plan.bucketing(cohort["rows"][0].as_py())
+            tables, planes = plan.bucketing(cohort["count"][0].as_py())
             normals = np.random.default_rng([plan.seed, planes]).normal(size=(tables, rotated.shape[1], planes))
             buckets = np.stack([(rotated @ table > 0) @ (1 << np.arange(planes)) for table in normals], axis=1)
             yield pa.record_batch(
@@ -170,10 +180,21 @@ def _encode(batches: Batches, plan: CodePlan) -> Batches:
                     "code": [bits.tobytes() for bits in codes.bits],
                     "correction": codes.corrections,
                     "buckets": list(buckets),
+                    "anchor": _first_close_anchor(cohort, anchors, plan),
                 }
             )
 
 
+def _first_close_anchor(cohort: pa.RecordBatch, anchors: pa.Table, plan: CodePlan) -> pa.Array:
+    """For each vector, the first anchor within half the threshold's angle. All that share one are linked."""
+    anchors = anchors.filter(pc.equal(anchors["cohort"], cohort["cohort"][0]))
+    if not len(anchors):
+        return pa.nulls(len(cohort), pa.int64())
+    cosines = _units(matrix_of(cohort["embedding"])) @ _units(matrix_of(anchors["embedding"])).T
+    is_close = cosines > math.cos(math.acos(plan.threshold) / 2) + 1e-9
+    return pa.array(anchors["vec_id"].to_numpy()[is_close.argmax(axis=1)], mask=~is_close.any(axis=1))
+
+
 def _search_tile(tile: pa.Table, plan: CodePlan) -> pa.Table:
     tile = tile.sort_by("vec_id")
     ids, copies, earlier = tile["vec_id"].to_numpy(), tile["copies"].to_numpy(), matrix_of(tile["earlier_buckets"])
@@ -200,6 +221,11 @@ def _search_tile(tile: pa.Table, plan: CodePlan) -> pa.Table:
     return pa.table({"first_id": ids, "links": links, "root": ids[forest.roots]}).filter(links > 0)
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    scaled = _scaled(vectors)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """Doubles, each row scaled by a power of two. That is exact, and keeps squares from overflowing."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))

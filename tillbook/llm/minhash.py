@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.components import Forest, connected_components
 from tillbook.llm.tables import Store, scratch_tables
 from tillbook.llm.tasks import Batches, byte_slices, map_batches, map_groups, offsets_of, ranges, sliced
-from tillbook.llm.tiles import TILE, matrix_of, spread_over_tiles, strips
+from tillbook.llm.tiles import TILE, matrix_of, strips, tiles_of
 from tillbook.llm.words import Words
 from tillbook.operators.joins import splittable
 from tillbook.operators.ranking import drop_copies
@@ -229,10 +229,10 @@ def _near_links(docs: DataFrame, sketches: DataFrame, plan: MinHashPlan, store:
     grouped = (
         members.select("bucket", "doc_id")
         .join(candidates.drop("text", "pivots"), "doc_id")
-        .join(groups.toDF("doc_id", "component"), "doc_id", "left")
+        .join(groups.toDF("doc_id", "group"), "doc_id", "left")
         .withColumn("band", F.array_position("bands", F.col("bucket")).cast("int"))
         .where("band > 0")
-        .withColumn("component", F.coalesce("component", "doc_id"))
+        .withColumn("group", F.coalesce("group", "doc_id"))
         .withColumn("earlier_bands", F.expr("slice(bands, 1, band - 1)"))
         .drop("bands")
     )
@@ -263,37 +263,20 @@ def _pivot_links(candidates: DataFrame, plan: MinHashPlan) -> DataFrame:
 
 
 def _links_between_groups(members: DataFrame, texts: DataFrame, plan: MinHashPlan) -> DataFrame:
-    """The confirmed links between components that meet in a bucket.
+    """The confirmed links between groups that meet in a bucket.
 
-    In a bucket too large for one block, the largest component gets blocks of its own, which are
-    never compared with each other. Tiles are searched on signatures first, and texts are fetched
-    only for the documents that have a promising partner there.
+    Tiles are searched on signatures first, and texts are fetched only for the documents that have a
+    promising partner there.
     """
 
-    def blocks(load: Column) -> Column:
-        return F.ceil(load / plan.block_load)
-
     def shortlist(tile: pa.Table) -> pa.Table:
         involved = np.zeros(len(tile), bool)
         for position, partners in _promising_partners(tile, plan):
             involved[position] = involved[partners] = True
         return tile.filter(involved)
 
-    own_load = F.when(F.col("load") > plan.block_load, F.col("largest.load")).otherwise(0)
-    mixed = (
-        members.groupBy("bucket", "component")
-        .agg(F.sum(F.col("n_shingles") + DOCUMENT_LOAD).alias("load"))
-        .groupBy("bucket")
-        .agg(F.sum("load").alias("load"), F.max(F.struct("load", "component")).alias("largest"))
-        .where("largest.load < load")
-        .withColumns({"own_blocks": blocks(own_load), "open_blocks": blocks(F.col("load") - own_load)})
-    )
-    apart = "own_blocks > 0 AND component = largest.component"
-    block = f"if({apart}, open_blocks + pmod(xxhash64(doc_id), own_blocks), pmod(xxhash64(doc_id), open_blocks))"
-    partners = f"if({apart}, open_blocks, open_blocks + own_blocks)"
-    tiles = spread_over_tiles(members.join(splittable(mixed), "bucket"), F.expr(block), F.expr(partners))
+    tiles = tiles_of(members, ["bucket", "band"], "doc_id", F.col("n_shingles") + DOCUMENT_LOAD, plan.block_load)
     keys = ["bucket", "band", *TILE]
-    tiles = tiles.select(*keys, "block", "doc_id", "component", "n_shingles", "signature", "earlier_bands")
     shortlisted = map_groups(tiles, keys, shortlist, tiles.schema.simpleString())
     return map_groups(
         shortlisted.join(texts, "doc_id"), keys, lambda tile: _confirm_tile(tile, plan), "node long, other long"
@@ -301,14 +284,13 @@ def _links_between_groups(members: DataFrame, texts: DataFrame, plan: MinHashPla
 
 
 def _promising_partners(tile: pa.Table, plan: MinHashPlan) -> Iterator[tuple[int, np.ndarray]]:
-    """Positions in a tile, each with those of other components that it may be linked to.
+    """Positions in a tile, each with those of other groups that it may be linked to.
 
     A pair that shares an earlier band is left to that band's bucket, so it is examined once.
     """
     signatures, earlier = matrix_of(tile["signature"]), matrix_of(tile["earlier_bands"])
-    sizes, components = tile["n_shingles"].to_numpy(), tile["component"].to_numpy()
+    sizes = tile["n_shingles"].to_numpy()
     for left, right, wanted in strips(tile):
-        wanted &= components[left, None] != components[right]
         wanted &= plan.links(np.minimum(sizes[left, None], sizes[right]), sizes[left, None], sizes[right])
         row, column = np.nonzero(wanted)
         wanted[row, column] = plan.estimate(signatures[left[row]], signatures[right[column]]) >= plan.least_estimate
@@ -325,8 +307,8 @@ def _confirm_tile(tile: pa.Table, plan: MinHashPlan) -> pa.Table:
     starts = offsets_of(sizes)
     shingles, codes = np.unique(np.concatenate(sets), return_inverse=True)
     last_holder = np.full(len(shingles), -1)
-    components, groups = np.unique(tile["component"].to_numpy(), return_inverse=True)
-    forest = Forest(len(components))
+    names, groups = np.unique(tile["group"].to_numpy(), return_inverse=True)
+    forest = Forest(len(names))
     for position, partners in _promising_partners(tile, plan):
         partners = partners[forest.roots[groups[partners]] != forest.roots[groups[position]]]
         last_holder[codes[starts[position] : starts[position + 1]]] = position
@@ -334,4 +316,4 @@ def _confirm_tile(tile: pa.Table, plan: MinHashPlan) -> pa.Table:
         shared = np.diff(offsets_of(held)[offsets_of(sizes[partners])])
         linked = partners[plan.links(shared, sizes[position], sizes[partners])]
         forest.link(np.full(len(linked), groups[position]), groups[linked])
-    return pa.table({"node": components, "other": components[forest.roots]})
+    return pa.table({"node": names, "other": names[forest.roots]})

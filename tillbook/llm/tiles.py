@@ -2,24 +2,49 @@
 
 A bucket is cut into blocks, and a tile holds two blocks or one. Any two rows that have to be
 compared meet in exactly one tile. Pairs exist only inside the task and never become rows.
+
+Each row has a ``group``, within which all is known already. The largest group of a large bucket
+gets blocks of its own, which never meet each other, so a flood of near copies costs linear work.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import splittable
+
 TILE = ("low_block", "high_block")
 
 STRIP_ROWS = 128
 
 
-def spread_over_tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
-    """Copy each row into the tiles that its block forms with the blocks below ``partners``."""
+def tiles_of(rows: DataFrame, bucket: Sequence[str], identifier: str, load: Column, block_load: int) -> DataFrame:
+    """Each row once for every tile it is needed in. A block's rows have about ``block_load`` in all."""
+    set_apart = F.when(F.col("load") > block_load, F.col("largest.load")).otherwise(0)
+    layouts = (
+        rows.groupBy(*bucket, "group")
+        .agg(F.sum(load).alias("load"))
+        .groupBy(*bucket)
+        .agg(F.sum("load").alias("load"), F.max(F.struct("load", "group")).alias("largest"))
+        .where("largest.load < load")
+        .select(
+            *bucket,
+            F.col("largest.group").alias("largest_group"),
+            F.ceil(set_apart / block_load).alias("own_blocks"),
+            F.ceil((F.col("load") - set_apart) / block_load).alias("open_blocks"),
+        )
+    )
+    is_apart, lot = "own_blocks > 0 AND group = largest_group", f"xxhash64({identifier})"
     return (
-        rows.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
+        rows.join(splittable(layouts), list(bucket))
+        .selectExpr(
+            *rows.columns,
+            f"if({is_apart}, open_blocks + pmod({lot}, own_blocks), pmod({lot}, open_blocks)) AS block",
+            f"explode(sequence(0, open_blocks + if({is_apart}, 0, own_blocks) - 1)) AS partner",
+        )
         .withColumns({TILE[0]: F.least("block", "partner"), TILE[1]: F.greatest("block", "partner")})
         .drop("partner")
     )
@@ -27,13 +52,13 @@ def spread_over_tiles(rows: DataFrame, block: Column, partners: Column) -> DataF
 
 def strips(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """A tile's pairs, a few rows at a time: positions on the left, on the right, and which pairs count."""
-    block = tile["block"].to_numpy()
+    block, group = tile["block"].to_numpy(), tile["group"].to_numpy()
     low, high = (tile[name][0].as_py() for name in TILE)
     all_left, all_right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     for start in range(0, len(all_left), STRIP_ROWS):
         left = all_left[start : start + STRIP_ROWS]
         right = all_right[start + 1 :] if low == high else all_right
-        yield left, right, (left[:, None] < right) | (low != high)
+        yield left, right, (group[left, None] != group[right]) & ((left[:, None] < right) | (low != high))
 
 
 def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
