@@ -118,3 +118,10 @@ def test_the_evidence_derives_its_charges_once(spark, data_dir):
     evidence = QUERIES["duplicate_charge_evidence"](spark, data_dir / "sf0.01")
     evidence.collect()
     assert re.search(r"ReusedExchange \[[^]]*provider_reference#", plan_of(evidence))
+
+
+@pytest.mark.parametrize("name", ["duplicate_charges", "duplicate_charge_evidence"])
+def test_charges_and_their_refunds_share_one_scan(spark, data_dir, name):
+    findings = QUERIES[name](spark, data_dir / "sf0.01")
+    findings.collect()
+    assert len(re.findall("FileScan.*record#[0-9]+.transaction", plan_of(findings).split("Initial Plan")[0])) == 1

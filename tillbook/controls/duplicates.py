@@ -30,6 +30,12 @@ IS_UNREFUNDED_DUPLICATE = "charge_count > 1 AND refunded_minor = 0"
 EVIDENCE = ("event_id", "provider_reference", "plan_market", "billed_amount")
 EVIDENCE_TOTALS = ("charge_count", "charged_amount", "refunds_count", "total_refunded")
 
+# What the standing checks use of an event; the rest of a ledger line comes from its subscription.
+CHECKED_EVENT_COLUMNS = names("""
+    event_id original_transaction_id event_type region user_id created service_start source_type
+    source_reference billed_minor provider_reference
+""")
+
 ACCOUNT = ("region", "user_id")
 
 

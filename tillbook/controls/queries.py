@@ -6,10 +6,12 @@ from pyspark.sql.types import StructType
 from tillbook.controls import addons, charges, duplicates, leakage, refunds_due, renewals, testers, volumes
 from tillbook.functions.sql_text import literal
 from tillbook.functions.text import one_of
-from tillbook.models.books import Source, open_books
-from tillbook.models.events import delivered_events, drop_redelivered
+from tillbook.functions.times import earliest
+from tillbook.models.books import Books, Source, open_books
+from tillbook.models.events import delivered_events, drop_redelivered, shuffled_once
 from tillbook.models.ledger import refund_totals
 from tillbook.models.schemas import LEDGER_CORE, SUBSCRIPTION_CORE
+from tillbook.models.terms import REVERSAL_TYPES
 from tillbook.operators.reshape import union_all
 from tillbook.sources.schemas import LEAN_TRANSACTIONS
 
@@ -19,13 +21,13 @@ BILLING_RUNS = {"REGULAR": "raw_transactions", "CATCHUP": "raw_catchup_transacti
 
 def duplicate_charges(spark: SparkSession, source: Source) -> DataFrame:
     """Customers charged several times for one product and service day, with nothing returned."""
-    books = open_books(spark, source)
+    books = _charges_and_reversals(open_books(spark, source))
     return duplicates.duplicate_charges(books.ledger, books.refunds, books.settings.charges_checked_since)
 
 
 def duplicate_charge_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Real customers' unrefunded duplicate charges, one per row, with the references to refund."""
-    books = open_books(spark, source)
+    books = _charges_and_reversals(open_books(spark, source))
     return duplicates.duplicate_charge_lines(
         books.ledger_with_copies, books.refunds, books.settings.charges_checked_since, books.testers
     )
@@ -212,3 +214,13 @@ def unpaid_service_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Each stretch of days on which a priced direct subscription ran without a successful charge."""
     books = open_books(spark, source)
     return leakage.unpaid_service_gaps(books.subscriptions, books.ledger_with_copies, books.settings.as_of)
+
+
+def _charges_and_reversals(books: Books) -> Books:
+    """Books in which the checked charges and all refunds come from one scan of the raw transactions."""
+    if "ledger" in books.stored:
+        return books
+    since = books.settings.charges_checked_since
+    needed = duplicates.is_checked_charge(since and earliest(since)) | one_of("event_type", REVERSAL_TYPES)
+    events = shuffled_once(books.events_with_copies.where(needed), duplicates.CHECKED_EVENT_COLUMNS)
+    return books.using(events=events, events_with_copies=events)

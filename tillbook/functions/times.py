@@ -35,6 +35,11 @@ def just_after(cutoff: Cutoff) -> datetime:
     return instant(cutoff) + step
 
 
+def earliest(cutoff: WaveCutoff) -> datetime:
+    """The first instant that counts in any launch wave."""
+    return min(map(instant, _per_wave(cutoff).values()))
+
+
 def previous_month(day: date) -> tuple[date, date]:
     """The first and last day of the calendar month before the given day's."""
     last = day.replace(day=1) - timedelta(days=1)
@@ -93,7 +98,7 @@ def on_or_after(timestamp: str, cutoff: WaveCutoff | None) -> Column:
     if cutoff is None:
         return F.lit(True)
     waves = _per_wave(cutoff)
-    condition = f"{timestamp} >= {instant_sql(min(map(instant, waves.values())))}"
+    condition = f"{timestamp} >= {instant_sql(earliest(waves))}"
     if len(waves) > 1:
         condition += f" AND {timestamp} >= {wave_instant_sql(waves)}"
     return F.expr(condition)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.sql_text import first_set, named
 from tillbook.functions.text import names
 from tillbook.models.event_rules import Rules, audit_rules, current_rules, legacy_rules
-from tillbook.operators.ranking import drop_copies
+from tillbook.operators.ranking import drop_copies, latest_per_key
 from tillbook.operators.reshape import first_values, project
 from tillbook.sources.regional import lift_entity
 from tillbook.sources.schemas import TRANSACTION
@@ -100,6 +100,16 @@ def drop_redelivered(events: DataFrame) -> DataFrame:
     return drop_copies(events, filtered_on)
 
 
+def shuffled_once(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each event once, for several readers that are to share one scan. Only ``columns`` keep their values.
+
+    Spark reuses a shuffle only if its readers ask the same of it. These events pass it as one struct,
+    which no reader's filter or choice of columns can reach.
+    """
+    once = latest_per_key(events.select(*EVENT_KEY, *columns), EVENT_KEY, ["transition_index"])
+    return once.unionByName(events.limit(0), allowMissingColumns=True)
+
+
 def payment_events(raw_transactions: DataFrame) -> DataFrame:
     """One row per transition with its type, ids, signed minor amounts, tax and service period."""
     return drop_redelivered(delivered_events(raw_transactions))
