@@ -7,8 +7,15 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, smallest_reachable, words_of
-from tests.records import values
-from tillbook.llm.minhash import MinHashPlan, drop_near_duplicates, near_duplicate_groups, signatures_and_bands
+from tests.records import frame, values
+from tillbook.llm.minhash import (
+    MinHashPlan,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    signatures_and_bands,
+    thin_crowds,
+)
+from tillbook.llm.tables import scratch_tables
 
 
 def all_pairs(texts: list[str | None], percent: int) -> list[tuple]:
@@ -46,9 +53,11 @@ def test_the_corrected_estimate_is_unbiased(bits, size):
     assert (plan.estimate(left, right) >= plan.least_estimate).all() and (left_bands == right_bands).any(axis=1).all()
 
 
-@pytest.mark.parametrize("block_load", [1_000_000, 12_000], ids=["whole buckets", "split buckets"])
-def test_groups_equal_those_of_all_pairs(spark, block_load):
-    chance = random.Random(block_load)
+@pytest.mark.parametrize(
+    "plan", [MinHashPlan(85), MinHashPlan(85, block_load=12_000, crowd=3)], ids=["whole buckets", "split buckets"]
+)
+def test_groups_equal_those_of_all_pairs(spark, plan):
+    chance = random.Random(plan.block_load)
     original, passage, chain = prose(chance, 120), prose(chance, 80), [prose(chance, 100)]
     for _ in range(25):
         chain.append(edited(chance, chain[-1], 1))
@@ -58,10 +67,22 @@ def test_groups_equal_those_of_all_pairs(spark, block_load):
         *(f"{passage} {prose(chance, chance.randint(4, 20))}" for _ in range(50)),
     ]
     chance.shuffle(texts)
-    groups = near_duplicate_groups(documents(spark, enumerate(texts)), MinHashPlan(85, block_load=block_load))
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), plan)
     assert values(groups) == all_pairs(texts, 85)
 
 
+def test_a_crowd_around_one_passage_is_thinned_to_those_that_could_be_linked(spark):
+    chance = random.Random(0)
+    passage = prose(chance, 89)
+    own_words = [15, 16, 0, *[40] * 20]
+    texts = documents(spark, ((n, f"{passage} {prose(chance, words)}") for n, words in enumerate(own_words)))
+    rows = [(1, n, n, 85 + words) for n, words in enumerate(own_words)] + [(2, 9, 9, 125)]
+    members = frame(spark, "bucket long, doc_id long, group long, n_shingles long", rows)
+    with scratch_tables(spark, "test") as store:
+        thinned = thin_crowds(members, texts.select("doc_id", "text"), MinHashPlan(85, crowd=10), store)
+        assert values(thinned, "bucket", "doc_id") == [(1, 0), (1, 2), (2, 9)]
+
+
 def test_the_threshold_is_exact_and_one_row_of_each_group_stays(spark):
     def numbered(prefix: str, shingles: int) -> str:
         return " ".join(f"{prefix}{n}" for n in range(shingles + 4))

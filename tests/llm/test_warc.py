@@ -2,6 +2,7 @@
 
 import gzip
 from datetime import UTC, datetime
+from io import BytesIO
 
 import pytest
 from hypothesis import given
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import with_clashes
 from tests.records import frame, values
 from tillbook.llm.warc import archived_pages, read_archives, write_archives
-from tillbook.llm.warc_format import GZIP_MAGIC, Gap, Record, build_record, gzip_member, salvage
+from tillbook.llm.warc_format import GZIP_MAGIC, READ_STEP, Gap, Record, build_record, gzip_member, salvage
 
 PAGES = "page_id long, url string, html string"
 CAPTURED = datetime(2025, 1, 15, tzinfo=UTC)
@@ -30,7 +31,7 @@ def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(wrap,
     whole = b"".join(parts)
     start = int(place * len(whole))
     damaged = whole[:start] + inserted + whole[start + removed :]
-    found = list(salvage(damaged))
+    found = list(salvage(BytesIO(damaged)))
     recovered = {item.payload for item in found if isinstance(item, Record)}
     assert {payload for payload, part in zip(PAYLOADS, parts) if part in damaged} <= recovered <= set(PAYLOADS)
     assert [0, *(item.end for item in found)] == [*(item.start for item in found), len(damaged)]
@@ -40,6 +41,7 @@ def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(wrap,
     ("damaged", "reason"),
     [
         (b"stray bytes", "no version line"),
+        (b"x" * (READ_STEP - 3), "no version line"),
         (record(b"abc").replace(b"abc", b"abd"), "digest mismatch"),
         (record(b"abc").replace(b"Length: 3", b"Length: 99999"), "wrong content length"),
         (record(b"abc").replace(b"WARC-Date", b"Some-Date"), "missing mandatory field"),
@@ -51,13 +53,13 @@ def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(wrap,
 )
 def test_a_gap_names_the_check_that_failed(damaged, reason):
     sound = record(b"sound")
-    before, gap, after = salvage(sound + damaged + sound)
+    before, gap, after = salvage(BytesIO(sound + damaged + sound))
     assert gap == Gap(len(sound), len(sound + damaged), reason) and before.payload == after.payload == b"sound"
 
 
 def test_a_file_gzipped_as_a_whole_and_folded_fields_are_read():
     folded = record(b"one").replace(b"WARC-Date: 2025", b"warc-date:\r\n\t2025")
-    found = list(salvage(gzip.compress(folded + record(b"two"))))
+    found = list(salvage(BytesIO(gzip.compress(folded + record(b"two")))))
     assert [(item.fields["warc-date"], item.payload) for item in found] == [("2025", b"one"), ("2025", b"two")]
 
 
@@ -83,11 +85,12 @@ def test_pages_come_back_exactly_from_ordinary_gzip_files(spark, tmp_path):
     assert unzipped.count(b"\r\nWARC-Type: ") == len(rows)
 
 
-def test_gaps_are_logged_with_their_file_and_bytes(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [10_000, 0], ids=["handed over", "streamed"])
+def test_gaps_are_logged_with_their_file_and_bytes(spark, tmp_path, whole_file_bytes):
     member = gzip_member(record(b"sound"))
-    (tmp_path / "torn.warc.gz").write_bytes(member[9:] + member + member[:30])
+    (tmp_path / "100% torn.warc.gz").write_bytes(member[9:] + member + member[:30])
     (tmp_path / "empty.warc").touch()
-    entries, size = read_archives(spark, str(tmp_path)), len(member)
+    entries, size = read_archives(spark, str(tmp_path), whole_file_bytes), len(member)
     assert values(entries, "start", "end", "gap_reason", "endswith(archive, 'torn.warc.gz')") == [
         (0, size - 9, "no version line", True),
         (size - 9, 2 * size - 9, None, True),

@@ -24,7 +24,7 @@ from tillbook.llm.learning import Adam
 from tillbook.llm.recurrent import END, RecurrentNetwork
 from tillbook.llm.tables import scratch_tables
 from tillbook.llm.tasks import Batches, map_batches, offsets_of, pooled, sliced
-from tillbook.llm.words import Words
+from tillbook.llm.words import Words, split_words
 from tillbook.sources.storage import pin
 
 # The network's id for every word that it does not predict itself. Those that it does come next.
@@ -101,15 +101,13 @@ class Head:
         listed = self.counts[: self.listed] + self.smoothing
         return np.concatenate([[self.documents + self.smoothing, self.rare_mass], listed])
 
-    def ranks(self, words: Words, among: int | None = None) -> np.ndarray:
-        """Each distinct word's place among the first words of the head; the head's size if it has none."""
-        found = pc.index_in(words.distinct, value_set=self.words[:among].cast(words.distinct.type))
-        return found.fill_null(len(self.words)).to_numpy()
+    def ranks(self, words: pa.Array, among: int | None = None) -> np.ndarray:
+        """Each word's place among the first words of the head; the head's size if it has none."""
+        return pc.index_in(words, self.words[:among].cast(words.type)).fill_null(len(self.words)).to_numpy()
 
-    def ids(self, words: Words, ranks: np.ndarray) -> np.ndarray:
-        """The texts as the network reads them, end to end."""
-        ids = np.where(ranks < self.listed, ranks + RARE + 1, RARE).astype(np.int32)
-        return np.insert(ids[words.codes], np.cumsum(words.lengths), END)
+    def ids(self, ranks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Texts of these ranks and lengths as the network reads them, end to end."""
+        return np.insert(np.where(ranks < self.listed, ranks + (RARE + 1), RARE), np.cumsum(lengths), END)
 
 
 @dataclass(frozen=True)
@@ -227,8 +225,8 @@ def _train_phase(
         head, copy, tokens = shared_head.value, network.with_weights(network.weights.copy()), 0
         optimizer = Adam(copy.weights, plan.learning_rate)
         for batch in sliced(batches, "text"):
-            words = Words.of(batch["text"])
-            ids = head.ids(words, head.ranks(words, head.listed))
+            words, lengths = split_words(batch["text"])
+            ids = head.ids(head.ranks(words, head.listed), lengths)
             lanes = min(plan.lanes, math.ceil(len(ids) / (plan.window * LEAST_UPDATES_PER_BATCH)))
             copy.train(ids, optimizer, lanes, plan.window)
             tokens += len(ids)
@@ -248,19 +246,21 @@ def _train_phase(
 
 def _read_with_head(batch: pa.RecordBatch, head: Head) -> tuple[pa.RecordBatch, np.ndarray]:
     """Each text's sums of log counts as far as the head tells them, its other words, and the network's ids."""
-    words = Words.of(batch["text"])
-    ranks = head.ranks(words)
-    is_rare = ranks >= head.listed
-    logs = np.append(np.log10(head.counts + head.smoothing), 0)[ranks]
-    in_tail = np.flatnonzero((ranks == len(head.words))[words.codes])
-    tail_edges = offsets_of(np.bincount(words.owners[in_tail], minlength=len(batch))).astype(np.int32)
+    words, lengths = split_words(batch["text"])
+    ranks, edges = head.ranks(words), offsets_of(lengths)
+
+    def by_text(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.append(values, 0), edges[:-1]) * (lengths > 0)
+
+    logs, is_rare = np.append(np.log10(head.counts + head.smoothing), 0).take(ranks), ranks >= head.listed
+    rare_log, in_tail = by_text(logs * is_rare), np.flatnonzero(ranks == len(head.words))
     rows = {
         # The ids are copied, or they would keep the texts that arrived with them in memory.
         "doc_id": pa.concat_arrays([batch["doc_id"]]),
-        "n_tokens": words.lengths + 1,
-        "n_rare": words.sum_by_text(is_rare).astype(np.int64),
-        "listed_log": words.sum_by_text(logs * ~is_rare) + math.log10(head.documents + head.smoothing),
-        "rare_log": words.sum_by_text(logs * is_rare),
-        "tail": pa.ListArray.from_arrays(tail_edges, words.distinct.cast(pa.string()).take(words.codes[in_tail])),
+        "n_tokens": lengths + 1,
+        "n_rare": by_text(is_rare),
+        "listed_log": by_text(logs) - rare_log + math.log10(head.documents + head.smoothing),
+        "rare_log": rare_log,
+        "tail": pa.ListArray.from_arrays(np.searchsorted(in_tail, edges), words.take(in_tail).cast(pa.string())),
     }
-    return pa.record_batch(rows), head.ids(words, ranks)
+    return pa.record_batch(rows), head.ids(ranks, lengths)

@@ -6,7 +6,9 @@ and only the rest have their texts compared. Large groups of copies cost linear
 
 1. Documents with equal sets are reduced to one.
 2. Each member of a bucket is compared with the bucket's smallest id, which joins most near copies.
-3. Buckets that still hold several groups are searched in tiles, for links between groups only.
+3. Where a passage that many documents share crowds a bucket, those with too much text of their own
+   to be linked with anything there are taken out.
+4. Buckets that still hold several groups are searched in tiles, for links between groups only.
 """
 
 import math
@@ -45,7 +47,10 @@ class MinHashPlan:
     Texts are linked when the Jaccard similarity of their sets of ``shingle_words`` consecutive words
     is at least ``percent``. A pair just at that similarity is lost with a chance of ``miss_rate`` at
     most in the bands, and again in the estimate; closer pairs far more rarely. A signature keeps
-    ``bits`` of each of ``minima`` minima. ``block_load`` bounds a task's memory and changes no result.
+    ``bits`` of each of ``minima`` minima.
+
+    ``block_load`` bounds a task's memory, and a bucket with more than ``crowd`` groups is thinned
+    before it is searched. Neither changes a result.
     """
 
     percent: int = 80
@@ -55,6 +60,7 @@ class MinHashPlan:
     band_rows: int = 6
     miss_rate: float = 1e-6
     block_load: int = 1_000_000
+    crowd: int = 10_000
     seed: int = 0
 
     def __post_init__(self):
@@ -236,7 +242,8 @@ def _near_links(docs: DataFrame, sketches: DataFrame, plan: MinHashPlan, store:
         .withColumn("earlier_bands", F.expr("slice(bands, 1, band - 1)"))
         .drop("bands")
     )
-    return groups.union(_links_between_groups(store(grouped), candidates.select("doc_id", "text"), plan))
+    texts = candidates.select("doc_id", "text")
+    return groups.union(_links_between_groups(thin_crowds(store(grouped), texts, plan, store), texts, plan))
 
 
 def _pivot_links(candidates: DataFrame, plan: MinHashPlan) -> DataFrame:
@@ -262,6 +269,31 @@ def _pivot_links(candidates: DataFrame, plan: MinHashPlan) -> DataFrame:
     return map_batches(promising, confirmed, "doc_id long, pivot long")
 
 
+def thin_crowds(members: DataFrame, texts: DataFrame, plan: MinHashPlan, store: Store) -> DataFrame:
+    """The bucket ``members``, without those of crowded buckets that cannot be linked to another group there.
+
+    A link needs ``percent`` of a document's shingles to occur in the other document. So a document
+    is ruled out if not even all other groups of the crowds together hold that many.
+    """
+
+    def list_shingles(batches: Batches) -> Batches:
+        for batch in sliced(batches, "text"):
+            sets = [hashes.view(np.int64) for hashes in shingle_sets(batch["text"], plan.shingle_words)]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "group": batch["group"], "shingles": sets})
+
+    crowded = store(members.where("doc_id = group").groupBy("bucket").count().where(F.col("count") > plan.crowd))
+    if crowded.isEmpty():
+        return members
+    in_crowds = members.join(crowded, "bucket", "left_semi")
+    documents = in_crowds.select("doc_id", "group").distinct().join(texts, "doc_id")
+    shingles = store(map_batches(documents, list_shingles, "doc_id long, group long, shingles array<long>"))
+    shingles = shingles.select("doc_id", "group", F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_common")).where("is_common")
+    shared = shingles.join(splittable(common), "shingle", "left_semi").groupBy("doc_id").count()
+    hopeful = in_crowds.join(shared, "doc_id").where(100 * F.col("count") >= plan.percent * F.col("n_shingles"))
+    return store(members.join(crowded, "bucket", "left_anti").unionByName(hopeful.drop("count")))
+
+
 def _links_between_groups(members: DataFrame, texts: DataFrame, plan: MinHashPlan) -> DataFrame:
     """The confirmed links between groups that meet in a bucket.
 

@@ -47,7 +47,8 @@ class PackingPlan:
     ``tiers`` are the context sizes, ascending. A window of the longest may be left ``max_gap``
     tokens short, which saves cutting a document for a sliver; shorter ones are filled exactly. In a
     step each of ``devices`` gets as many windows of one tier as fit the longest context.
-    ``pool_tokens`` are packed together, which bounds a task's memory.
+    ``pool_tokens`` are packed together, which bounds a task's memory. A pool can leave one window of
+    the shortest tier unfilled, and the last step of each tier short of windows.
     """
 
     tiers: tuple[int, ...] = (256, 512, 1024)

@@ -109,7 +109,9 @@ class RecurrentNetwork:
             to_gates[2] = to_proposal * reset
             to_gates[1] = to_gates[2] * trace.recalled[step] * (1 - reset)
             slopes.recurrent += trace.before[step].T @ to_gates
-            carried += (to_gates @ transposed).sum(axis=0) - taken
+            carried -= taken
+            for through_gate in to_gates @ transposed:
+                carried += through_gate
             carried[inputs[step] == END] = 0
             # The input reaches the proposal without passing the reset gate.
             to_gates[2] = to_proposal

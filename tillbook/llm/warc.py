@@ -1,14 +1,18 @@
 """Writing web pages to WARC archives, and reading archives back whatever damage they have taken.
 
-All files go through Spark's own writer and reader, so they can be in any store that the cluster
+Archives are written through Spark's own writer, so they can go to any store that the cluster
 reaches, and a task that is lost and run again leaves nothing behind.
 """
 
+import io
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -74,13 +78,16 @@ def write_archives(
             raise OSError(f"could not name the archive {name.toString()}")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, whole_file_bytes: int = 128 << 20) -> DataFrame:
     """One row for each sound record and each quarantined gap in the plain or gzipped archives at a path.
 
     ``archive``, ``start`` and ``end`` locate the bytes. A record has its header ``fields``, by
     lower-case name, and its ``payload``, without any HTTP header. A gap has only a ``gap_reason``,
     so the gaps are the log of what was lost. Damage never fails the job, and an empty file gives no
-    row. A task holds one archive at a time, which Spark limits to 2 GB.
+    row.
+
+    Spark hands a task the archives of up to ``whole_file_bytes`` whole. A larger one is streamed from
+    its store by the task itself, so pyarrow has to be able to reach that store.
     """
     schema = to_arrow_schema(StructType.fromDDL(ENTRY_SCHEMA))
 
@@ -89,7 +96,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.format("binaryFile").load(path)
-    return map_batches(files.select("path", "content"), decode, ENTRY_SCHEMA)
+    small = files.where(F.col("length") <= whole_file_bytes).select("path", "content")
+    large = files.where(F.col("length") > whole_file_bytes).select("path", F.lit(None))
+    return map_batches(small.union(large), decode, ENTRY_SCHEMA)
 
 
 def archived_pages(entries: DataFrame) -> DataFrame:
@@ -158,12 +167,20 @@ def _as_line(member: bytes) -> bytes:
 def _entries(files: Batches) -> Iterator[dict]:
     for batch in files:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for item in salvage(content.as_py()):
-                place = {"archive": path, "start": item.start, "end": item.end}
-                if isinstance(item, Gap):
-                    yield place | {"gap_reason": item.reason}
-                else:
-                    yield place | {"fields": item.fields, "payload": item.payload}
+            with _opened(path, content) as file:
+                for item in salvage(file):
+                    place = {"archive": path, "start": item.start, "end": item.end}
+                    if isinstance(item, Gap):
+                        yield place | {"gap_reason": item.reason}
+                    else:
+                        yield place | {"fields": item.fields, "payload": item.payload}
+
+
+def _opened(path: str, content: pa.BinaryScalar) -> BinaryIO:
+    if content.is_valid:
+        return io.BytesIO(content.as_py())
+    file_system, location = FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
+    return io.BufferedReader(file_system.open_input_file(location), SLICE_BYTES)
 
 
 def _entry_bytes(entry: dict) -> int:

@@ -2,10 +2,12 @@
 
 import base64
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from typing import BinaryIO
 from urllib.parse import quote
 
 LINE_END = b"\r\n"
@@ -13,10 +15,13 @@ BLANK_LINE = LINE_END * 2
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
+# Anything longer is taken for damage or a decompression bomb, and is logged as a gap.
 MAX_HEADER_BYTES = 1 << 24
 MAX_MEMBER_BYTES = 1 << 30
-INFLATE_STEP = 1 << 14
+READ_STEP = 1 << 14
 
+VERSION_BYTES = len(b"WARC/1.1\r\n")
+HEADER_END = re.compile(BLANK_LINE)
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER_OR_VERSION_LINE = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
 FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):([^\r\n]*)")
@@ -70,27 +75,26 @@ def gzip_member(content: bytes, level: int = 3) -> bytes:
     return zlib.compress(content, level, GZIP_FORMAT)
 
 
-def salvage(data: bytes, members: bool = True) -> Iterator[Record | Gap]:
+def salvage(file: BinaryIO, members: bool = True) -> Iterator[Record | Gap]:
     """The sound records of a plain or gzipped file and the gaps between them, which together cover it.
 
     After a failed check the search resumes one byte further on, since no length in a damaged
     record can be trusted, and a gap ends only where something passes all checks. Whatever a gzip
-    member holds is reported with the byte range of that whole member.
+    member holds is reported with the byte range of that whole member. The file must be seekable;
+    one member or record is held at a time.
     """
-    beginning = MEMBER_OR_VERSION_LINE if members else VERSION_LINE
-    position, gap = 0, None
-    while position < len(data):
+    size, position, gap = file.seek(0, io.SEEK_END), 0, None
+    while position < size:
         try:
-            if members and data.startswith(GZIP_MAGIC, position):
-                content, end = _inflate(data, position)
+            if members and _read_at(file, position, len(GZIP_MAGIC)) == GZIP_MAGIC:
+                content, end = _inflate(file, position)
                 found = (replace(item, start=position, end=end) for item in salvage(content, members=False))
             else:
-                record = _parse_record(data, position)
+                record = _parse_record(file, position, size)
                 found, end = [record], record.end
         except Damage as damage:
-            gap = gap or Gap(position, len(data), str(damage))
-            following = beginning.search(data, position + 1)
-            position = following.start() if following else len(data)
+            gap = gap or Gap(position, size, str(damage))
+            position = _next_match(file, MEMBER_OR_VERSION_LINE if members else VERSION_LINE, position + 1, size)
             continue
         if gap:
             yield replace(gap, end=position)
@@ -100,37 +104,50 @@ def salvage(data: bytes, members: bool = True) -> Iterator[Record | Gap]:
         yield gap
 
 
-def _inflate(data: bytes, start: int) -> tuple[bytes, int]:
+def _read_at(file: BinaryIO, position: int, count: int) -> bytes:
+    file.seek(position)
+    return file.read(count)
+
+
+def _next_match(file: BinaryIO, pattern: re.Pattern, start: int, end: int) -> int:
+    """Where a pattern, which is no longer than a version line, next begins; ``end`` if not before that."""
+    for position in range(start, end, READ_STEP):
+        if found := pattern.search(_read_at(file, position, READ_STEP + VERSION_BYTES)):
+            return min(position + found.start(), end)
+    return end
+
+
+def _inflate(file: BinaryIO, start: int) -> tuple[BinaryIO, int]:
     """The content of the gzip member at ``start``, and where the member ends."""
-    inflater, parts, size, position = zlib.decompressobj(GZIP_FORMAT), [], 0, start
+    inflater, content = zlib.decompressobj(GZIP_FORMAT), io.BytesIO()
+    file.seek(start)
     while not inflater.eof:
-        step = data[position : position + INFLATE_STEP]
+        step = file.read(READ_STEP)
         if not step:
             raise Damage("truncated gzip member")
         try:
-            parts.append(inflater.decompress(step))
+            content.write(inflater.decompress(step))
         except zlib.error as error:
             raise Damage("corrupt gzip member") from error
-        position, size = position + len(step), size + len(parts[-1])
-        if size > MAX_MEMBER_BYTES:
+        if content.tell() > MAX_MEMBER_BYTES:
             raise Damage("oversized gzip member")
-    return b"".join(parts), position - len(inflater.unused_data)
+    return content, file.tell() - len(inflater.unused_data)
 
 
-def _parse_record(data: bytes, start: int) -> Record:
-    version = VERSION_LINE.match(data, start)
-    if not version:
+def _parse_record(file: BinaryIO, start: int, size: int) -> Record:
+    if not VERSION_LINE.match(_read_at(file, start, VERSION_BYTES)):
         raise Damage("no version line")
-    header_end = data.find(BLANK_LINE, start, start + MAX_HEADER_BYTES)
-    if header_end < 0:
+    limit = min(size, start + MAX_HEADER_BYTES)
+    header_end = _next_match(file, HEADER_END, start, limit)
+    if header_end == limit:
         raise Damage("unterminated header")
-    fields = _parse_fields(data[version.end() : header_end].decode(errors="replace"))
+    fields = _parse_fields(_read_at(file, start, header_end - start)[VERSION_BYTES:].decode(errors="replace"))
     block_start = header_end + len(BLANK_LINE)
     block_end = block_start + int(fields["content-length"])
-    if not data.startswith(BLANK_LINE, block_end):
+    if block_end > size or _read_at(file, block_end, len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("wrong content length")
 
-    block = payload = data[block_start:block_end]
+    block = payload = _read_at(file, block_start, block_end - block_start)
     if fields.get("content-type", "").startswith("application/http"):
         payload = block.partition(BLANK_LINE)[2]
     # The block's digest covers the payload too. A revisit's payload digest is that of another record.

@@ -8,35 +8,40 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.llm.tasks import offsets_of
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts end to end, with A-Z in lower case, and how many each has. Null has none."""
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
+    edges = parts.offsets.to_numpy()
+    return parts.flatten().filter(is_word), np.diff(edges - np.searchsorted(np.flatnonzero(~is_word), edges))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, in order, with A-Z in lower case.
 
     ``codes`` point into ``distinct``, so whatever depends on the word alone is worked out once for
-    all its occurrences. ``owners`` gives each word's text, and ``lengths`` each text's word count.
+    all its occurrences. ``lengths`` gives each text's word count.
     """
 
     distinct: pa.Array
     codes: np.ndarray
-    owners: np.ndarray
     lengths: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        """Split texts into words. A null text has none."""
-        parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-        is_word = pc.not_equal(parts.flatten(), "")
-        encoded = parts.flatten().filter(is_word).dictionary_encode()
-        owners = pc.list_parent_indices(parts).filter(is_word).to_numpy()
-        lengths = np.bincount(owners, minlength=len(texts))
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), owners, lengths)
+        words, lengths = split_words(texts)
+        encoded = words.dictionary_encode()
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), lengths)
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
-        """For each text, the sum over its words of a value that is given per distinct word."""
-        return np.bincount(self.owners, values[self.codes], len(self.lengths)).astype(np.float64)
+        """For each text, the sum over its words of a count that is given per distinct word."""
+        return np.diff(offsets_of(values[self.codes])[offsets_of(self.lengths)])
 
 
 def word_count(text: str) -> Column:
