@@ -89,6 +89,7 @@ def fit_language_profiles(docs: DataFrame, min_script_share: float = 0.02) -> La
     columns are ignored. Without usable rows no language is learned.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
+    labelled = labelled.withColumns({name: F.make_valid_utf8(name) for name in labelled.columns})
     if docs.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} values; it should hold language codes")
     counted = (
