@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import smallest_reachable, with_clashes
 from tests.records import frame, values
-from tillbook.llm.embedding_dedup import BinaryCodes, CodePlan, embedding_duplicate_groups, rotate
+from tillbook.llm.embedding_dedup import BinaryCodes, CodePlan, RoundedVectors, embedding_duplicate_groups, rotate
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 
@@ -43,11 +43,28 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     assert 0 < np.mean(np.array(shortfalls) > margins) < 0.05
 
 
+def test_rounding_the_other_vector_keeps_estimates_unbiased_and_within_their_bounds():
+    pair = np.zeros((2, 40))
+    pair[0, 0], pair[1, :2] = 1, (0.999, math.sqrt(1 - 0.999**2))
+    shortfalls, margins = [], []
+    for seed in range(1000):
+        rotated = rotate(pair, seed)
+        codes, rounded = BinaryCodes.of(rotated[:1]), RoundedVectors.of(rotated[1:], seed)
+        assert rounded.levels.shape == (1, 32) and np.abs(rounded.restored() - rotated[1:]).max() < rounded.steps
+        shortfalls.append(0.999 - codes.estimates(rounded.restored()).item())
+        margins.append(codes.margins(0.999, miss_rate=0.05, step=rounded.steps.item()).item())
+    assert np.mean(shortfalls) == pytest.approx(0, abs=0.003)
+    assert np.mean(np.array(shortfalls) > margins) < 0.05
+
+
 def test_the_bound_spares_nearly_all_unrelated_pairs():
     rotated = rotate(np.random.default_rng(1).normal(size=(1000, 64)), seed=0)
     codes = BinaryCodes.of(rotated[:500])
     recomputed = codes.estimates(rotated[500:]) >= 0.93 - codes.margins(0.93, 1e-6)[:, None]
     assert codes.bits.shape == (500, 8) and recomputed.mean() < 1e-4
+    rounded = RoundedVectors.of(rotated[500:], seed=0)
+    least_estimates = 0.93 - codes.margins(0.93, 1e-6, rounded.steps.max())
+    assert (codes.estimates(rounded.restored()) >= least_estimates[:, None]).mean() < 1e-4
 
 
 def test_work_for_each_row_grows_slowly_with_the_label():

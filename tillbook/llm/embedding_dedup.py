@@ -6,10 +6,12 @@ other vector, and a confidence bound. Only pairs whose bound reaches the thresho
 
 Equal vectors are reduced to one first. Vectors that crowd around one of a few sampled anchors form
 a clique, whose links are counted without comparing them. All other pairs are searched in tiles,
-after a large label has been narrowed to buckets on the same sides of random hyperplanes.
+after a large label has been narrowed to buckets on the same sides of random hyperplanes. A tile is
+screened on five bits a dimension, and whole vectors are fetched only for the rows that it shortlists.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -28,8 +30,12 @@ from tillbook.sources.storage import pin
 
 CODED_SCHEMA = (
     "vec_id long, cohort long, copies long, embedding array<double>, code binary, correction float,"
-    " buckets array<long>, anchor long"
+    " levels binary, step float, buckets array<long>, anchor long"
 )
+SCREENING_COLUMNS = ("vec_id", "code", "correction", "levels", "step")
+
+# Four bits hold the levels from 0 to 15, and zero lies halfway.
+ZERO_LEVEL = 7.5
 
 # Enough that a crowd which fills a block is all but sure to hold an anchor.
 ANCHORS_PER_BLOCK = 8
@@ -87,15 +93,36 @@ class BinaryCodes:
         signs = np.unpackbits(self.bits, axis=1).astype(np.float32) * 2 - 1
         return signs / (math.sqrt(signs.shape[1]) * self.corrections[:, None]) @ rotated.T
 
-    def margins(self, cosine: float, miss_rate: float) -> np.ndarray:
+    def margins(self, cosine: float, miss_rate: float, step: float = 0.0) -> np.ndarray:
         """How far the estimate of a true ``cosine`` falls short with a chance of ``miss_rate`` at most.
 
         The error is one coordinate of a random direction, scaled by the parts of the corner and of
-        the other vector that stand at right angles to the coded vector.
+        the other vector that stand at right angles to the coded vector. If the other was rounded to
+        levels at most ``step`` apart, Hoeffding's bound on that rounding joins it.
         """
-        tangents = np.sqrt(np.maximum(self.corrections**-2 - 1, 0))
-        coordinate = math.sqrt(-2 * math.log(miss_rate) / (8 * self.bits.shape[1] - 1))
-        return tangents * math.sqrt(1 - cosine**2) * coordinate + 1e-4
+        of_code = np.maximum(self.corrections**-2 - 1, 0) * (1 - cosine**2) / (8 * self.bits.shape[1] - 1)
+        of_rounding = (step / 2 / self.corrections) ** 2
+        return np.sqrt(-2 * math.log(miss_rate) * (of_code + of_rounding)) + 1e-4
+
+
+@dataclass(frozen=True)
+class RoundedVectors:
+    """Rotated vectors at four bits a dimension. Rounding up or down at random keeps estimates unbiased."""
+
+    levels: np.ndarray
+    steps: np.ndarray
+
+    @classmethod
+    def of(cls, rotated: np.ndarray, seed: int) -> "RoundedVectors":
+        steps = np.abs(rotated).max(axis=1) / ZERO_LEVEL
+        (random,) = np.random.default_rng(seed).spawn(1)
+        levels = np.floor(rotated / steps[:, None] + ZERO_LEVEL + random.random(rotated.shape[1]))
+        first_half, second_half = np.hsplit(levels.clip(0, 15).astype(np.uint8), 2)
+        return cls(first_half << 4 | second_half, steps)
+
+    def restored(self) -> np.ndarray:
+        levels = np.hstack([self.levels >> 4, self.levels & 15]).astype(np.float32)
+        return (levels - ZERO_LEVEL) * self.steps[:, None]
 
 
 def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -152,16 +179,30 @@ def _search(distinct: DataFrame, plan: CodePlan, store: Store) -> DataFrame:
     # There are no more cliques than anchors.
     cliques = F.broadcast(coded.groupBy("anchor").agg(F.sum("copies").alias("size")))
     in_cliques = coded.join(cliques, "anchor").selectExpr("vec_id", "size - copies", "anchor")
+    return _links_between_cliques(coded, plan).union(in_cliques)
+
+
+def _links_between_cliques(coded: DataFrame, plan: CodePlan) -> DataFrame:
+    """Screen every tile on its codes, and recompute the promising pairs. A vector in no clique stands alone."""
+
+    def shortlist(tile: pa.Table) -> pa.Table:
+        tile, involved = tile.sort_by("vec_id"), np.zeros(len(tile), bool)
+        for left, right, _ in _promising_pairs(tile, plan):
+            involved[left] = involved[right] = True
+        return tile.filter(involved)
 
     bucket = ["cohort", "table", "bucket"]
-    members = (
-        coded.select("*", F.coalesce("anchor", "vec_id").alias("group"), F.posexplode("buckets").alias(*bucket[1:]))
+    group = F.coalesce("anchor", "vec_id").alias("group")
+    members = coded.select(*SCREENING_COLUMNS, "cohort", group, F.posexplode("buckets").alias("table", "bucket"))
+    tiles = tiles_of(members, bucket, "vec_id", F.lit(1), plan.block_rows)
+    shortlisted = (
+        map_groups(tiles, [*bucket, *TILE], shortlist, tiles.schema.simpleString())
+        .join(coded.select("vec_id", "copies", "embedding", "buckets"), "vec_id")
         .withColumn("earlier_buckets", F.expr("slice(buckets, 1, table)"))
-        .drop("buckets", "anchor")
+        .drop("buckets")
     )
-    tiles = tiles_of(members, bucket, "vec_id", F.lit(1), plan.block_rows)
     schema = "first_id long, links long, root long"
-    return map_groups(tiles, [*bucket, *TILE], lambda tile: _search_tile(tile, plan), schema).union(in_cliques)
+    return map_groups(shortlisted, [*bucket, *TILE], lambda tile: _confirm_tile(tile.sort_by("vec_id"), plan), schema)
 
 
 def _encode(batches: Batches, anchors: pa.Table, plan: CodePlan) -> Batches:
@@ -169,7 +210,7 @@ def _encode(batches: Batches, anchors: pa.Table, plan: CodePlan) -> Batches:
         batch = batch.sort_by("cohort")
         for cohort in (batch[run] for run in equal_runs(batch["cohort"].to_numpy())):
             rotated = rotate(matrix_of(cohort["embedding"]), plan.seed)
-            codes = BinaryCodes.of(rotated)
+            codes, rounded = BinaryCodes.of(rotated), RoundedVectors.of(rotated, plan.seed)
             tables, planes = plan.bucketing(cohort["count"][0].as_py())
             normals = np.random.default_rng([plan.seed, planes]).normal(size=(tables, rotated.shape[1], planes))
             buckets = np.stack([(rotated @ table > 0) @ (1 << np.arange(planes)) for table in normals], axis=1)
@@ -179,6 +220,8 @@ def _encode(batches: Batches, anchors: pa.Table, plan: CodePlan) -> Batches:
                     "embedding": pc.cast(cohort["embedding"], pa.list_(pa.float64())),
                     "code": [bits.tobytes() for bits in codes.bits],
                     "correction": codes.corrections,
+                    "levels": [levels.tobytes() for levels in rounded.levels],
+                    "step": rounded.steps,
                     "buckets": list(buckets),
                     "anchor": _first_close_anchor(cohort, anchors, plan),
                 }
@@ -195,20 +238,28 @@ def _first_close_anchor(cohort: pa.RecordBatch, anchors: pa.Table, plan: CodePla
     return pa.array(anchors["vec_id"].to_numpy()[is_close.argmax(axis=1)], mask=~is_close.any(axis=1))
 
 
-def _search_tile(tile: pa.Table, plan: CodePlan) -> pa.Table:
-    tile = tile.sort_by("vec_id")
-    ids, copies, earlier = tile["vec_id"].to_numpy(), tile["copies"].to_numpy(), matrix_of(tile["earlier_buckets"])
-    vectors = _scaled(matrix_of(tile["embedding"]))
-    rotated, lengths = rotate(vectors, plan.seed), np.linalg.norm(vectors, axis=1)
-    bits = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)
-    codes = BinaryCodes(bits, tile["correction"].to_numpy())
-    least_estimates = plan.threshold - codes.margins(plan.threshold, plan.miss_rate)
+def _promising_pairs(tile: pa.Table, plan: CodePlan) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Positions on the left and on the right, and which of their pairs the bound does not rule out."""
 
-    links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
+    def byte_matrix(column: str) -> np.ndarray:
+        return np.frombuffer(b"".join(tile[column].to_pylist()), np.uint8).reshape(len(tile), -1)
+
+    codes = BinaryCodes(byte_matrix("code"), tile["correction"].to_numpy())
+    rounded = RoundedVectors(byte_matrix("levels"), tile["step"].to_numpy())
+    others = rounded.restored()
+    least_estimates = plan.threshold - codes.margins(plan.threshold, plan.miss_rate, rounded.steps.max())
     for left, right, wanted in strips(tile):
-        wanted &= codes[left].estimates(rotated[right]) >= least_estimates[left, None]
+        wanted &= codes[left].estimates(others[right]) >= least_estimates[left, None]
         rows, columns = wanted.any(axis=1), wanted.any(axis=0)
-        left, right, wanted = left[rows], right[columns], wanted[np.ix_(rows, columns)]
+        yield left[rows], right[columns], wanted[np.ix_(rows, columns)]
+
+
+def _confirm_tile(tile: pa.Table, plan: CodePlan) -> pa.Table:
+    ids, copies, earlier = tile["vec_id"].to_numpy(), tile["copies"].to_numpy(), matrix_of(tile["earlier_buckets"])
+    vectors = _scaled(matrix_of(tile["embedding"]))
+    lengths = np.linalg.norm(vectors, axis=1)
+    links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
+    for left, right, wanted in _promising_pairs(tile, plan):
         # A pair that shares a bucket in an earlier table is counted there.
         for buckets in earlier.T:
             wanted &= buckets[left, None] != buckets[right]
