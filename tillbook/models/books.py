@@ -27,7 +27,6 @@ from tillbook.sources.storage import read_note, read_table, store_table
 
 CATALOG_TABLES = ("raw_price_plans", "raw_products", "raw_campaigns")
 
-
 # Names the models of the last refresh once all are stored, and is empty while a refresh is under way.
 REFRESH_NOTE = "_refreshed"
 
@@ -35,10 +34,14 @@ INVOICE_MONTH = "invoice_month"
 
 
 class ModelTable(NamedTuple):
-    """How a model is stored."""
+    """How a model is stored: its own columns, and those that only name the table's ``partitions``."""
 
     name: str
     schema: StructType
+    partitions: StructType = StructType()
+
+    def read(self, spark: SparkSession, target: str) -> DataFrame:
+        return read_table(spark, target, self.name, StructType([*self.schema, *self.partitions]))
 
 
 MODEL_TABLES = {
@@ -46,7 +49,7 @@ MODEL_TABLES = {
     "users": ModelTable("users_model", schemas.USERS),
     "payment_methods": ModelTable("payment_methods_model", schemas.PAYMENT_METHODS),
     "subscriptions": ModelTable("subscriptions_model", schemas.SUBSCRIPTIONS),
-    "ledger": ModelTable("transaction_ledger", struct(schemas.LEDGER, **{INVOICE_MONTH: DAY})),
+    "ledger": ModelTable("transaction_ledger", schemas.LEDGER, struct(**{INVOICE_MONTH: DAY})),
 }
 
 
@@ -103,7 +106,7 @@ class Books:
         models = read_note(self.spark, refresh_note(self.spark, target)).split()
         if not models:
             raise FileNotFoundError(f"the models in {target} are missing or incomplete; refresh them")
-        stored = {model: read_table(self.spark, target, *MODEL_TABLES[model]) for model in models}
+        stored = {model: MODEL_TABLES[model].read(self.spark, target) for model in models}
         return Books(self.raw, self.settings, stored, target)
 
     def reopened(self) -> "Books":

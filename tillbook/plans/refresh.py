@@ -46,7 +46,7 @@ def describe_models(books: Books) -> DataFrame:
     """For each of the five tables, the number of rows, of distinct leading ids and of users."""
 
     def counts(model: str) -> DataFrame:
-        name, schema = MODEL_TABLES[model]
+        name, schema, _ = MODEL_TABLES[model]
         users = "count(DISTINCT user_id)" if "user_id" in schema.names else "CAST(NULL AS BIGINT)"
         return getattr(books, model).selectExpr(
             *named(
