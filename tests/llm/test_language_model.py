@@ -106,6 +106,13 @@ def test_odd_rows_and_words_beyond_the_head(spark):
     assert model.head.value.frequencies.sum() == pytest.approx(model.head.value.total_mass)
 
 
+def test_bytes_that_are_not_utf8_belong_to_their_word(spark):
+    # The text is spoilt on purpose.
+    docs = spark.range(2).selectExpr("id AS doc_id", "string(X'61FF2062') AS text")
+    scores = rows_of(score_documents(docs, fit_language_model(docs, ModelPlan(phase_shares=(1,)))))
+    assert counted_columns(scores) == counted_scores(["a? b"] * 2, ["a? b"] * 2)
+
+
 def test_an_empty_corpus_knows_no_word(spark):
     model = fit_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).isEmpty()
