@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.components import Forest, connected_components
+from tillbook.llm.key_filter import KeyFilter
 from tillbook.llm.tables import Store, scratch_tables
 from tillbook.llm.tasks import Batches, byte_slices, map_batches, map_groups, offsets_of, ranges, sliced
 from tillbook.llm.tiles import TILE, matrix_of, strips, tiles_of
@@ -220,16 +221,15 @@ def _sketch(batches: Batches, plan: MinHashPlan) -> Batches:
 def _near_links(docs: DataFrame, sketches: DataFrame, plan: MinHashPlan, store: Store) -> DataFrame:
     """Enough confirmed links between documents with distinct sets to connect every component."""
     banded = sketches.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = (
+    shared = store(
         banded.groupBy("bucket")
         .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
         .where("members > 1")
         .drop("members")
     )
-    members = store(banded.join(splittable(shared), "bucket"))
-    pivots = members.groupBy("doc_id").agg(F.collect_set("pivot").alias("pivots"))
-    candidates = sketches.join(pivots, "doc_id").join(docs, "doc_id").withColumn("content", F.xxhash64("text", "bands"))
-    candidates = store(drop_copies(candidates, ["doc_id", "content"]).drop("content"))
+    members = store(KeyFilter.of(shared, "bucket").perhaps_listed(banded).join(shared, "bucket"))
+    pivots = store(members.groupBy("doc_id").agg(F.collect_set("pivot").alias("pivots")))
+    candidates = store(_with_sketch_and_text(pivots, sketches, docs))
 
     groups = connected_components(store(_pivot_links(candidates, plan)), store)
     grouped = (
@@ -246,6 +246,17 @@ def _near_links(docs: DataFrame, sketches: DataFrame, plan: MinHashPlan, store:
     return groups.union(_links_between_groups(thin_crowds(store(grouped), texts, plan, store), texts, plan))
 
 
+def _with_sketch_and_text(candidates: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """Fetch what is needed to compare the candidates. Most texts share no bucket and are never shuffled."""
+    wanted = KeyFilter.of(candidates, "doc_id")
+    fetched = (
+        candidates.join(wanted.perhaps_listed(sketches), "doc_id")
+        .join(wanted.perhaps_listed(docs), "doc_id")
+        .withColumn("content", F.xxhash64("text", "bands"))
+    )
+    return drop_copies(fetched, ["doc_id", "content"]).drop("content")
+
+
 def _pivot_links(candidates: DataFrame, plan: MinHashPlan) -> DataFrame:
     """The confirmed links between each document and the smallest id of each of its buckets."""
 
