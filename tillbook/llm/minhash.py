@@ -148,12 +148,15 @@ def near_duplicate_groups(docs: DataFrame, plan: MinHashPlan = MinHashPlan()) ->
 def drop_near_duplicates(docs: DataFrame, plan: MinHashPlan = MinHashPlan()) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, with all their columns.
 
-    Of rows that are equal in id and text, one stays.
+    Of rows that are equal in id and text, one stays. Only the rows whose id may be dropped or
+    repeated are shuffled; the others pass straight through.
     """
-    dropped = near_duplicate_groups(docs, plan).where("NOT kept").select("doc_id").distinct()
+    by_id = near_duplicate_groups(docs, plan).groupBy("doc_id", "kept").count()
+    affected = pin(by_id.where("NOT kept OR count > 1").drop("count"))
+    suspects = KeyFilter.of(affected, "doc_id")
     rows = docs.select("doc_id", F.xxhash64("text").alias("content"), F.struct("*").alias("row"))
-    kept = rows.join(splittable(dropped), "doc_id", "left_anti")
-    return drop_copies(kept, ["doc_id", "content"]).select("row.*")
+    kept = suspects.perhaps_listed(rows).join(affected.where("NOT kept"), "doc_id", "left_anti")
+    return suspects.not_listed(docs).union(drop_copies(kept, ["doc_id", "content"]).select("row.*"))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
