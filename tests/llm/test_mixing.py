@@ -13,6 +13,7 @@ from tests.records import frame, values
 from tillbook.llm import queries, splitting_tree
 from tillbook.llm.mixing import MixPlan, draw_mixture
 from tillbook.llm.splitting_tree import deal_blocks, hypergeometric
+from tillbook.session import session_settings
 
 
 def targets_by_resharing(sizes: dict, weights: dict, volume: float) -> dict:
@@ -99,6 +100,16 @@ def test_odd_rows_and_a_hot_source_give_the_same_mix_however_they_are_partitione
     assert values(mixed.where("doc_id IS NULL OR doc_id = 0"), "doc_id") == [None] * 2 + [0] * 4
 
 
+def test_texts_reach_their_shards_in_one_shuffle_and_the_mix_is_the_same_without_a_broadcast(spark, data_dir):
+    docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
+    mixture = draw_mixture(docs, MixPlan([5, 2, 1], volume=1.5, block_documents=8, min_shards=4))
+    direct = mixture.rows(docs)
+    assert direct._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert values(mixture.rows(docs)) == values(direct)
+    assert values(direct, "doc_id") == values(mixture.draws, "doc_id")
+
+
 def test_no_documents_give_an_empty_mix(spark):
     assert draw_mixture(documents(spark, []), MixPlan([1], min_shards=2)).usage().isEmpty()
     with pytest.raises(ValueError, match="negative"):

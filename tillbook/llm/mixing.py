@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.splitting_tree import deal_blocks
 from tillbook.llm.tables import Store, scratch_tables, total_before
 from tillbook.llm.words import word_count
-from tillbook.operators.joins import splittable
+from tillbook.operators.joins import may_broadcast, splittable
 from tillbook.sources.storage import pin
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -52,12 +52,22 @@ class Mixture:
     """A drawn mix.
 
     ``documents`` has each ``doc_id`` and ``source`` with its ``size`` in words, and the source's
-    ``source_size`` and ``target``. ``draws`` has a ``doc_id`` and ``source`` for each time that a
-    document is taken, with its ``size``, the ``epoch`` from 0, its ``shard`` and its ``lot`` there.
+    ``source_size`` and ``target``. ``sources`` says into how many passes and blocks each source is
+    cut, and ``slots`` which shard each block went to.
     """
 
     documents: DataFrame
-    draws: DataFrame
+    sources: DataFrame
+    slots: DataFrame
+    plan: MixPlan
+
+    @property
+    def draws(self) -> DataFrame:
+        """A document's ``doc_id``, ``source`` and ``size`` for each time that it is taken.
+
+        Each has the ``epoch`` from 0, its ``shard`` and its ``lot`` there.
+        """
+        return _drawn(self.documents.select("doc_id", "source", "size"), self.sources, self.slots, self.plan)
 
     def usage(self) -> DataFrame:
         """``documents`` with the words ``taken``, and the shard and position of each draw as ``places``."""
@@ -75,15 +85,18 @@ class Mixture:
         )
 
     def rows(self, docs: DataFrame) -> DataFrame:
-        """The mix itself: each row of ``docs`` once for each draw, shard by shard and in shuffled order."""
-        draws = self.draws.select(_document().alias("document"), "shard", "lot")
-        return (
-            docs.select(_document().alias("document"), F.struct("*").alias("row"))
-            .join(draws, "document")
-            .repartition("shard")
-            .sortWithinPartitions("shard", "lot")
-            .select("row.*")
-        )
+        """The mix itself: each row of ``docs`` once for each draw, shard by shard and in shuffled order.
+
+        ``docs`` are the rows that the mix was drawn from. While the blocks are few enough to broadcast,
+        a text finds its shard where it is read and is shuffled once. Beyond that it joins its draws first.
+        """
+        rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
+        if may_broadcast(docs.sparkSession, self.sources.count() + self.slots.count()):
+            drawn = _drawn(rows, F.broadcast(self.sources), F.broadcast(self.slots), self.plan)
+        else:
+            draws = self.draws.select(_document().alias("document"), "shard", "lot")
+            drawn = rows.select(_document().alias("document"), "row").join(draws, "document")
+        return drawn.repartition("shard").sortWithinPartitions("shard", "lot").select("row.*")
 
 
 def draw_mixture(docs: DataFrame, plan: MixPlan) -> Mixture:
@@ -109,19 +122,31 @@ def draw_mixture(docs: DataFrame, plan: MixPlan) -> Mixture:
             "source_no", "passes * blocks + coalesce(last + 1, 0) AS quota"
         )
         shards = max(plan.min_shards, math.ceil(plan.volume * words / plan.shard_words))
-        slots = store(deal_blocks(quotas, count, shards, plan.seed))
-
-        draws = (
-            documents.withColumn("epoch", F.explode(F.sequence(F.lit(0), "passes")))
-            .withColumn("lot", _lot(F.col("epoch"), plan))
-            .withColumn("block", F.pmod("lot", "blocks"))
-            .withColumn("slot", F.expr("epoch * blocks + block"))
-            .join(slots, ["source_no", "slot"])
-            .join(last_pass, ["source_no", "block"], "left")
-            .where("epoch < passes OR NOT array_contains(passed_over, lot)")
-            .select("doc_id", "source", "size", "epoch", "shard", F.xxhash64("lot").alias("lot"))
+        last_slots = last_pass.join(sources, "source_no").selectExpr(
+            "source_no", "passes * blocks + block AS slot", "passed_over"
         )
-        return Mixture(pin(documents.select("doc_id", "source", "size", "source_size", "target")), pin(draws))
+        # Stored before it is pinned, so that Spark knows its size.
+        slots = store(deal_blocks(quotas, count, shards, plan.seed).join(last_slots, ["source_no", "slot"], "left"))
+        return Mixture(
+            documents=pin(documents.select("doc_id", "source", "size", "source_size", "target")),
+            sources=pin(sources.select("source_key", "source_no", "passes", "blocks")),
+            slots=pin(slots),
+            plan=plan,
+        )
+
+
+def _drawn(rows: DataFrame, sources: DataFrame, slots: DataFrame, plan: MixPlan) -> DataFrame:
+    """Each row once for every pass that takes it, with that ``epoch``, its ``shard`` and its ``lot`` there."""
+    return (
+        rows.withColumn("source_key", F.struct("source"))
+        .join(sources, "source_key")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), "passes")))
+        .withColumn("lot", _lot(F.col("epoch"), plan))
+        .withColumn("slot", F.expr("epoch * blocks + pmod(lot, blocks)"))
+        .join(slots, ["source_no", "slot"])
+        .where("epoch < passes OR NOT array_contains(passed_over, lot)")
+        .select(*rows.columns, "epoch", "shard", F.xxhash64("lot").alias("lot"))
+    )
 
 
 def _document() -> Column:
