@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tillbook
+from tillbook.session import not_chosen
 from tillbook.sources.storage import hadoop_path, new_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -23,13 +24,21 @@ Item = TypeVar("Item")
 
 SLICE_BYTES = 4 << 20
 
+# A batch on its way to Python is held several times over, all of it outside the executor's heap.
+TASK_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
+
 _equipped = weakref.WeakSet()
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass each partition through ``function`` as a stream of Arrow batches."""
-    ship_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    _prepare(df.sparkSession)
+    return df.mapInArrow(apply, schema)
 
 
 def map_groups(
@@ -40,9 +49,16 @@ def map_groups(
     Such groups cost far more than their bytes suggest, so the number of partitions is stated, which
     keeps adaptive execution from merging them.
     """
-    ship_library(df.sparkSession)
+
+    def apply(rows: pa.Table) -> pa.Table:
+        result = function(rows)
+        if rows.get_total_buffer_size() >= SLICE_BYTES:
+            _release_memory()
+        return result
+
+    _prepare(df.sparkSession)
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, *keys).groupBy(*keys).applyInArrow(lambda rows: function(rows), schema)
+    return df.repartition(partitions, *keys).groupBy(*keys).applyInArrow(apply, schema)
 
 
 def text_function(
@@ -52,7 +68,7 @@ def text_function(
 
     Bytes that are not UTF-8 reach it as replacement characters.
     """
-    ship_library(spark)
+    _prepare(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in byte_slices(texts, slice_bytes)])
@@ -120,3 +136,16 @@ def ship_library(spark: SparkSession) -> None:
         stream.write(content.getvalue())
     spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
     _equipped.add(spark.sparkContext)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and give the session those of the task settings that it has not chosen itself."""
+    ship_library(spark)
+    for key, value in not_chosen(spark, TASK_SETTINGS).items():
+        spark.conf.set(key, value)
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would stay as large as they ever were."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
