@@ -24,7 +24,7 @@ from tillbook.streaming.failures import current_failure_counts, monitor_failures
 from tillbook.streaming.fx_rates import load_fx_rates, write_rate_files
 from tillbook.streaming.ledger import append_ledger, appended_ledger
 from tillbook.streaming.payment_methods import current_payment_methods, upsert_payment_methods
-from tillbook.streaming.sinks import UpsertTable, dedupe_and_stamp, read_evolving
+from tillbook.streaming.sinks import UpsertTable, append_evolving, dedupe_and_stamp, first_arrivals, read_evolving
 
 
 @pytest.fixture
@@ -140,6 +140,19 @@ def test_a_loaded_day_of_rates_is_never_revised(spark, landing, target, checkpoi
     ]
 
 
+def test_a_flood_of_copies_is_thinned_before_it_meets_in_one_task(spark, landing, target, checkpoint):
+    def deliver(*keys: str) -> list[int]:
+        for key in keys:
+            (landing / key).write_text(f"{key}\n" + "hot\n" * 5_000)
+        query = append_evolving(first_arrivals(spark.readStream.text(str(landing)), ["value"]), target, checkpoint)
+        return [step.numRowsUpdated for step in query.lastProgress.stateOperators]
+
+    distinct, thinned = deliver("a", "b", "c", "d")
+    assert distinct == 5 and thinned <= 8
+    deliver("e")
+    assert values(read_evolving(spark, target), "value") == ["a", "b", "c", "d", "e", "hot"]
+
+
 def test_an_upsert_table_survives_replays_and_compaction(spark, target):
     table = UpsertTable(target, struct(key=TEXT, value=INT), ["key"], compact_every=2)
     expected = {}

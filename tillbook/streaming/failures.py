@@ -9,7 +9,7 @@ from tillbook.models.attempts import attempt_log
 from tillbook.sources.raw import RawTables
 from tillbook.sources.schemas import LONG, TEXT, TIME, struct
 from tillbook.streaming.runner import run_batches
-from tillbook.streaming.sinks import UpsertTable
+from tillbook.streaming.sinks import UpsertTable, first_arrivals
 
 FAILURE_HOUR = struct(hour_start=TIME, failure_kind=TEXT, failure_reason=TEXT)
 HOURLY_FAILURES = struct(FAILURE_HOUR, failure_count=LONG, transaction_count=LONG)
@@ -27,7 +27,7 @@ def hourly_failures(log: DataFrame) -> DataFrame:
         .withColumn("hour_start", F.timestamp_seconds(epoch_hour("updated_at") * SECONDS_PER_HOUR))
         .select(*hour, "transaction_id")
     )
-    firsts = failures.where("transaction_id IS NOT NULL").dropDuplicates()
+    firsts = first_arrivals(failures.where("transaction_id IS NOT NULL"), failures.columns)
     return (
         failures.selectExpr(*hour, "false AS is_first")
         .unionByName(firsts.selectExpr(*hour, "true AS is_first"))

@@ -12,7 +12,7 @@ from tillbook.models.schemas import LEDGER
 from tillbook.operators.joins import may_broadcast
 from tillbook.sources.schemas import LEAN_TRANSACTIONS
 from tillbook.streaming.runner import BatchHandler, run_batches
-from tillbook.streaming.sinks import append_batch, batch_table
+from tillbook.streaming.sinks import append_batch, batch_table, first_arrivals
 
 
 def append_ledger(books: Books, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -35,7 +35,7 @@ def follow_ledger(books: Books, handle: BatchHandler, checkpoint: str, every: st
     unfinished refresh fails, and is repeated when the stream is started again.
     """
     transactions = books.raw.read_stream("raw_transactions", LEAN_TRANSACTIONS)
-    new_events = delivered_events(transactions.dropDuplicates(["message_key"]))
+    new_events = delivered_events(first_arrivals(transactions, ["message_key"]))
 
     def book(events: DataFrame, batch_id: int) -> None:
         current = books.reopened()
