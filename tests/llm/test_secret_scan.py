@@ -30,6 +30,17 @@ def plain_findings(text: str) -> list[tuple]:
     return sorted(found, key=lambda finding: finding[1])
 
 
+def random_key(chance: random.Random, letters: str = string.ascii_letters) -> str:
+    return "".join(chance.choices(letters + string.digits, k=chance.randint(20, 48)))
+
+
+def share_found(model, values: list[str]) -> float:
+    chance = random.Random(2)
+    texts = [(f"{prose(chance, 9)} ", value, f" {prose(chance, 9)}") for value in values]
+    stretches = [(before + value + after, len(before), len(before + value)) for before, value, after in texts]
+    return float(np.mean(model.probabilities(stretches) >= model.threshold))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(0)
@@ -83,6 +94,41 @@ def test_the_network_finds_unnamed_keys_and_leaves_names_alone(spark, model):
     assert len(found & set(keys)) >= 95 and len(found - set(keys)) <= 2
 
 
+def test_unnamed_keys_are_found_when_rule_findings_outnumber_donors_a_hundred_to_one(spark):
+    # The tokens and keys are made up for the test.
+    chance = random.Random(0)
+    texts = [
+        " ".join(f'{prose(chance, 9)} token = "{chance.randbytes(20).hex()}"' for _ in range(100)) for _ in range(4000)
+    ]
+    model = fit_secret_model(bootstrap_findings(documents(spark, enumerate(texts))))
+    keys = [random_key(chance, letters) for letters in ("ABCDEF", string.ascii_uppercase, string.ascii_letters) * 300]
+    assert share_found(model, keys) >= 0.97
+    assert share_found(model, [prose(chance, 5).replace(" ", "_/-"[n % 3]) for n in range(300)]) <= 0.02
+
+
+def test_unnamed_keys_in_the_corpus_are_not_learned_as_harmless(spark):
+    # The keys are made up for the test.
+    chance = random.Random(0)
+    texts = [" ".join(f"{prose(chance, 9)} {random_key(chance)}" for _ in range(10)) for _ in range(2000)]
+    findings = bootstrap_findings(documents(spark, enumerate([*texts, "a 4000400040004000 b some_long_plain_name"])))
+    labels = {row["value"]: row["is_secret"] for row in rows_of(findings)}
+    keys = [text.split()[-1] for text in texts]
+    assert np.mean([labels.get(key) is False for key in keys]) <= 0.01
+    assert labels["4000400040004000"] is labels["some_long_plain_name"] is False
+    assert share_found(fit_secret_model(findings), keys) >= 0.97
+
+
+def test_hand_labelled_keys_are_not_crowded_out_by_those_that_rules_find(spark):
+    # The tokens and keys are made up for the test.
+    chance = random.Random(0)
+    rows = [("token = ", chance.randbytes(20).hex(), None, True) for _ in range(30_000)]
+    for _ in range(300):
+        before, after = f"{prose(chance, 9)} ", f" {prose(chance, 9)}"
+        rows += [(before, random_key(chance), after, True), (before, prose(chance, 5).replace(" ", "_"), after, False)]
+    findings = spark.createDataFrame(rows, "before string, value string, after string, is_secret boolean")
+    assert share_found(fit_secret_model(findings, per_label=400), [random_key(chance) for _ in range(300)]) >= 0.97
+
+
 def test_masking_covers_overlaps_once_and_leaves_odd_texts(spark, model):
     cases = {
         f"😀 token = \"{'ab12' * 8}\", passwd:hunter22": '😀 token = "[SECRET]", passwd:[SECRET]',

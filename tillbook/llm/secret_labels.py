@@ -10,11 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.character_network import CONTEXT
-from tillbook.llm.secret_rules import CANDIDATE_KIND, candidates
+from tillbook.llm.secret_rules import CANDIDATE_KIND, candidates, rule_findings
 from tillbook.llm.tables import uniform
 from tillbook.llm.tasks import Batches, map_batches, sliced
 
-FINDING_SCHEMA = "before string, value string, after string, is_secret boolean"
+FINDING_COLUMNS = ["before", "value", "after", "is_secret", "stratum"]
+FINDING_SCHEMA = "before string, value string, after string, is_secret boolean, stratum string"
+Finding = tuple[str, str, str, bool | None, str]
+
+# The stratum of the values that the rules report, and that therefore never depend on the network.
+RULE_STRATUM = "rule"
+
+# Random keys switch between digits, small letters and capitals at about four places in ten.
+SWITCH = r"[a-z](?=[A-Z])|[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"
+RANDOM_SWITCH_SHARE = 0.1
 
 # The alphabets of common key formats: base 16 in both cases, base 36, base 62 and both forms of base 64.
 KEY_ALPHABETS = (
@@ -28,12 +37,13 @@ KEY_ALPHABETS = (
 
 
 def bootstrap_findings(docs: DataFrame, donors: int = 4_000, seed: int = 0) -> DataFrame:
-    """Findings from each ``text``: a ``value``, the text ``before`` and ``after`` it, and ``is_secret``.
+    """Findings from each ``text``: a ``value``, the text ``before`` and ``after`` it, ``is_secret`` and ``stratum``.
 
-    Every candidate in the corpus is labelled by whether a rule confirms it. Those labels alone
+    A candidate in the corpus is a secret if a rule confirms it. If none does it is harmless, unless
+    it looks random: then it may well be a key, and its label is null. Those labels alone
     would only teach the rules again. So about ``donors`` texts also lend a place in their prose to a
     random key, which is a secret, and to a harmless name or number of like length, which is not.
-    Null texts give nothing.
+    The stratum tells these sorts apart, since only some grow with the corpus. Null texts give nothing.
     """
     chance = donors / max(1, docs.count())
     is_donor = uniform("text", F.lit(seed)) < chance
@@ -45,24 +55,56 @@ def bootstrap_findings(docs: DataFrame, donors: int = 4_000, seed: int = 0) -> D
             for text in batch["text"].filter(batch["is_donor"]).to_pylist():
                 findings += _invented(text, random.Random(f"{seed} {text}"))
             if findings:
-                yield pa.record_batch(list(map(list, zip(*findings))), ["before", "value", "after", "is_secret"])
+                yield pa.record_batch(list(map(list, zip(*findings))), FINDING_COLUMNS)
 
     return map_batches(texts, label, FINDING_SCHEMA)
 
 
-def _labelled_by_rules(texts: pa.Array) -> Iterator[tuple[str, str, str, bool]]:
+def with_strata(findings: DataFrame) -> DataFrame:
+    """Findings with a ``stratum``. Those that come without the column are parted by whether the rules find them."""
+    if "stratum" in findings.columns:
+        return findings
+    texts = FINDING_COLUMNS[:3]
+
+    def part(batches: Batches) -> Batches:
+        for batch in batches:
+            strata = [_stratum(*finding, "labelled") for finding in zip(*(batch[name].to_pylist() for name in texts))]
+            yield batch.append_column("stratum", pa.array(strata, pa.string()))
+
+    known = findings.dropna(subset="value").select(*(F.make_valid_utf8(x).alias(x) for x in texts), "is_secret")
+    return map_batches(known.fillna(""), part, FINDING_SCHEMA)
+
+
+def _stratum(before: str, value: str, after: str, otherwise: str) -> str:
+    start, end = len(before), len(before + value)
+    is_found = any(span.start <= start and end <= span.end for span in rule_findings(before + value + after))
+    return RULE_STRATUM if is_found else otherwise
+
+
+def _labelled_by_rules(texts: pa.Array) -> Iterator[Finding]:
     for _, text, spans in candidates(texts):
         for kind, start, end in spans:
             before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
-            yield before, text[start:end], after, kind != CANDIDATE_KIND
+            value = text[start:end]
+            if kind == CANDIDATE_KIND:
+                yield before, value, after, None if _looks_random(value) else False, "unconfirmed"
+            else:
+                yield before, value, after, True, RULE_STRATUM
+
+
+def _looks_random(value: str) -> bool:
+    return len(re.findall(SWITCH, value)) >= RANDOM_SWITCH_SHARE * len(value)
 
 
-def _invented(text: str, chance: random.Random) -> list[tuple[str, str, str, bool]]:
+def _invented(text: str, chance: random.Random) -> list[Finding]:
     place = text.rfind(" ", 0, chance.randint(0, len(text))) + 1
     quote = chance.choice(["", "", '"', "'"])
     before, after = text[max(0, place - CONTEXT) : place] + quote, f"{quote} {text[place : place + CONTEXT]}"
     key = "".join(chance.choices(chance.choice(KEY_ALPHABETS), k=chance.randint(20, 48)))
-    return [(before, key, after, True), (before, _harmless_string(text, chance), after, False)]
+    return [
+        (before, key, after, True, _stratum(before, key, after, "planted key")),
+        (before, _harmless_string(text, chance), after, False, "harmless string"),
+    ]
 
 
 def _harmless_string(text: str, chance: random.Random) -> str:
