@@ -129,6 +129,28 @@ def test_hand_labelled_keys_are_not_crowded_out_by_those_that_rules_find(spark):
     assert share_found(fit_secret_model(findings, per_label=400), [random_key(chance) for _ in range(300)]) >= 0.97
 
 
+def test_short_and_punctuated_credentials_are_masked_whole(spark, model):
+    # The credentials are made up for the test.
+    cases = {
+        "password: p@ssw0rd!x": "password: [SECRET]",
+        "pwd=Xk29fj3Lq": "pwd=[SECRET]",
+        "postgres://app:Xk29fj3Lq@db": "postgres://app:[SECRET]@db",
+        "see mysql://root:Zq8@w3Lk!9@db/shop now": "see mysql://root:[SECRET]@db/shop now",
+        "redis://:Zq8/w3Lk9x@cache": "redis://:[SECRET]@cache",
+        "set secret=Xk29fj3Lq#7Tz!b and go": "set secret=[SECRET] and go",
+        '{"DB_PASS": "Xk2 9f!3Lq", "port": 1}': '{"DB_PASS": "[SECRET]", "port": 1}',
+        **dict.fromkeys(["password: ${PASSWORD}", "pwd = None", "the key: a good start", "http://host:80/a@b"]),
+    }
+    rows = rows_of(mask_secrets(documents(spark, enumerate(cases)), model))
+    assert {row["text"]: row["masked_text"] for row in rows} == cases
+
+
+def test_names_without_a_blank_between_them_cost_linear_work():
+    for text in ("key=" * 5000, "pwd=a&" * 5000, "a://b:" * 5000 + "c@"):
+        ((_, _, spans),) = candidates(pa.array([text]))
+        assert sum(span.end - span.start for span in spans) <= 2 * len(text)
+
+
 def test_masking_covers_overlaps_once_and_leaves_odd_texts(spark, model):
     cases = {
         f"😀 token = \"{'ab12' * 8}\", passwd:hunter22": '😀 token = "[SECRET]", passwd:[SECRET]',

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.character_network import CONTEXT
-from tillbook.llm.secret_rules import CANDIDATE_KIND, candidates, rule_findings
+from tillbook.llm.secret_rules import CANDIDATE_KIND, candidates, credential_values, rule_findings
 from tillbook.llm.tables import uniform
 from tillbook.llm.tasks import Batches, map_batches, sliced
 
@@ -35,14 +35,28 @@ KEY_ALPHABETS = (
     string.digits + string.ascii_letters + "-_",
 )
 
+# What made-up credentials are built from, and what stands in their place in documentation and code.
+PASSWORD_MARKS = "!@#$%^&*?+-_.~"
+SETTING_NAMES = (
+    "password", "passwd", "pwd", "pw", "pass", "passphrase", "db_pass", "db_password", "secret", "client_secret",
+    "token", "auth", "key", "api_key", "credentials",
+)
+URL_SCHEMES = ("postgres", "mysql", "mongodb", "redis", "amqp", "ftp", "https", "ssh")
+PLACEHOLDERS = (
+    "null", "None", "nil", "true", "false", "str", "string", "...", "***", "********", "xxxx",
+    "${{{upper}}}", "${upper}", "%{upper}%", "<{name}>", "{{{name}}}", "{{{{{name}}}}}", "[{upper}]", "self.{name}",
+    "get_{name}()",
+)
+
 
 def bootstrap_findings(docs: DataFrame, donors: int = 4_000, seed: int = 0) -> DataFrame:
     """Findings from each ``text``: a ``value``, the text ``before`` and ``after`` it, ``is_secret`` and ``stratum``.
 
     A candidate in the corpus is a secret if a rule confirms it. If none does it is harmless, unless
-    it looks random: then it may well be a key, and its label is null. Those labels alone
+    it looks random or stands in a credential's place: then its label is null. Those labels alone
     would only teach the rules again. So about ``donors`` texts also lend a place in their prose to a
     random key, which is a secret, and to a harmless name or number of like length, which is not.
+    They do the same for a password and for a harmless value, in a setting or in a URL.
     The stratum tells these sorts apart, since only some grow with the corpus. Null texts give nothing.
     """
     chance = donors / max(1, docs.count())
@@ -83,11 +97,13 @@ def _stratum(before: str, value: str, after: str, otherwise: str) -> str:
 
 def _labelled_by_rules(texts: pa.Array) -> Iterator[Finding]:
     for _, text, spans in candidates(texts):
+        credentials = set(credential_values(text)) if any(span.kind == CANDIDATE_KIND for span in spans) else ()
         for kind, start, end in spans:
             before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
             value = text[start:end]
             if kind == CANDIDATE_KIND:
-                yield before, value, after, None if _looks_random(value) else False, "unconfirmed"
+                in_doubt = (start, end) in credentials or _looks_random(value)
+                yield before, value, after, None if in_doubt else False, "unconfirmed"
             else:
                 yield before, value, after, True, RULE_STRATUM
 
@@ -104,9 +120,42 @@ def _invented(text: str, chance: random.Random) -> list[Finding]:
     return [
         (before, key, after, True, _stratum(before, key, after, "planted key")),
         (before, _harmless_string(text, chance), after, False, "harmless string"),
+        *_invented_credentials(text, place, chance),
     ]
 
 
+def _invented_credentials(text: str, place: int, chance: random.Random) -> list[Finding]:
+    """A password and a harmless value, both in the same setting or URL at a place in the text."""
+    words = re.findall("[A-Za-z]{2,16}", text) or SETTING_NAMES
+    name = chance.choice(SETTING_NAMES)
+    harmless = chance.choice(PLACEHOLDERS).format(name=name, upper=name.upper())
+    if chance.random() < 0.25:
+        opening, closing = f"{chance.choice(URL_SCHEMES)}://{chance.choice(words)}:", f"@{chance.choice(words)}"
+    else:
+        closing, case = chance.choice(["", "", '"', "'"]), chance.choice([str.lower, str.title, str.upper])
+        opening = case(name) + chance.choice(["=", " = ", ":", ": "]) + closing
+        word, number = case(chance.choice(words)), str(chance.randrange(10 ** chance.randint(1, 3)))
+        harmless = chance.choice([harmless, harmless, word, word, word + chance.choice(".,;"), number])
+    before, after = text[max(0, place - CONTEXT) : place] + opening, f"{closing} {text[place : place + CONTEXT]}"
+    password = _password(chance.choice(words), chance)
+    return [
+        (before, password, after, True, _stratum(before, password, after, "planted password")),
+        (before, harmless, after, None if rule_findings(opening + harmless) else False, "harmless setting"),
+    ]
+
+
+def _password(word: str, chance: random.Random) -> str:
+    """Random characters with or without marks, or a word that is disguised by digits and marks."""
+    if chance.random() < 0.6:
+        alphabet = string.digits + string.ascii_letters + chance.choice(["", PASSWORD_MARKS])
+        return "".join(chance.choices(alphabet, k=chance.randint(6, 20)))
+    word = chance.choice([str.lower, str.title])(word)
+    if chance.random() < 0.5:
+        word = word.translate(str.maketrans("aeios", "@310$"))
+    ending = [str(chance.randrange(10 ** chance.randint(1, 4))), chance.choice(["", *PASSWORD_MARKS])]
+    return word + "".join(chance.sample(ending, 2))
+
+
 def _harmless_string(text: str, chance: random.Random) -> str:
     """A long number, a ruled line, or a name or path made of the text's own words."""
     words = re.findall("[A-Za-z]{2,16}", text)

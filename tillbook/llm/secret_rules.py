@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,19 @@ KEY_LIKE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 PLAIN_WORD = r"[A-Z]?[a-z]+|[A-Z]+"
 NOT_PLAIN = r"[0-9+/_=-]|[a-z][A-Z]|[A-Z]{2}[a-z]"
 
+# So is a value of any length and characters that follows a credential's name or stands in a URL's user part.
+CREDENTIAL_NAME = (
+    r"(?i:pass(?:word|wd|phrase|code)?|pwd?|secret|token|key|credential|auth(?:orization)?)s?"
+    r"""(?:[A-Z0-9_-][A-Za-z0-9_-]{0,63})?["']?\]?[\x20\t]*(?:=>|:=|[:=])[\x20\t]*(?:(?i:bearer|basic)\x20+)?"""
+)
+NAMED_VALUE = re.compile(r""""((?:\\.|[^"\\\n])*)"|'((?:\\.|[^'\\\n])*)'|(\S+)""")
+URL_WITH_USER = r"://\S*@"
+# The password, or the user if there is none. A password may hold slashes unless it reads as a port and a path.
+URL_CREDENTIAL = r"://(?:[^\s/:]*:)?([^\s/]+)@|://[^\s/:]*:(?![0-9]+/)((?:(?!://)[^\s@])+)@"
+
+# Marks that close a sentence or a statement. A value needs no second finding for these alone.
+CLOSING_MARKS = ".,;)]}\"'"
+
 
 class Span(NamedTuple):
     """A stretch of text in code points, with the end excluded."""
@@ -41,11 +55,25 @@ def rule_findings(text: str) -> list[Span]:
     return sorted(found, key=lambda span: span.start)
 
 
+def credential_values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each value after a credential's name, up to its closing quote or a blank, or in a URL.
+
+    A value inside another ends at the next name, which keeps the work linear in a text without blanks.
+    """
+    names, reached = list(re.finditer(CREDENTIAL_NAME, text, re.ASCII)), 0
+    for name, following in zip_longest(names, names[1:]):
+        stop = following.start() if following and following.start() < reached else len(text)
+        if value := NAMED_VALUE.match(text, name.end(), stop):
+            reached = max(reached, value.end())
+            yield value.span(value.lastindex)
+    yield from (match.span(match.lastindex) for match in re.finditer(URL_CREDENTIAL, text))
+
+
 def candidates(texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
     """The rows that hold any candidate, with their text and their candidates in order of start.
 
-    Candidates are the rules' findings and the key-like strings that those do not already cover.
-    A fast automaton first picks out the texts that can hold either.
+    Candidates are the rules' findings, and the key-like strings and credential values that those do
+    not already cover. A fast automaton first picks out the texts that can hold any.
     """
 
     def holds(pattern: str) -> np.ndarray:
@@ -53,7 +81,8 @@ def candidates(texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
 
     by_rule = holds("|".join(pattern for pattern, _ in RULES.values()))
     by_shape = holds(KEY_LIKE) & holds(NOT_PLAIN)
-    for row in np.flatnonzero(by_rule | by_shape).tolist():
+    by_place = holds(f"{CREDENTIAL_NAME}|{URL_WITH_USER}")
+    for row in np.flatnonzero(by_rule | by_shape | by_place).tolist():
         text = texts[row].as_py()
         spans = rule_findings(text) if by_rule[row] else []
         covered = np.zeros(len(text), bool)
@@ -64,5 +93,12 @@ def candidates(texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
             for match in re.finditer(KEY_LIKE, text)
             if not re.fullmatch(PLAIN_WORD, match[0]) and not covered[match.start() : match.end()].all()
         ]
+        if by_place[row]:
+            values = {
+                Span(CANDIDATE_KIND, start, end)
+                for start, end in credential_values(text)
+                if not covered[start : start + len(text[start:end].rstrip(CLOSING_MARKS))].all()
+            }
+            spans += sorted(values.difference(spans))
         if spans:
             yield row, text, sorted(spans, key=lambda span: span.start)
