@@ -50,6 +50,21 @@ def test_shards_and_blocks_give_the_exact_ranking(spark, magnitude):
     ]
 
 
+@pytest.mark.parametrize("shard_rows", [3, 100])
+def test_huge_vectors_are_ranked_exactly_and_only_overflowing_scores_are_null(spark, shard_rows):
+    embeddings = [
+        [1.0, 0.5], [0.25, -1.0], [-0.5, 0.0], [1 / 256, 0.0], [-1 / 256, 0.0], [2.0**24, 0.0], [0.0, -(2.0**30)],
+        [2.0**54, 1.0], [2.0**54, 2.0], [2.0**54, 3.0], [-(2.0**55), 0.0],
+    ]
+    vectors = quantize(frame(spark, EMBEDDINGS, list(enumerate(embeddings))))
+    whole = np.array([[math.floor(256 * x) for x in embedding] for embedding in embeddings], object)
+    assert values(top_k_search(vectors, vectors, k=8, shard_rows=shard_rows)) == [
+        (query, rank, other, -score if -(2**63) <= -score < 2**63 else None)
+        for query, scores in enumerate(whole @ whole.T)
+        for rank, (score, other) in enumerate(sorted((-x, n) for n, x in enumerate(scores) if n != query)[:8], 1)
+    ]
+
+
 def test_odd_vectors_take_no_part(spark):
     unusable = [None, [1.0, None], [math.nan], [-math.inf], [3e38]]
     rows = [(0, [1.0, -0.001]), (1, [0.5]), (2, []), (3, [0.0, -1.0]), (None, [1.0]), *enumerate(unusable, 4)]

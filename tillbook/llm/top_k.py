@@ -9,6 +9,7 @@ Spark merges the shards' winners, so neither side is ever broadcast or collected
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,19 @@ from tillbook.llm.tasks import map_groups
 # Queries whose bounds are worked out together, and which share one set of remaining candidates.
 PARTY_SIZE = 64
 
+# A winner's inner product is carry * 2**64 + score, so those beyond 64 bits are still ranked exactly.
+WINNER_SCHEMA = "query_id long, vec_id long, carry decimal(38, 0), score long"
+
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``, in which each component x of ``embedding`` is floor(scale * x).
 
-    Vectors that are null or hold a null or non-finite component are left out, and so are those so
-    long that their own inner product would not fit 64 bits.
+    Vectors that are null or hold a null or non-finite component are left out, and so are those with
+    a component that itself does not fit 64 bits once it is scaled.
     """
     steps = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(steps, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    return embeddings.where(usable_vector("embedding") & (squared_length < 2.0**63)).select(
+    fits = F.forall(steps, lambda x: (x >= -(2.0**63)) & (x < 2.0**63))
+    return embeddings.where(usable_vector("embedding") & fits).select(
         F.col("vec_id").cast("long"), F.transform(steps, lambda x: F.floor(x)).alias("vector")
     )
 
@@ -44,7 +48,8 @@ def top_k_search(
     Both inputs are as :func:`quantize` returns them. A candidate with the query's own id is passed
     over, ties go to the smaller id, and fewer than ``k`` candidates are all returned. A shorter
     vector counts as padded with zeros. Rows without an id take no part, rows that share an id count
-    once, other columns are ignored, and an empty input gives an empty result.
+    once, other columns are ignored, and an empty input gives an empty result. An inner product that
+    does not fit 64 bits has its exact rank and a null score.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -62,11 +67,10 @@ def top_k_search(
     grid = dealt(queries, "block", blocks, "shard", shards).unionByName(
         dealt(candidates, "shard", shards, "block", blocks)
     )
-    winners = map_groups(
-        grid, ["block", "shard"], lambda cell: _search_cell(cell, k), "query_id long, vec_id long, score long"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return winners.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    winners = map_groups(grid, ["block", "shard"], lambda cell: _search_cell(cell, k), WINNER_SCHEMA)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("carry"), F.desc("score"), "vec_id"))
+    score = F.when(F.col("carry") == 0, F.col("score"))
+    return winners.select("query_id", rank.alias("rank"), "vec_id", score.alias("score")).where(F.col("rank") <= k)
 
 
 class SortedLists:
@@ -141,22 +145,37 @@ def best_rows(lists: SortedLists, queries: np.ndarray, k: int) -> Iterator[tuple
 def _search_cell(cell: pa.Table, k: int) -> pa.Table:
     cell = cell.sort_by("vec_id")
     ids, is_query, vectors = cell["vec_id"].to_numpy(), cell["is_query"].to_numpy(), _padded(cell["vector"])
-    queries, candidates = vectors[is_query], vectors[~is_query]
+    # Doubles hold every bound among ordinary vectors exactly. Only pairs with a large one need Python integers.
+    is_large = (np.abs(vectors, dtype=np.float64).max(axis=1, initial=0) ** 2 + 1) * vectors.size >= 2.0**52
     found = [np.empty((3, 0), np.int64)]
-    if len(queries) and len(candidates):
-        query_ids, candidate_ids = ids[is_query], ids[~is_query]
+    for large_query, large_candidate in product((False, True), repeat=2):
+        sides = is_query & (is_large == large_query), ~is_query & (is_large == large_candidate)
+        if not all(side.any() for side in sides):
+            continue
+        bound_type, score_type = (object, object) if large_query or large_candidate else (np.float64, np.int64)
+        queries, candidates = (vectors[side].astype(bound_type) for side in sides)
+        query_ids, candidate_ids = (ids[side] for side in sides)
         # One more than k, since the query's own row may be among them. Only winners are scored in full.
         for query, row in best_rows(SortedLists(candidates), queries, k + 1):
-            scores = (queries[query] * candidates[row]).sum(axis=1).astype(np.int64)
+            scores = (queries[query] * candidates[row]).sum(axis=1).astype(score_type)
             found.append(np.stack([query_ids[query], candidate_ids[row], scores]))
     found = np.hstack(found)
-    return pa.table(list(found[:, found[0] != found[1]]), ["query_id", "vec_id", "score"])
+    return _winners(*found[:, found[0] != found[1]])
+
+
+def _winners(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.Table:
+    carries = np.zeros(len(scores), np.int64)
+    if scores.dtype == object:
+        carries = (scores + 2**63) >> 64
+        scores = scores - (carries << 64)
+    query_ids, ids, scores = (column.astype(np.int64) for column in (query_ids, ids, scores))
+    carries = pa.array(carries.tolist(), pa.decimal128(38, 0))
+    return pa.table({"query_id": query_ids, "vec_id": ids, "carry": carries, "score": scores})
 
 
 def _padded(vectors: pa.ChunkedArray) -> np.ndarray:
-    """Integer vectors as a matrix: of doubles where those hold every bound exactly, else of Python integers."""
+    """Integer vectors as a matrix, the shorter ones filled up with zeros."""
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(lengths), lengths.max()), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    largest_bound = (int(np.abs(matrix).max(initial=0)) ** 2 + 1) * matrix.size
-    return matrix.astype(np.float64 if largest_bound < 2**53 else object)
+    return matrix
