@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, remainder, rows_of, sample_rows, words_of
@@ -106,6 +107,22 @@ def test_odd_rows_and_words_beyond_the_head(spark):
     assert model.head.value.frequencies.sum() == pytest.approx(model.head.value.total_mass)
 
 
+def test_the_order_of_words_that_are_not_listed_counts(spark):
+    common = " ".join(f"common{n}" for n in range(16))
+    training = [f"{common} left{n % 4} right{n % 4}" for n in range(4000)]
+    plan = ModelPlan(listed_words=16, phase_shares=(1,))
+    model = fit_language_model(documents(spark, enumerate(training)), plan)
+    vocabulary = sorted({word for text in training for word in text.split()})
+    texts = [f"{common} left0 right0", f"{common} right0 left0"]
+    scores = dict(score_documents(documents(spark, enumerate(texts)), model).select("doc_id", "score").collect())
+    assert scores[0] > scores[1] + 0.3
+
+    # Each id's mass is that of the words that are read as it, so their shares of it add up to one.
+    head, counts, words = model.head.value, Counter(" ".join(training).split()), pa.array(vocabulary)
+    masses = np.bincount(head.ids(words, head.ranks(words)), [counts[x] + 0.1 for x in vocabulary], 33)
+    assert masses[17:] + 0.1 == pytest.approx(head.group_masses)
+
+
 def test_bytes_that_are_not_utf8_belong_to_their_word(spark):
     # The text is spoilt on purpose.
     docs = spark.range(2).selectExpr("id AS doc_id", "string(X'61FF2062') AS text")

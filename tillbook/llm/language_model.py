@@ -1,14 +1,16 @@
 """A gated recurrent word language model, trained on a whole corpus and scoring whole documents.
 
 Tokens are the words, with A-Z in lower case, and one end token. The network predicts the most
-frequent words itself. All others form one class, within which a word's share is its smoothed count
-in the corpus, so probabilities add up to one over the full vocabulary and one unseen word.
+frequent words itself. All others are spread by hash over as many groups, which it reads and predicts
+like words. Within its group a word's share is its smoothed count in the corpus, so probabilities add
+up to one over the full vocabulary and one unseen word for each group.
 
 The vocabulary grows with the corpus and stays a table. Only a bounded head of it is broadcast,
 which also keeps the hot words out of the join that finds the counts of the rest.
 """
 
 import math
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -27,8 +29,8 @@ from tillbook.llm.tasks import Batches, map_batches, offsets_of, pooled, sliced
 from tillbook.llm.words import Words, split_words
 from tillbook.sources.storage import pin
 
-# The network's id for every word that it does not predict itself. Those that it does come next.
-RARE = END + 1
+# The network's id for the most frequent word. The other listed words come next, and then the groups.
+FIRST_WORD = END + 1
 
 # The end token's row in the table of counts. No word is empty.
 END_WORD = ""
@@ -42,7 +44,7 @@ LEAST_UPDATES_PER_BATCH = 48
 ROW_LOAD = 64
 
 PARTIAL_SCORE_SCHEMA = (
-    "doc_id long, n_tokens long, n_rare long, listed_log double, rare_log double, tail array<string>,"
+    "doc_id long, n_tokens long, group_log double, listed_log double, rare_log double, tail array<string>,"
     " network_log double"
 )
 
@@ -51,10 +53,10 @@ PARTIAL_SCORE_SCHEMA = (
 class ModelPlan:
     """The size of the model and the course of its training.
 
-    The network has ``hidden`` units and predicts ``listed_words`` words in ``classes`` classes. The
-    counts of at most ``head_words`` words are broadcast, which changes no result while that is
-    well above ``listed_words``. The defaults are small, so that every token can be both trained on
-    and scored in about three microseconds of one core.
+    The network has ``hidden`` units and predicts ``listed_words`` words, and as many groups of the
+    other words, in ``classes`` classes. The counts of at most ``head_words`` words are broadcast,
+    which changes no result while that is well above ``listed_words``. The defaults are small, so that
+    every token can be both trained on and scored in a few microseconds of one core.
 
     Training is one pass over all documents, which are dealt to phases in the proportions
     ``phase_shares``. In a phase every partition trains its own copy of the network, on at most
@@ -76,11 +78,12 @@ class ModelPlan:
 
 @dataclass(frozen=True)
 class Head:
-    """The most frequent words, in descending order, and totals over all training tokens."""
+    """The most frequent words, in descending order, each group's smoothed count, and totals over all tokens."""
 
     words: pa.Array
     counts: np.ndarray
     listed: int
+    group_masses: np.ndarray
     documents: int
     tokens: int
     distinct: int
@@ -90,24 +93,21 @@ class Head:
     def total_mass(self) -> float:
         return self.tokens + self.smoothing * (self.distinct + 1)
 
-    @property
-    def rare_mass(self) -> float:
-        rare_tokens = self.tokens - self.documents - int(self.counts[: self.listed].sum())
-        return rare_tokens + self.smoothing * (self.distinct - bool(self.documents) - self.listed + 1)
-
     @property
     def frequencies(self) -> np.ndarray:
         """The smoothed count of each of the network's ids."""
         listed = self.counts[: self.listed] + self.smoothing
-        return np.concatenate([[self.documents + self.smoothing, self.rare_mass], listed])
+        return np.concatenate([[self.documents + self.smoothing], listed, self.group_masses])
 
     def ranks(self, words: pa.Array, among: int | None = None) -> np.ndarray:
         """Each word's place among the first words of the head; the head's size if it has none."""
         return pc.index_in(words, self.words[:among].cast(words.type)).fill_null(len(self.words)).to_numpy()
 
-    def ids(self, ranks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Texts of these ranks and lengths as the network reads them, end to end."""
-        return np.insert(np.where(ranks < self.listed, ranks + (RARE + 1), RARE), np.cumsum(lengths), END)
+    def ids(self, words: pa.Array, ranks: np.ndarray) -> np.ndarray:
+        """The network's id for each of the words, which have these ranks."""
+        places, is_rare = ranks.copy(), ranks >= self.listed
+        places[is_rare] = self.listed + _groups_of(words.filter(is_rare), len(self.group_masses))
+        return places + FIRST_WORD
 
 
 @dataclass(frozen=True)
@@ -176,7 +176,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             (F.col("n_tokens") - F.zeroifnull("n_unknown") - int(not head.documents)).alias("n_known"),
             F.lit(head.tokens).cast("long").alias("train_tokens"),
             (F.col("listed_log") + rare_log - F.col("n_tokens") * math.log10(head.total_mass)).alias("base_score"),
-            (F.col("network_log") + rare_log - F.col("n_rare") * math.log10(head.rare_mass)).alias("score"),
+            (F.col("network_log") + rare_log - F.col("group_log")).alias("score"),
         )
         return pin(scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))
 
@@ -207,15 +207,43 @@ def _head_of(counts: DataFrame, plan: ModelPlan) -> Head:
     too_low = next((row.level for row, size in zip(levels, sizes) if size > plan.head_words), -1)
     head = counts.where((level > too_low) & F.octet_length("word").between(1, LONGEST_HEAD_WORD)).toArrow()
     head = head.sort_by([("count", "descending"), ("word", "ascending")])
+    listed = head[: plan.listed_words]
     return Head(
         words=head["word"].combine_chunks(),
         counts=head["count"].to_numpy(),
-        listed=min(plan.listed_words, len(head)),
+        listed=len(listed),
+        group_masses=_group_masses(counts, listed, plan.smoothing),
         smoothing=plan.smoothing,
         **{name: sum(row[name] for row in levels) for name in ("documents", "tokens", "distinct")},
     )
 
 
+def _group_masses(counts: DataFrame, listed: pa.Table, smoothing: float) -> np.ndarray:
+    """Each group's smoothed count: that of its words that are not listed, and of one unseen word."""
+    groups = max(1, len(listed))
+    group = F.crc32(F.col("word").cast("binary")) % groups
+    totals = counts.where(F.col("word") != END_WORD).groupBy(group).agg(F.sum("count"), F.count("*"))
+    tokens, distinct = np.zeros((2, groups), np.int64)
+    for number, *sums in totals.collect():
+        tokens[number], distinct[number] = sums
+    listed_groups = _groups_of(listed["word"].combine_chunks(), groups)
+    np.subtract.at(tokens, listed_groups, listed["count"].to_numpy())
+    np.subtract.at(distinct, listed_groups, 1)
+    return tokens + smoothing * (distinct + 1)
+
+
+def _groups_of(words: pa.Array, groups: int) -> np.ndarray:
+    """Each word's group, by the CRC-32 of its bytes, which Spark computes alike."""
+    encoded = words.cast(pa.large_binary()).dictionary_encode()
+    hashes = np.fromiter(map(zlib.crc32, encoded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+    return (hashes % groups).take(encoded.indices.to_numpy())
+
+
+def _with_ends(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Texts of these word ids and lengths as the network reads them, end to end."""
+    return np.insert(ids, np.cumsum(lengths), END)
+
+
 def _train_phase(
     texts: DataFrame, shared_head: Broadcast[Head], network: RecurrentNetwork, plan: ModelPlan
 ) -> RecurrentNetwork:
@@ -226,7 +254,7 @@ def _train_phase(
         optimizer = Adam(copy.weights, plan.learning_rate)
         for batch in sliced(batches, "text"):
             words, lengths = split_words(batch["text"])
-            ids = head.ids(head.ranks(words, head.listed), lengths)
+            ids = _with_ends(head.ids(words, head.ranks(words, head.listed)), lengths)
             lanes = min(plan.lanes, math.ceil(len(ids) / (plan.window * LEAST_UPDATES_PER_BATCH)))
             copy.train(ids, optimizer, lanes, plan.window)
             tokens += len(ids)
@@ -248,6 +276,7 @@ def _read_with_head(batch: pa.RecordBatch, head: Head) -> tuple[pa.RecordBatch,
     """Each text's sums of log counts as far as the head tells them, its other words, and the network's ids."""
     words, lengths = split_words(batch["text"])
     ranks, edges = head.ranks(words), offsets_of(lengths)
+    ids = head.ids(words, ranks)
 
     def by_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(np.append(values, 0), edges[:-1]) * (lengths > 0)
@@ -258,9 +287,9 @@ def _read_with_head(batch: pa.RecordBatch, head: Head) -> tuple[pa.RecordBatch,
         # The ids are copied, or they would keep the texts that arrived with them in memory.
         "doc_id": pa.concat_arrays([batch["doc_id"]]),
         "n_tokens": lengths + 1,
-        "n_rare": by_text(is_rare),
+        "group_log": by_text(np.log10(head.frequencies).take(ids) * is_rare),
         "listed_log": by_text(logs) - rare_log + math.log10(head.documents + head.smoothing),
         "rare_log": rare_log,
         "tail": pa.ListArray.from_arrays(np.searchsorted(in_tail, edges), words.take(in_tail).cast(pa.string())),
     }
-    return pa.record_batch(rows), head.ids(ranks, lengths)
+    return pa.record_batch(rows), _with_ends(ids, lengths)
