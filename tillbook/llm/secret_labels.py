@@ -91,14 +91,14 @@ def with_strata(findings: DataFrame) -> DataFrame:
 
 def _stratum(before: str, value: str, after: str, otherwise: str) -> str:
     start, end = len(before), len(before + value)
-    is_found = any(span.start <= start and end <= span.end for span in rule_findings(before + value + after))
+    is_found = any(span.value_start <= start and end <= span.end for span in rule_findings(before + value + after))
     return RULE_STRATUM if is_found else otherwise
 
 
 def _labelled_by_rules(texts: pa.Array) -> Iterator[Finding]:
     for _, text, spans in candidates(texts):
         credentials = set(credential_values(text)) if any(span.kind == CANDIDATE_KIND for span in spans) else ()
-        for kind, start, end in spans:
+        for kind, _, end, start in spans:
             before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
             value = text[start:end]
             if kind == CANDIDATE_KIND:
