@@ -126,7 +126,38 @@ def test_hand_labelled_keys_are_not_crowded_out_by_those_that_rules_find(spark):
         before, after = f"{prose(chance, 9)} ", f" {prose(chance, 9)}"
         rows += [(before, random_key(chance), after, True), (before, prose(chance, 5).replace(" ", "_"), after, False)]
     findings = spark.createDataFrame(rows, "before string, value string, after string, is_secret boolean")
-    assert share_found(fit_secret_model(findings, per_label=400), [random_key(chance) for _ in range(300)]) >= 0.97
+    assert share_found(fit_secret_model(findings), [random_key(chance) for _ in range(300)]) >= 0.97
+
+
+def test_every_finding_of_a_large_stratum_counts(spark):
+    # The keys are made up for the test.
+    findings = spark.range(60_000).selectExpr(
+        "id", "'a ' AS before", "if(id % 100 = 0, md5(string(id)), concat('plain_name_', id)) AS value",
+        "' b' AS after", "id % 100 = 0 AS is_secret", "'labelled' AS stratum",
+    )
+    model = fit_secret_model(findings)
+    for is_held_out in (False, True):
+        (last,) = findings.where(f"(crc32(value) % 4 = 0) = {is_held_out}").selectExpr("max(id)").first()
+        without = fit_secret_model(findings.where(f"id <> {last}"))
+        assert np.array_equal(without.network.weights, model.network.weights) == is_held_out
+        assert without.intercept != model.intercept
+
+
+def test_training_shows_the_network_every_example(monkeypatch):
+    seen = set()
+    monkeypatch.setattr(CharacterNetwork, "gradient", lambda self, batch, *_: seen.update(batch) or 0 * self.weights)
+    numbers = np.arange(5003)
+    CharacterNetwork.untrained(0).trained(numbers, numbers < 9, numbers % 2, steps=7, rate=0.01, seed=0)
+    assert seen == set(numbers)
+
+
+def test_counted_logits_calibrate_like_repeated_ones():
+    chance = np.random.default_rng(0)
+    logits, counts = chance.normal(0, 3, 300), chance.integers(1, 9, 300)
+    labels = chance.random(300) < sigmoid(logits)
+    repeated = logits.repeat(counts)
+    assert platt_scaling(logits, labels, counts) == pytest.approx(platt_scaling(repeated, labels.repeat(counts)))
+    assert recall_threshold(sigmoid(logits), 0.9, counts) == recall_threshold(sigmoid(repeated), 0.9)
 
 
 def test_short_and_punctuated_credentials_are_masked_whole(spark, model):

@@ -1,5 +1,6 @@
 """A convolutional network that judges a stretch of text by its characters and those around it."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +28,10 @@ SHAPES = {
     "output_bias": (1,),
 }
 
-WINDOWS_AT_ONCE = 512
+WINDOWS_AT_ONCE, GRADIENTS_AT_ONCE = 512, 24
+
+# A training batch has at least this many examples of each label.
+LEAST_PER_LABEL = 32
 
 
 def windows_of(text: str, start: int, end: int) -> Iterator[str]:
@@ -61,33 +65,49 @@ class CharacterNetwork:
             parts.embedding[:, dimension] += [is_of_kind(chr(symbol)) for symbol in range(SYMBOLS)]
         return cls(weights)
 
-    @classmethod
-    def fit(cls, symbols: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> "CharacterNetwork":
-        """Train on batches that hold both labels equally often."""
-        network, random = cls.untrained(seed), np.random.default_rng(seed)
-        optimizer = Adam(network.weights, rate=0.01)
-        sides = np.flatnonzero(labels), np.flatnonzero(~labels)
-        for _ in range(steps):
-            batch = np.concatenate([random.choice(side, 32) for side in sides])
-            optimizer.step(network.gradient(symbols[batch], labels[batch]) / len(batch))
+    def trained(
+        self, symbols: np.ndarray, labels: np.ndarray, strata: np.ndarray, steps: int, rate: float, seed: int
+    ) -> "CharacterNetwork":
+        """This network after ``steps`` batches that together hold every example at least once.
+
+        In each batch both labels weigh the same, and so do the strata of a label, whatever their sizes.
+        """
+        network, random = CharacterNetwork(self.weights.copy()), np.random.default_rng(seed)
+        dealt, shares = [], []
+        for side in (labels, ~labels):
+            present = np.unique(strata[side])
+            for stratum in present:
+                members = np.flatnonzero(side & (strata == stratum))
+                each = math.ceil(max(LEAST_PER_LABEL / len(present), len(members) / steps))
+                passes = [random.permutation(members) for _ in range(math.ceil(steps * each / len(members)))]
+                dealt.append(np.concatenate(passes)[: steps * each].reshape(steps, each))
+                shares += [0.5 / len(present) / each] * each
+        optimizer, shares = Adam(network.weights, rate), np.array(shares, np.float32)
+        pieces = [slice(first, first + GRADIENTS_AT_ONCE) for first in range(0, len(shares), GRADIENTS_AT_ONCE)]
+        for batch in np.hstack(dealt):
+            optimizer.step(sum(network.gradient(symbols[batch[p]], labels[batch[p]], shares[p]) for p in pieces))
         return network
 
     def logits(self, symbols: np.ndarray) -> np.ndarray:
         parts = np.split(symbols, range(WINDOWS_AT_ONCE, len(symbols), WINDOWS_AT_ONCE))
         return np.concatenate([self._forward(part)[-1] for part in parts])
 
-    def gradient(self, symbols: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """The gradient of the summed cross-entropy."""
+    def gradient(self, symbols: np.ndarray, labels: np.ndarray, importance: np.ndarray | float = 1.0) -> np.ndarray:
+        """The gradient of the summed cross-entropy, in which each example counts by its ``importance``."""
         gradient = np.zeros_like(self.weights)
         parts, slopes = named_views(self.weights, SHAPES), named_views(gradient, SHAPES)
         seen, patches, shares, pooled, logits = self._forward(symbols)
-        errors = sigmoid(logits) - labels
+        errors = (sigmoid(logits) - labels) * importance
         slopes.output[:], slopes.output_bias[:] = np.tensordot(errors, pooled, 1), errors.sum()
         to_filters = np.repeat(errors[:, None, None] * parts.output, REGION_SIZES, axis=1) * shares
         to_filters = to_filters.reshape(-1, FILTERS)
         slopes.filters[:], slopes.filter_bias[:] = patches.T @ to_filters, to_filters.sum(axis=0)
-        cells = seen.astype(np.intp)[..., None] * EMBEDDING + np.arange(EMBEDDING)
-        np.add.at(slopes.embedding.reshape(-1), cells.ravel(), (to_filters @ parts.filters.T).ravel())
+        to_patches = (to_filters @ parts.filters.T).reshape(*seen.shape, EMBEDDING)
+        to_symbols = np.zeros((*symbols.shape, EMBEDDING), gradient.dtype)
+        for offset in range(WIDTH):
+            to_symbols[:, offset : offset + seen.shape[1]] += to_patches[:, :, offset]
+        cells = symbols.astype(np.intp)[..., None] * EMBEDDING + np.arange(EMBEDDING)
+        np.add.at(slopes.embedding.reshape(-1), cells.ravel(), to_symbols.ravel())
         return gradient
 
     def _forward(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
