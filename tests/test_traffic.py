@@ -6,6 +6,7 @@ from tests.records import frame, values
 from tests.traffic import shuffled_bytes
 from tillbook.models.books import Books, open_books
 from tillbook.operators.bundles import BUNDLE, bundled, key_sizes
+from tillbook.plans.refresh import refresh_models
 from tillbook.registry import QUERIES
 
 
@@ -40,3 +41,7 @@ def test_the_ledger_is_stored_without_shuffling_its_lines(books, event_shuffles,
     stored = []
     assert event_shuffles(lambda: stored.append(QUERIES["transaction_ledger"](books.spark, books, str(tmp_path)))) < 1.5
     assert digest(stored[0]) == digest(books.ledger.select(stored[0].columns))
+
+
+def test_a_refresh_moves_less_than_twice_the_events(books, event_shuffles, tmp_path):
+    assert event_shuffles(lambda: refresh_models(books, str(tmp_path))) < 2
