@@ -24,6 +24,20 @@ def event_shuffles(books):
     return lambda work: shuffled_bytes(books.spark, work) / once
 
 
+@pytest.fixture(scope="module")
+def cost_on_stored_models(books, event_shuffles, tmp_path_factory):
+    """The event shuffles that a query costs on stored models, where it must give the rows of the derived ones."""
+    stored = refresh_models(books, str(tmp_path_factory.mktemp("models")))
+
+    def cost(name: str) -> float:
+        found = []
+        moved = event_shuffles(lambda: found.append(digest(QUERIES[name](books.spark, stored))))
+        assert found == [digest(QUERIES[name](books.spark, books))]
+        return moved
+
+    return cost
+
+
 def digest(rows) -> tuple:
     return tuple(rows.selectExpr("count(*)", "sum(hash(to_json(struct(*))))").first())
 
@@ -45,3 +59,7 @@ def test_the_ledger_is_stored_without_shuffling_its_lines(books, event_shuffles,
 
 def test_a_refresh_moves_less_than_twice_the_events(books, event_shuffles, tmp_path):
     assert event_shuffles(lambda: refresh_models(books, str(tmp_path))) < 2
+
+
+def test_the_evidence_does_not_move_single_charges(cost_on_stored_models):
+    assert cost_on_stored_models("duplicate_charge_evidence") < 0.15

@@ -12,7 +12,7 @@ from tillbook.models.events import EVENT_KEY
 from tillbook.models.ledger import with_refunds
 from tillbook.models.status import STATUS_COLUMNS, in_scope
 from tillbook.models.terms import IS_DIRECT, IS_LIVE, IS_MAIN
-from tillbook.operators.joins import keep_listed, lookup
+from tillbook.operators.joins import keep_listed, lookup, sift_repeats
 from tillbook.operators.listing import list_members, members_of
 from tillbook.operators.reshape import at_day_grain, project
 
@@ -45,6 +45,11 @@ def is_checked_charge(since: WaveCutoff | None) -> Column:
     return paid & on_or_after("created", since)
 
 
+def possible_duplicates(ledger: DataFrame, since: WaveCutoff | None) -> DataFrame:
+    """The checked charges, less most of those that are their customer's only one for a product on its day."""
+    return sift_repeats(ledger.where(is_checked_charge(since)), "user_id", utc_day("created"), "product_name")[0]
+
+
 def charge_groups(charges: DataFrame, refunds: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What was charged and returned per group of charges, in minor and in major units.
 

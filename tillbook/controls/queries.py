@@ -29,7 +29,7 @@ def duplicate_charge_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Real customers' unrefunded duplicate charges, one per row, with the references to refund."""
     books = _charges_and_reversals(open_books(spark, source))
     return duplicates.duplicate_charge_lines(
-        books.ledger_with_copies, books.refunds, books.settings.charges_checked_since, books.testers
+        _suspect_charges(books), books.refunds, books.settings.charges_checked_since, books.testers
     )
 
 
@@ -216,6 +216,13 @@ def unpaid_service_gaps(spark: SparkSession, source: Source) -> DataFrame:
     return leakage.unpaid_service_gaps(books.subscriptions, books.ledger_with_copies, books.settings.as_of)
 
 
+def _suspect_charges(books: Books) -> DataFrame:
+    """The ledger lines among which the duplicate charges are. Only a stored ledger is worth a first look."""
+    if "ledger" not in books.stored:
+        return books.ledger
+    return duplicates.possible_duplicates(books.ledger, books.settings.charges_checked_since)
+
+
 def _charges_and_reversals(books: Books) -> Books:
     """Books in which the checked charges and all refunds come from one scan of the raw transactions."""
     if "ledger" in books.stored:
