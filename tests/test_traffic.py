@@ -63,3 +63,7 @@ def test_a_refresh_moves_less_than_twice_the_events(books, event_shuffles, tmp_p
 
 def test_the_evidence_does_not_move_single_charges(cost_on_stored_models):
     assert cost_on_stored_models("duplicate_charge_evidence") < 0.15
+
+
+def test_last_charges_are_sought_only_for_overdue_subscriptions(cost_on_stored_models):
+    assert cost_on_stored_models("unbilled_subscriptions") < 0.08

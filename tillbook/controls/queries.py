@@ -51,9 +51,9 @@ def duplicate_subscription_detail(spark: SparkSession, source: Source) -> DataFr
 def unbilled_subscriptions(spark: SparkSession, source: Source) -> DataFrame:
     """Paid subscriptions that are still live past their region's grace period."""
     books = open_books(spark, source)
-    return renewals.unbilled_subscriptions(
-        books.subscriptions_with_copies, books.latest_charges, books.settings.as_of, books.settings.grace_rules
-    ).distinct()
+    subscriptions, as_of, rules = books.subscriptions_with_copies, books.settings.as_of, books.settings.grace_rules
+    overdue = books.charged_for(renewals.overdue_subscriptions(subscriptions, as_of, rules))
+    return renewals.unbilled_subscriptions(subscriptions, overdue.latest_charges, as_of, rules).distinct()
 
 
 def renewal_date_anomalies(spark: SparkSession, source: Source) -> DataFrame:

@@ -56,6 +56,13 @@ def unbilled_subscriptions(
     These customers are being served for free. ``grace_rules`` has a rule per region, and under
     ``default`` one for all others; without that, other regions are not checked.
     """
+    unbilled = overdue_subscriptions(subscriptions, as_of, grace_rules)
+    charged = F.expr("global_subscription_id = source_reference")
+    return at_day_grain(unbilled.join(latest_charges, charged, "left"), UNBILLED_COLUMNS)
+
+
+def overdue_subscriptions(subscriptions: DataFrame, as_of: date, grace_rules: Mapping[str, GraceRule]) -> DataFrame:
+    """The subscriptions that :func:`unbilled_subscriptions` reports, without their last charges."""
 
     def missed(rule: GraceRule) -> Column:
         overdue = on_or_before("next_renewal_date", as_of - timedelta(days=rule.days_overdue))
@@ -70,9 +77,7 @@ def unbilled_subscriptions(
     for region, rule in rules.items():
         is_missed = F.when(one_of("region", [region]), missed(rule)).otherwise(is_missed)
 
-    unbilled = subscriptions.where(f"{IS_LIVE} AND {IS_DIRECT} AND plan_price > 0").where(is_missed)
-    charged = F.expr("global_subscription_id = source_reference")
-    return at_day_grain(unbilled.join(latest_charges, charged, "left"), UNBILLED_COLUMNS)
+    return subscriptions.where(f"{IS_LIVE} AND {IS_DIRECT} AND plan_price > 0").where(is_missed)
 
 
 def renewal_date_anomalies(
