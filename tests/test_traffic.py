@@ -67,3 +67,8 @@ def test_the_evidence_does_not_move_single_charges(cost_on_stored_models):
 
 def test_last_charges_are_sought_only_for_overdue_subscriptions(cost_on_stored_models):
     assert cost_on_stored_models("unbilled_subscriptions") < 0.08
+
+
+@pytest.mark.parametrize("name", ["transaction_detail", "price_change_detail"])
+def test_detail_reports_move_only_lines_that_repeat(cost_on_stored_models, name):
+    assert cost_on_stored_models(name) < 0.1

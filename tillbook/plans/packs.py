@@ -53,7 +53,7 @@ def deliver_pack(books: Books, pack: Pack, output: str) -> dict[str, DataFrame]:
         state = state.using(status=pin(state.status))
 
         def deliver(name: str) -> DataFrame:
-            return store_table(pack[name](state.spark, state), output, name, ["region"])
+            return store_table(pack[name](state.spark, state), output, name, ["region"], compact=True)
 
         return for_each(state.spark, pack, deliver)
 

@@ -38,7 +38,8 @@ def settled_transaction_summary(spark: SparkSession, source: Source) -> DataFram
 def transaction_detail(spark: SparkSession, source: Source) -> DataFrame:
     """Recent ledger lines at day grain, with ids and amounts."""
     books = open_books(spark, source)
-    return transactions.transaction_detail(books.ledger_with_copies, books.settings.detail_since)
+    since = books.settings.detail_since
+    return transactions.transaction_detail(books.ledger_with_copies, since, is_stored="ledger" in books.stored)
 
 
 def price_change_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,7 +53,8 @@ def price_change_detail(spark: SparkSession, source: Source) -> DataFrame:
     """The charges since the price change, beside the plan price."""
     books = open_books(spark, source)
     effective = books.settings.price_change_day
-    return transactions.price_change_detail(books.invoiced(effective).ledger_with_copies, effective)
+    lines = books.invoiced(effective).ledger_with_copies
+    return transactions.price_change_detail(lines, effective, is_stored="ledger" in books.stored)
 
 
 def market_transactions(spark: SparkSession, source: Source) -> DataFrame:

@@ -19,6 +19,7 @@ from tillbook.functions.times import (
 from tillbook.models.events import EVENT_KEY
 from tillbook.models.ledger import LEDGER_TIMES
 from tillbook.models.terms import AMOUNTS, ATTEMPT_TYPES, PLAN_TERMS, SETTLED_TYPES
+from tillbook.operators.joins import sift_repeats
 from tillbook.operators.reshape import at_day_grain
 
 LINE_DAYS = ("created_day", "occurred_day", "invoice_start_day", "invoice_end_day")
@@ -104,9 +105,17 @@ def transaction_detail(
     cutoff_on: str = "occurred",
     event_types: Sequence[str] | None = None,
     columns: Sequence[str] = DETAIL_COLUMNS,
+    is_stored: bool = False,
 ) -> DataFrame:
-    """Distinct ledger lines at day grain, so a payment's retries on one day are one row."""
-    return at_day_grain(select_lines(ledger, since, cutoff_on, event_types), columns).distinct()
+    """Distinct ledger lines at day grain, so a payment's retries on one day are one row.
+
+    A ledger that ``is_stored`` is read several times, so that only lines that may repeat are shuffled.
+    """
+    lines = at_day_grain(select_lines(ledger, since, cutoff_on, event_types), columns)
+    if not is_stored:
+        return lines.distinct()
+    repeated, single = sift_repeats(lines, *lines.columns)
+    return single.union(repeated.distinct())
 
 
 def price_change_summary(ledger: DataFrame, effective: Cutoff) -> DataFrame:
@@ -114,10 +123,10 @@ def price_change_summary(ledger: DataFrame, effective: Cutoff) -> DataFrame:
     return transaction_summary(ledger, effective, "invoice_start", ["SUCCESSFUL"], PRICE_CHANGE_KEYS)
 
 
-def price_change_detail(ledger: DataFrame, effective: Cutoff) -> DataFrame:
+def price_change_detail(ledger: DataFrame, effective: Cutoff, is_stored: bool = False) -> DataFrame:
     """The charges behind :func:`price_change_summary`, to compare with the plan price one by one."""
     columns = (*PRICE_CHANGE_KEYS, *AMOUNTS, "event_id", "user_id", "global_subscription_id")
-    return transaction_detail(ledger, effective, "invoice_start", ["SUCCESSFUL"], columns)
+    return transaction_detail(ledger, effective, "invoice_start", ["SUCCESSFUL"], columns, is_stored)
 
 
 def market_transactions(
