@@ -72,3 +72,7 @@ def test_last_charges_are_sought_only_for_overdue_subscriptions(cost_on_stored_m
 @pytest.mark.parametrize("name", ["transaction_detail", "price_change_detail"])
 def test_detail_reports_move_only_lines_that_repeat(cost_on_stored_models, name):
     assert cost_on_stored_models(name) < 0.1
+
+
+def test_the_duplicate_check_does_not_move_single_charges(cost_on_stored_models):
+    assert cost_on_stored_models("duplicate_charges") < 0.08

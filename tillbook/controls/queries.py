@@ -22,7 +22,7 @@ BILLING_RUNS = {"REGULAR": "raw_transactions", "CATCHUP": "raw_catchup_transacti
 def duplicate_charges(spark: SparkSession, source: Source) -> DataFrame:
     """Customers charged several times for one product and service day, with nothing returned."""
     books = _charges_and_reversals(open_books(spark, source))
-    return duplicates.duplicate_charges(books.ledger, books.refunds, books.settings.charges_checked_since)
+    return duplicates.duplicate_charges(_suspect_charges(books), books.refunds, books.settings.charges_checked_since)
 
 
 def duplicate_charge_lines(spark: SparkSession, source: Source) -> DataFrame:
