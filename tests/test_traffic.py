@@ -8,6 +8,8 @@ from tillbook.models.books import Books, open_books
 from tillbook.operators.bundles import BUNDLE, bundled, key_sizes
 from tillbook.plans.refresh import refresh_models
 from tillbook.registry import QUERIES
+from tillbook.sources.raw import RawTables
+from tillbook.streaming.ledger import append_ledger, appended_ledger
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +78,11 @@ def test_detail_reports_move_only_lines_that_repeat(cost_on_stored_models, name)
 
 def test_the_duplicate_check_does_not_move_single_charges(cost_on_stored_models):
     assert cost_on_stored_models("duplicate_charges") < 0.08
+
+
+def test_the_ledger_stream_moves_payments_and_not_their_events(books, event_shuffles, tmp_path):
+    landing, target, checkpoint = (str(tmp_path / name) for name in ("landing", "target", "checkpoint"))
+    books.raw.read("raw_transactions").write.parquet(landing)
+    arriving = Books(RawTables(books.spark, books.raw.folder, {"raw_transactions": landing}))
+    assert event_shuffles(lambda: append_ledger(arriving, target, checkpoint)) < 2.8
+    assert digest(appended_ledger(books.spark, target)) == digest(books.ledger)

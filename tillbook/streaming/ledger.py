@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.models.books import Books
-from tillbook.models.events import delivered_events
+from tillbook.models.events import delivered_payments
+from tillbook.models.ledger import ACCOUNT, bundled_events
 from tillbook.models.schemas import LEDGER
+from tillbook.operators.bundles import key_sizes
 from tillbook.operators.joins import may_broadcast
 from tillbook.sources.schemas import LEAN_TRANSACTIONS
 from tillbook.streaming.runner import BatchHandler, run_batches
@@ -35,26 +37,28 @@ def follow_ledger(books: Books, handle: BatchHandler, checkpoint: str, every: st
     unfinished refresh fails, and is repeated when the stream is started again.
     """
     transactions = books.raw.read_stream("raw_transactions", LEAN_TRANSACTIONS)
-    new_events = delivered_events(first_arrivals(transactions, ["message_key"]))
+    new_payments = first_arrivals(delivered_payments(transactions, with_key=True), ["message_key"]).drop("message_key")
 
-    def book(events: DataFrame, batch_id: int) -> None:
+    def book(payments: DataFrame, batch_id: int) -> None:
         current = books.reopened()
-        # A minute's payments must not cost a shuffle of all subscriptions and payment methods.
-        events.persist()
+        accounts = key_sizes(payments.persist(), ACCOUNT).persist()
         try:
-            needed = _named_by(events, current) if may_broadcast(books.spark, events.count()) else current
-            handle(needed.ledger_of(events), batch_id)
+            # A minute's payments must not cost a shuffle of all subscriptions and payment methods.
+            needed = _named_by(accounts, current) if may_broadcast(books.spark, accounts.count()) else current
+            handle(needed.ledger_of(*bundled_events(payments, accounts)), batch_id)
         finally:
-            events.unpersist()
+            accounts.unpersist()
+            payments.unpersist()
 
-    return run_batches(new_events, book, checkpoint, every)
+    return run_batches(new_payments, book, checkpoint, every)
 
 
-def _named_by(few_events: DataFrame, books: Books) -> Books:
+def _named_by(few_accounts: DataFrame, books: Books) -> Books:
     def narrowed(table: DataFrame, key: str, named_in: str) -> DataFrame:
-        return table.join(F.broadcast(few_events.selectExpr(f"{named_in} AS {key}")), key, "left_semi")
+        return table.join(F.broadcast(few_accounts.selectExpr(f"{named_in} AS {key}")), key, "left_semi")
 
+    subscription_id, method_id = ACCOUNT
     return books.using(
-        subscriptions=narrowed(books.subscriptions, "global_subscription_id", "source_reference"),
-        payment_methods=narrowed(books.payment_methods, "payment_method_id", "payment_method_id"),
+        subscriptions=narrowed(books.subscriptions, "global_subscription_id", subscription_id),
+        payment_methods=narrowed(books.payment_methods, "payment_method_id", method_id),
     )
