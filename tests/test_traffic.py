@@ -9,6 +9,7 @@ from tillbook.operators.bundles import BUNDLE, bundled, key_sizes
 from tillbook.plans.refresh import refresh_models
 from tillbook.registry import QUERIES
 from tillbook.sources.raw import RawTables
+from tillbook.sources.storage import store_table
 from tillbook.streaming.ledger import append_ledger, appended_ledger
 
 
@@ -63,6 +64,36 @@ def test_a_refresh_moves_less_than_twice_the_events(books, event_shuffles, tmp_p
     assert event_shuffles(lambda: refresh_models(books, str(tmp_path))) < 2
 
 
+def test_tasks_that_write_the_ledger_stay_small_where_the_session_merges_partitions(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tillbook.models.books.PAYMENTS_PER_TASK", 500)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    books = open_books(session, data_dir / "sf0.01")
+    ledger = books.store("ledger", str(tmp_path))
+    writers = ledger.selectExpr("regexp_extract(input_file_name(), 'part-([0-9]+)') AS task")
+    assert max(values(writers.groupBy("task").count(), "count")) < ledger.count() / 4
+    assert digest(ledger.select(books.ledger.columns)) == digest(books.ledger)
+
+
+def test_a_refresh_reads_small_splits_and_leaves_the_session_as_it_was(spark, data_dir, tmp_path, monkeypatch):
+    session, split_sizes = spark.newSession(), set()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2**30)
+
+    def noting_the_split_size(*args, **options):
+        split_sizes.add(int(session.conf.get("spark.sql.files.maxPartitionBytes")))
+        return store_table(*args, **options)
+
+    monkeypatch.setattr("tillbook.models.books.store_table", noting_the_split_size)
+    books = open_books(session, data_dir / "sf0.001")
+    settings = session.conf.getAll
+    refresh_models(books, str(tmp_path))
+    assert split_sizes == {16 * 2**20}
+    assert session.conf.getAll == settings
+
+
 def test_the_evidence_does_not_move_single_charges(cost_on_stored_models):
     assert cost_on_stored_models("duplicate_charge_evidence") < 0.15
 

@@ -10,6 +10,7 @@ from tillbook.functions.sql_text import literal, named
 from tillbook.models.books import MODEL_TABLES, Books, refresh_note
 from tillbook.operators.reshape import union_all
 from tillbook.plans.concurrency import for_each
+from tillbook.session import sortable_splits
 from tillbook.sources.storage import scratch_folder, write_note
 
 # The models of one step build on the stored tables of the steps before it.
@@ -25,8 +26,10 @@ def refresh_models(books: Books, target: str, with_ledger: bool = True) -> Books
     note = refresh_note(books.spark, target)
     write_note(books.spark, note, "")
     books = Books(books.raw, books.settings)
-    for models in BUILD_ORDER if with_ledger else BUILD_ORDER[:-1]:
-        books = books.using(**for_each(books.spark, models, partial(books.store, target=target)))
+    # Set once for all: the models of a step are stored at the same time, and would undo each other's setting.
+    with sortable_splits(books.spark):
+        for models in BUILD_ORDER if with_ledger else BUILD_ORDER[:-1]:
+            books = books.using(**for_each(books.spark, models, partial(books.store, target=target)))
     write_note(books.spark, note, " ".join(books.stored))
     return Books(books.raw, books.settings, books.stored, target)
 
